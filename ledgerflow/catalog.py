@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import addresses, blocks, extract, quality, sketches, tokens
+from ledgerflow.plans import addresses, blocks, extract, ingest, jobs, quality, sketches, tokens
 from ledgerflow.session import work_dir
-from ledgerflow.sources.messages import Topics, encode_messages
+from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
+from ledgerflow.streaming import queries as streams
+from ledgerflow.streaming.queries import StreamSettings
 from ledgerflow.sources.tables import read_table, write_parquet
 
 
@@ -246,3 +248,139 @@ def approx_hourly_gas_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 def approx_top_senders(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_top_senders(_t(spark, source_dir, "txs"))
+
+
+# Ingest and publishing ------------------------------------------------------------------
+
+def _ingest_one(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    out = work_dir(spark, f"ingest_{table}")
+    result = ingest.ingest_table(spark, _t(spark, source_dir, table), table, out, Topics(folder=f"{out}/topics"))
+    return spark.read.parquet(result.stored_path)
+
+
+def ingest_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest_one(spark, source_dir, "blocks")
+
+
+def ingest_txs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest_one(spark, source_dir, "txs")
+
+
+def ingest_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest_one(spark, source_dir, "logs")
+
+
+def ingest_token_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _ingest_one(spark, source_dir, "token_transfers")
+
+
+def ingest_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = work_dir(spark, "ingest_ledger")
+    exports = {t: _t(spark, source_dir, t) for t in ingest.LEDGER_TABLES}
+    return ingest.ingest_ledger(spark, exports, out, Topics(folder=f"{out}/topics"))
+
+
+def publish_ledger_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    topics = Topics(folder=f"{work_dir(spark, 'publish_ledger_messages')}/topics")
+    ingest.publish_ledger_messages(_t(spark, source_dir, "blocks"), _t(spark, source_dir, "txs"), topics)
+    return topics.read(spark, ["ledger.blocks", "ledger.txs"]).select("topic", "key", "value")
+
+
+def run_batch_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.run_batch_analytics(spark, source_dir, work_dir(spark, "run_batch_analytics"))
+
+
+# Streams --------------------------------------------------------------------------------
+
+def _topic_stream(source_dir: str) -> TopicStream:
+    # The retained messages of both topics, as one landed message file.
+    return TopicStream(path=f"{source_dir.rstrip('/')}/topic_messages.parquet*")
+
+
+def _drain(spark: SparkSession, name: str, start) -> str:
+    """Run a stream over everything retained on the topics, then stop; returns its folder."""
+    out = work_dir(spark, name)
+    settings = StreamSettings(checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True})
+    started = start(out, settings)
+    for q in started if isinstance(started, list) else [started]:
+        q.awaitTermination()
+    return out
+
+
+def stream_ingest_txs(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_ingest_txs", lambda o, s: streams.start_ingest(spark, src, "txs", o, s))
+    return streams.stored_stream_table(spark, f"{out}/txs", "txs")
+
+
+def stream_ingest_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_ingest_blocks", lambda o, s: streams.start_ingest(spark, src, "blocks", o, s))
+    return streams.stored_stream_table(spark, f"{out}/blocks", "blocks")
+
+
+def stream_dedup_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_dedup_messages",
+                 lambda o, s: streams.start_dedup_messages(spark, src, f"{o}/result", s))
+    return streams.read_dedup_messages(spark, f"{out}/result")
+
+
+def stream_malformed_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_malformed_messages", lambda o, s: streams.start_malformed(spark, src, f"{o}/result", s))
+    return streams.read_table_or_empty(spark, f"{out}/result", "topic string, partition int, offset bigint, key string")
+
+
+def stream_gas_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_gas_per_hour", lambda o, s: streams.start_gas_per_hour(
+        spark, src, f"{o}/result", s, Topics(folder=f"{o}/topics")))
+    return streams.read_gas_per_hour(spark, f"{out}/result")
+
+
+def stream_address_total_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_address_total_counts", lambda o, s: streams.start_total_counts(
+        spark, src, f"{o}/result", s, Topics(folder=f"{o}/topics")))
+    return streams.read_total_counts(spark, f"{out}/result")
+
+
+def stream_distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_distinct_addresses",
+                 lambda o, s: streams.start_distinct_addresses(spark, src, f"{o}/result", s))
+    return streams.read_table_or_empty(spark, f"{out}/result", "address string")
+
+
+def stream_address_running_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_address_running_counts", lambda o, s: streams.start_running_counts(
+        spark, src, f"{o}/result", s, Topics(folder=f"{o}/topics")))
+    return streams.read_running_counts(spark, f"{out}/result")
+
+
+def stream_block_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_block_moving_average", lambda o, s: streams.start_moving_average(
+        spark, src, f"{o}/result", s, Topics(folder=f"{o}/topics")))
+    return streams.read_moving_average(spark, f"{out}/result")
+
+
+def run_stream_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drains the four result streams and reports the rows each result holds."""
+    src = _topic_stream(source_dir)
+    out = work_dir(spark, "run_stream_analytics")
+    settings = StreamSettings(checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True})
+    started = streams.start_stream_analytics(spark, src, f"{out}/results", settings, Topics(folder=f"{out}/topics"))
+    for q in started.values():
+        q.awaitTermination()
+    readers = {
+        "moving_average": streams.read_moving_average,
+        "gas_per_hour": streams.read_gas_per_hour,
+        "running_counts": streams.read_running_counts,
+        "total_counts": streams.read_total_counts,
+    }
+    counts = [(name, streams.RESULT_TOPICS[name], readers[name](spark, f"{out}/results/{name}").count())
+              for name in started]
+    return spark.createDataFrame(counts, "result string, topic string, rows bigint")

@@ -19,7 +19,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "ledgerflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**RECOMMENDED_CONF, **defaults, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -51,15 +51,16 @@ def decode_messages(
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     parsed = F.from_json(F.col("value"), text_schema, {"mode": "PERMISSIVE"})
-    out = messages.withColumn("_json", parsed)
     decodable = F.coalesce(F.col(f"_json.{key_field}").rlike(HASH_PATTERN), F.lit(False)) & F.coalesce(
         F.trim(F.col("value")).startswith("{"), F.lit(False)
     )
+    # The flag is computed before the row's fields replace message columns of the same name.
+    out = messages.withColumn("_json", parsed).withColumn("_decodable", decodable)
     columns = {}
     for f in schema.fields:
         raw = F.col(f"_json.{f.name}")
         columns[f.name] = _convert(raw, f.dataType, f.name in time_fields)
-    return out.withColumns(columns).withColumn("_decodable", decodable).drop("_json")
+    return out.withColumns(columns).drop("_json")
 
 
 def _convert(raw: Column, dtype: T.DataType, is_time: bool) -> Column:
