@@ -252,3 +252,94 @@ def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def stored_stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_table_or_empty(spark, path, stored_schema(table))
+
+
+# DuckDB statements of the final results, decoding the retained messages independently ------
+
+def _decoded_sql(table: str) -> str:
+    schema = stored_schema(table)
+    from ledgerflow.schemas import HEX_COLUMNS
+    from ledgerflow.streaming.decode import TIME_FIELDS
+
+    cols = []
+    for f in schema.fields:
+        path = f"'$.{f.name}'"
+        text = f"json_extract_string(v, {path})"
+        if f.name == TIME_FIELDS[table]:
+            expr = (f"CASE WHEN json_type(v, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                    f"THEN to_timestamp(CAST(json_extract(v, {path}) AS DOUBLE)) "
+                    f"ELSE TRY_CAST({text} AS TIMESTAMPTZ) END")
+        elif f.dataType.simpleString().startswith("decimal"):
+            expr = f"CASE WHEN regexp_full_match({text}, '0*[0-9]{{1,38}}') THEN CAST({text} AS DECIMAL(38,0)) END"
+        elif f.dataType.simpleString() == "bigint":
+            expr = f"TRY_CAST({text} AS BIGINT)"
+        elif f.name in HEX_COLUMNS[table]:
+            expr = f"lower({text})"
+        else:
+            expr = text
+        cols.append(f"{expr} AS {f.name}")
+    return f"""
+m_{table} AS (
+  SELECT value AS v FROM topic_messages
+  WHERE topic = 'ledger.{table}' AND value IS NOT NULL AND starts_with(trim(value), '{{') AND json_valid(value)
+    AND regexp_full_match(json_extract_string(value, '$.hash'), '0[xX][0-9a-fA-F]{{64}}')),
+d_{table} AS (SELECT DISTINCT ON (hash) * FROM (SELECT {', '.join(cols)} FROM m_{table}))
+"""
+
+
+STREAM_INGEST_TXS_SQL = "WITH " + _decoded_sql("txs") + "SELECT * FROM d_txs"
+STREAM_INGEST_BLOCKS_SQL = "WITH " + _decoded_sql("blocks") + "SELECT * FROM d_blocks"
+
+STREAM_GAS_PER_HOUR_SQL = "WITH " + _decoded_sql("txs") + """
+SELECT strftime(timezone('UTC', block_timestamp), '%Y-%m-%d %H:00:00') AS date_hour,
+       CAST(sum(gas) AS BIGINT) AS total_gas_used
+FROM d_txs WHERE block_timestamp IS NOT NULL GROUP BY 1
+"""
+
+_STREAM_TOUCHES_SQL = """,
+e AS (
+  SELECT from_address AS address, block_timestamp, 1 AS s,
+         CASE WHEN from_address = to_address THEN 1 ELSE 0 END AS rc
+  FROM d_txs WHERE from_address IS NOT NULL
+  UNION ALL
+  SELECT to_address, block_timestamp, 0, 1 FROM d_txs
+  WHERE to_address IS NOT NULL AND (from_address IS NULL OR from_address <> to_address))
+"""
+
+STREAM_ADDRESS_TOTAL_COUNTS_SQL = "WITH " + _decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
+SELECT address, CAST(sum(s) AS BIGINT) AS sent_count, CAST(sum(rc) AS BIGINT) AS received_count
+FROM e GROUP BY address
+"""
+
+STREAM_DISTINCT_ADDRESSES_SQL = "WITH " + _decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
+SELECT DISTINCT address FROM e
+"""
+
+STREAM_ADDRESS_RUNNING_COUNTS_SQL = "WITH " + _decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
+SELECT address, block_timestamp,
+       CAST(sum(s) OVER w AS BIGINT) AS sent_count, CAST(sum(rc) OVER w AS BIGINT) AS received_count
+FROM e
+WINDOW w AS (PARTITION BY address ORDER BY block_timestamp ASC NULLS FIRST
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+STREAM_BLOCK_MOVING_AVERAGE_SQL = "WITH " + _decoded_sql("blocks") + """,
+b AS (SELECT DISTINCT ON (number) number, "timestamp", transaction_count FROM d_blocks),
+f AS (
+  SELECT number, "timestamp", sum(transaction_count) OVER w AS s, count(transaction_count) OVER w AS c
+  FROM b WINDOW w AS (ORDER BY number RANGE BETWEEN 5 PRECEDING AND CURRENT ROW))
+SELECT number AS block_number, "timestamp",
+       CASE WHEN c > 0 THEN floor((200 * s + c) / (2 * c)) / 100.0 END AS moving_avg
+FROM f
+"""
+
+STREAM_DEDUP_MESSAGES_SQL = """
+SELECT topic, key, min("offset") AS "offset", count(*) AS copies
+FROM topic_messages WHERE key IS NOT NULL GROUP BY topic, key
+"""
+
+STREAM_MALFORMED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", key FROM topic_messages
+WHERE value IS NULL OR NOT starts_with(trim(value), '{') OR NOT json_valid(value)
+   OR NOT coalesce(regexp_full_match(json_extract_string(value, '$.hash'), '0[xX][0-9a-fA-F]{64}'), false)
+"""
