@@ -15,7 +15,7 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     """
     incoming = batch.dropDuplicates(keys)
     kept = stored.join(incoming.select(*keys), keys, "left_anti").dropDuplicates(keys)
-    return kept.unionByName(incoming.select(*stored.columns))
+    return kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
 def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]) -> DataFrame:
