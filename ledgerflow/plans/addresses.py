@@ -13,11 +13,12 @@ from ledgerflow.operators.normalize import canonical_txs
 from ledgerflow.operators.running import bucketed_running_sum, expand_counts
 
 _DAY = 86400
+_ENDS = ["from_address", "to_address"]
 
 
 def tx_endpoints(txs: DataFrame) -> DataFrame:
     """One row per (transaction, touched address) with its roles; a self-transfer is one row."""
-    t = canonical_txs(txs)
+    t = canonical_txs(txs, _ENDS + ["block_timestamp"])
     return address_touches(t, keep=["hash", "block_timestamp"]).select(
         "hash", "address", "block_timestamp", "is_sender", "is_recipient"
     )
@@ -49,7 +50,7 @@ def _running_counts(touches: DataFrame) -> DataFrame:
 def address_running_counts(txs: DataFrame) -> DataFrame:
     """For every (transaction, touched address): the address's sent and received counts over
     its transactions at or before that time. Tied times count for each other."""
-    touches = address_touches(canonical_txs(txs), keep=["block_timestamp"])
+    touches = address_touches(canonical_txs(txs, _ENDS + ["block_timestamp"]), keep=["block_timestamp"])
     return _running_counts(touches).select(
         "address",
         "block_timestamp",
@@ -90,7 +91,7 @@ def address_running_counts_as_written(txs: DataFrame) -> DataFrame:
     """The original running counts: every row (copies included), labels swapped
     (``message_received`` holds the sent count), plus one NULL-address row when any
     endpoint is NULL."""
-    t = canonical_txs(txs, dedup=False)
+    t = canonical_txs(txs, _ENDS + ["block_timestamp"], dedup=False)
     counted = _running_counts(address_touches(t, keep=["block_timestamp"])).select(
         "address",
         F.col("sent_running").alias("message_received"),
@@ -121,7 +122,7 @@ SELECT NULL, 0, 0, NULL FROM (SELECT 1 FROM t WHERE f IS NULL OR r IS NULL LIMIT
 
 def address_total_counts(txs: DataFrame) -> DataFrame:
     """Transactions each address sent and received; a self-transfer counts once in each."""
-    touches = address_touches(canonical_txs(txs), keep=[])
+    touches = address_touches(canonical_txs(txs, _ENDS), keep=[])
     return touches.groupBy("address").agg(
         F.count_if("is_sender").alias("sent_count"), F.count_if("is_recipient").alias("received_count")
     )
@@ -139,7 +140,7 @@ FROM e GROUP BY address
 def address_total_counts_as_written(txs: DataFrame) -> DataFrame:
     """The original totals: every row counts, labels swapped, plus one (NULL, 0, 0) row
     when any endpoint is NULL."""
-    t = canonical_txs(txs, dedup=False)
+    t = canonical_txs(txs, _ENDS, dedup=False)
     counted = address_touches(t, keep=[]).groupBy("address").agg(
         F.count_if("is_sender").alias("total_messages_received"),
         F.count_if("is_recipient").alias("total_messages_sent"),
@@ -164,7 +165,7 @@ SELECT NULL, 0, 0 FROM (SELECT 1 FROM t WHERE f IS NULL OR r IS NULL LIMIT 1)
 
 def address_daily_activity(txs: DataFrame) -> DataFrame:
     """Transactions sent and received by each address on each UTC day."""
-    t = canonical_txs(txs).where(F.col("block_timestamp").isNotNull())
+    t = canonical_txs(txs, _ENDS + ["block_timestamp"]).where(F.col("block_timestamp").isNotNull())
     touches = address_touches(t, keep=["block_timestamp"])
     return touches.groupBy("address", utc_date(F.col("block_timestamp")).alias("day")).agg(
         F.count_if("is_sender").alias("sent_count"), F.count_if("is_recipient").alias("received_count")
@@ -183,7 +184,7 @@ FROM e GROUP BY 1, 2
 
 def address_first_last_seen(txs: DataFrame) -> DataFrame:
     """First and last block time of each address's transactions and how many there are."""
-    touches = address_touches(canonical_txs(txs), keep=["block_timestamp"])
+    touches = address_touches(canonical_txs(txs, _ENDS + ["block_timestamp"]), keep=["block_timestamp"])
     return touches.groupBy("address").agg(
         F.min("block_timestamp").alias("first_seen"),
         F.max("block_timestamp").alias("last_seen"),
@@ -205,7 +206,7 @@ def native_value_flows(txs: DataFrame) -> DataFrame:
 
     Transactions whose value does not fit 38 digits are left out.
     """
-    t = canonical_txs(txs).withColumn("_amount", to_decimal38(F.col("value"))).where(F.col("_amount").isNotNull())
+    t = canonical_txs(txs, _ENDS + ["value"]).withColumn("_amount", to_decimal38(F.col("value"))).where(F.col("_amount").isNotNull())
     touches = address_touches(t, keep=["_amount"])
     zero = F.lit(0).cast("decimal(38,0)")
     flows = touches.groupBy("address").agg(
@@ -237,7 +238,7 @@ def top_senders(txs: DataFrame, limit: int = TOP_SENDERS_LIMIT) -> DataFrame:
     ``orderBy(...).limit(n)`` plans as a per-partition top-n followed by a merge of at most
     n rows per partition, so ranking never sorts all senders in one place.
     """
-    t = canonical_txs(txs).where(F.col("from_address").isNotNull())
+    t = canonical_txs(txs, ["from_address"]).where(F.col("from_address").isNotNull())
     counts = t.groupBy(F.col("from_address").alias("address")).agg(F.count(F.lit(1)).alias("sent_count"))
     top = counts.orderBy(F.desc("sent_count"), F.asc("address")).limit(limit)
     rank = F.row_number().over(Window.orderBy(F.desc("sent_count"), F.asc("address")))

@@ -56,7 +56,7 @@ def block_moving_average(
     Missing numbers shorten the frame; NULL counts are ignored; the mean is rounded half
     up to two places. Runs as a bucketed range window, never one global partition.
     """
-    b = canonical_blocks(blocks, "number").select(
+    b = canonical_blocks(blocks, "number", ["timestamp", "transaction_count"]).select(
         F.col("number").alias("block_number"), "timestamp", "transaction_count"
     )
     framed = range_window_by_number(
@@ -122,7 +122,7 @@ FROM w
 
 def gas_per_hour(txs: DataFrame) -> DataFrame:
     """Sum of transaction gas limits per UTC hour, one row per hour with transactions."""
-    t = canonical_txs(txs).where(F.col("block_timestamp").isNotNull())
+    t = canonical_txs(txs, ["gas", "block_timestamp"]).where(F.col("block_timestamp").isNotNull())
     hourly = t.groupBy(utc_hour_start(F.col("block_timestamp")).alias("_hour")).agg(
         F.sum("gas").alias("total_gas_used")
     )
@@ -153,7 +153,7 @@ FROM txs GROUP BY 1
 
 def gas_used_per_hour(blocks: DataFrame) -> DataFrame:
     """Blocks and gas actually consumed (``blocks.gas_used``) per UTC hour."""
-    b = canonical_blocks(blocks, "hash").where(F.col("timestamp").isNotNull())
+    b = canonical_blocks(blocks, "hash", ["timestamp", "gas_used"]).where(F.col("timestamp").isNotNull())
     hourly = b.groupBy(utc_hour_start(F.col("timestamp")).alias("_hour")).agg(
         F.count(F.lit(1)).alias("block_count"), F.sum("gas_used").alias("total_gas_used")
     )
@@ -170,7 +170,7 @@ FROM b WHERE "timestamp" IS NOT NULL GROUP BY 1
 
 def hourly_block_activity(blocks: DataFrame) -> DataFrame:
     """Blocks, transactions and mean transactions per block (half up, two places) per UTC hour."""
-    b = canonical_blocks(blocks, "hash").where(F.col("timestamp").isNotNull())
+    b = canonical_blocks(blocks, "hash", ["timestamp", "transaction_count"]).where(F.col("timestamp").isNotNull())
     hourly = b.groupBy(utc_hour_start(F.col("timestamp")).alias("_hour")).agg(
         F.count(F.lit(1)).alias("block_count"), F.sum("transaction_count").alias("transaction_total")
     )
@@ -201,7 +201,9 @@ def block_top_transaction(txs: DataFrame) -> DataFrame:
     A ``min`` over a struct whose fields spell that order picks the row with a partial
     aggregate, so a block with a huge number of transactions never lands in one task.
     """
-    t = canonical_txs(txs).withColumn("_value", to_decimal38(F.col("value")))
+    t = canonical_txs(txs, ["block_hash", "block_number", "transaction_index", "value"]).withColumn(
+        "_value", to_decimal38(F.col("value"))
+    )
     choice = F.struct(
         F.col("_value").isNull().alias("no_value"),
         negate(F.col("_value")).alias("neg_value"),
@@ -234,7 +236,7 @@ QUALIFY row_number() OVER (PARTITION BY block_hash
 def block_parent_links(blocks: DataFrame) -> DataFrame:
     """Per present block: whether block ``number - 1`` is present and whether its hash is
     this block's ``parent_hash`` (case-insensitive). Equi-join on the number, no ordering."""
-    b = canonical_blocks(blocks, "number").select("number", "hash", "parent_hash")
+    b = canonical_blocks(blocks, "number", ["hash", "parent_hash"])
     parent = b.select((F.col("number") + 1).alias("number"), F.col("hash").alias("_parent_hash_found"))
     joined = b.join(parent, "number", "left")
     return joined.select(
@@ -275,7 +277,9 @@ FROM l WHERE nxt > number + 1
 
 def block_tx_count_check(blocks: DataFrame, txs: DataFrame) -> DataFrame:
     """Declared ``transaction_count`` against the distinct transactions found per block hash."""
-    b = canonical_blocks(blocks, "hash").select("hash", "number", F.col("transaction_count").alias("declared_count"))
+    b = canonical_blocks(blocks, "hash", ["number", "transaction_count"]).select(
+        "hash", "number", F.col("transaction_count").alias("declared_count")
+    )
     found = (
         txs.select(F.lower("hash").alias("tx"), F.lower("block_hash").alias("hash"))
         .groupBy("hash")
@@ -300,7 +304,7 @@ FROM b LEFT JOIN f ON f.hash = b.hash
 def orphan_txs(blocks: DataFrame, txs: DataFrame) -> DataFrame:
     """Distinct transactions whose block hash is absent from the blocks export."""
     known = blocks.select(F.lower("hash").alias("block_hash"))
-    t = canonical_txs(txs).select("hash", "block_hash", "block_number")
+    t = canonical_txs(txs, ["block_hash", "block_number"])
     return t.join(known, "block_hash", "left_anti").select("hash", "block_hash", "block_number")
 
 

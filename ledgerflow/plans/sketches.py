@@ -24,7 +24,7 @@ HEAVY_HITTER_SHARE = 0.01
 
 def approx_distinct_addresses_per_hour(txs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct active addresses (senders or recipients) per UTC hour."""
-    t = canonical_txs(txs).where(F.col("block_timestamp").isNotNull())
+    t = canonical_txs(txs, ["from_address", "to_address", "block_timestamp"]).where(F.col("block_timestamp").isNotNull())
     touches = address_touches(t, keep=["block_timestamp"])
     hourly = touches.groupBy(utc_hour_start(F.col("block_timestamp")).alias("_hour")).agg(
         F.approx_count_distinct("address", rsd).cast("double").alias("active_addresses")
@@ -44,7 +44,7 @@ FROM e GROUP BY 1
 
 def approx_token_holder_count(transfers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct addresses that sent or received each token (every token counts)."""
-    t = canonical_transfers(transfers, dedup=False)
+    t = canonical_transfers(transfers, ["token_address", "from_address", "to_address"], dedup=False)
     ends = t.select("token_address", F.explode(F.array("from_address", "to_address")).alias("address"))
     return ends.groupBy("token_address").agg(
         F.approx_count_distinct("address", rsd).cast("double").alias("participants")
@@ -60,7 +60,7 @@ SELECT token_address, CAST(count(DISTINCT address) AS DOUBLE) AS participants FR
 
 def approx_hourly_gas_quantiles(txs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median and 90th percentile of the gas limit per UTC hour, values that occur."""
-    t = canonical_txs(txs).where(F.col("block_timestamp").isNotNull() & F.col("gas").isNotNull())
+    t = canonical_txs(txs, ["gas", "block_timestamp"]).where(F.col("block_timestamp").isNotNull() & F.col("gas").isNotNull())
     hourly = t.groupBy(utc_hour_start(F.col("block_timestamp")).alias("_hour")).agg(
         F.percentile_approx("gas", [0.5, 0.9], accuracy).alias("_q")
     )
@@ -78,7 +78,7 @@ def approx_top_senders(txs: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Dat
     per sender and partition; the threshold compares each count with the total, a scalar
     subquery over the same counts.
     """
-    t = canonical_txs(txs).where(F.col("from_address").isNotNull())
+    t = canonical_txs(txs, ["from_address"]).where(F.col("from_address").isNotNull())
     counts = t.groupBy(F.col("from_address").alias("address")).agg(F.count(F.lit(1)).alias("_sent"))
     total = counts.agg(F.sum("_sent")).scalar()
     return counts.where(F.col("_sent") >= F.lit(share) * total).select(

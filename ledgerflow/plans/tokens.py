@@ -32,7 +32,7 @@ _FITS_SQL = "regexp_full_match(value, '0*[0-9]{1,38}')"
 
 def flag_token_transfers(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Every distinct transfer with ``is_erc20_token``: whether its token has contract code."""
-    t = canonical_transfers(transfers)
+    t = canonical_transfers(transfers, ["token_address"])
     return flag_valid(t, contracts).select("transaction_hash", "log_index", "token_address", "is_erc20_token")
 
 
@@ -44,7 +44,7 @@ FROM tt LEFT JOIN valid ON valid.token_address = tt.token_address
 
 def erc20_token_count(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Distinct transfers of valid tokens and the distinct valid tokens among them (one row)."""
-    v = keep_valid(canonical_transfers(transfers), contracts)
+    v = keep_valid(canonical_transfers(transfers, ["token_address"]), contracts)
     return v.agg(
         F.count(F.lit(1)).alias("transfer_count"), F.count_distinct("token_address").alias("distinct_token_count")
     )
@@ -58,7 +58,7 @@ FROM tt WHERE token_address IN (SELECT token_address FROM valid)
 
 def erc20_token_count_as_written(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
     """The original count: transfer rows (copies included) whose token has contract code."""
-    v = keep_valid(canonical_transfers(transfers, dedup=False), contracts)
+    v = keep_valid(canonical_transfers(transfers, ["token_address"], dedup=False), contracts)
     return v.agg(F.count(F.lit(1)).alias("erc20_token_count"))
 
 
@@ -68,8 +68,11 @@ WHERE lower(token_address) IN (SELECT lower(address) FROM contracts WHERE byteco
 """
 
 
+_BALANCE_COLUMNS = ["token_address", "from_address", "to_address", "value", "block_number"]
+
+
 def _counted_transfers(transfers: DataFrame, contracts: DataFrame | None, dedup: bool = True) -> DataFrame:
-    t = canonical_transfers(transfers, dedup=dedup).where(F.col("amount_fits"))
+    t = canonical_transfers(transfers, _BALANCE_COLUMNS, dedup=dedup).where(F.col("amount_fits"))
     return keep_valid(t, contracts) if contracts is not None else t
 
 
@@ -219,7 +222,7 @@ FROM d
 def token_transfer_stats(transfers: DataFrame) -> DataFrame:
     """Per token (every token): transfers, distinct senders and recipients, exact total of
     the amounts that fit 38 digits (0 if none) and the number that do not."""
-    t = canonical_transfers(transfers)
+    t = canonical_transfers(transfers, ["token_address", "from_address", "to_address", "value"])
     zero = F.lit(0).cast(DECIMAL38)
     return t.groupBy("token_address").agg(
         F.count(F.lit(1)).alias("transfer_count"),
@@ -243,7 +246,7 @@ FROM tt GROUP BY 1
 def token_daily_volume(transfers: DataFrame, contracts: DataFrame, txs: DataFrame) -> DataFrame:
     """Transfers and exact amount moved per valid token and UTC day of the transaction."""
     t = _counted_transfers(transfers, contracts).select("token_address", "transaction_hash", "amount")
-    times = canonical_txs(txs).select(F.col("hash").alias("transaction_hash"), "block_timestamp")
+    times = canonical_txs(txs, ["block_timestamp"]).select(F.col("hash").alias("transaction_hash"), "block_timestamp")
     dated = t.join(times, "transaction_hash", "inner").where(F.col("block_timestamp").isNotNull())
     return dated.groupBy("token_address", utc_date(F.col("block_timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("transfer_count"), exact_sum(F.col("amount"), "volume").alias("volume")
@@ -263,7 +266,8 @@ GROUP BY 1, 2
 
 def transfer_addresses(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Distinct lower-case addresses that send or receive transfers of valid tokens."""
-    v = keep_valid(canonical_transfers(transfers, dedup=False), contracts)
+    ends_cols = ["token_address", "from_address", "to_address"]
+    v = keep_valid(canonical_transfers(transfers, ends_cols, dedup=False), contracts)
     ends = v.select(F.explode(F.array("from_address", "to_address")).alias("address"))
     return ends.where(F.col("address").isNotNull()).distinct()
 
@@ -296,7 +300,8 @@ def transfer_graph_components(transfers: DataFrame, contracts: DataFrame) -> Dat
     Vertices are lower-case addresses except NULL and the zero address (mints and burns
     would otherwise join everything). ``component`` is the smallest address of the component.
     """
-    v = keep_valid(canonical_transfers(transfers, dedup=False), contracts)
+    ends_cols = ["token_address", "from_address", "to_address"]
+    v = keep_valid(canonical_transfers(transfers, ends_cols, dedup=False), contracts)
     edges = v.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).where(
         (F.col("src") != ZERO_ADDRESS) & (F.col("dst") != ZERO_ADDRESS) & (F.col("src") != F.col("dst"))
     )
