@@ -300,7 +300,9 @@ def _topic_stream(source_dir: str) -> TopicStream:
 def _drain(spark: SparkSession, name: str, start) -> str:
     """Run a stream over everything retained on the topics, then stop; returns its folder."""
     out = work_dir(spark, name)
-    settings = StreamSettings(checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True})
+    settings = StreamSettings(
+        checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True}, no_data_batches=False
+    )
     started = start(out, settings)
     for q in started if isinstance(started, list) else [started]:
         q.awaitTermination()
@@ -371,7 +373,9 @@ def run_stream_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drains the four result streams and reports the rows each result holds."""
     src = _topic_stream(source_dir)
     out = work_dir(spark, "run_stream_analytics")
-    settings = StreamSettings(checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True})
+    settings = StreamSettings(
+        checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True}, no_data_batches=False
+    )
     started = streams.start_stream_analytics(spark, src, f"{out}/results", settings, Topics(folder=f"{out}/topics"))
     for q in started.values():
         q.awaitTermination()

@@ -52,6 +52,9 @@ class StreamSettings:
 
     checkpoint_root: str
     trigger: dict = field(default_factory=lambda: {"processingTime": "10 seconds"})
+    # Batches without new data only advance watermarks to evict state and fire timeouts;
+    # none of the results here change in them, so a drain can skip them.
+    no_data_batches: bool = True
 
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root.rstrip('/')}/{name}"
@@ -124,9 +127,16 @@ def moving_average_stream(
 def _start(df: DataFrame, name: str, settings: StreamSettings, mode: str, sink) -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", settings.checkpoint(name))
     writer = writer.trigger(**settings.trigger)
-    if callable(sink):
-        return writer.foreachBatch(sink).start()
-    return writer.format("parquet").option("path", sink).start()
+    writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
+    conf = df.sparkSession.conf
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = conf.get(key, "true")
+    # A query copies the session settings when it starts, so the change is scoped to it.
+    conf.set(key, "true" if settings.no_data_batches else "false")
+    try:
+        return writer.start()
+    finally:
+        conf.set(key, previous)
 
 
 def start_ingest(spark: SparkSession, source: TopicStream, table: str, out_dir: str,
