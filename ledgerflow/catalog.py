@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import addresses, blocks, extract, ingest, jobs, quality, sketches, tokens
+from ledgerflow.plans import addresses, blocks, extract, fees, ingest, jobs, quality, sketches, tokens
 from ledgerflow.session import work_dir
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming import queries as streams
@@ -388,3 +388,13 @@ def run_stream_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [(name, streams.RESULT_TOPICS[name], readers[name](spark, f"{out}/results/{name}").count())
               for name in started]
     return spark.createDataFrame(counts, "result string, topic string, rows bigint")
+
+
+# Fees and contract creations ------------------------------------------------------------
+
+def hourly_fee_caps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fees.hourly_fee_caps(_t(spark, source_dir, "txs"))
+
+
+def contract_creations_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fees.contract_creations_per_day(_t(spark, source_dir, "txs"))
