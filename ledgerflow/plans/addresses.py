@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.functions.amounts import exact_sum, to_decimal38
 from ledgerflow.functions.timefmt import utc_date
 from ledgerflow.operators.endpoints import address_touches
@@ -251,3 +252,9 @@ c AS (SELECT f AS address, count(*) AS sent_count FROM t WHERE f IS NOT NULL GRO
 SELECT CAST(row_number() OVER (ORDER BY sent_count DESC, address ASC) AS INTEGER) AS rank, address, sent_count
 FROM c ORDER BY sent_count DESC, address ASC LIMIT 100
 """
+
+# Plain UTC timestamps in the statements' results, as Spark returns them.
+TX_ENDPOINTS_SQL = plain_utc(TX_ENDPOINTS_SQL, 'block_timestamp')
+ADDRESS_RUNNING_COUNTS_SQL = plain_utc(ADDRESS_RUNNING_COUNTS_SQL, 'block_timestamp')
+ADDRESS_RUNNING_COUNTS_AS_WRITTEN_SQL = plain_utc(ADDRESS_RUNNING_COUNTS_AS_WRITTEN_SQL, 'block_timestamp')
+ADDRESS_FIRST_LAST_SEEN_SQL = plain_utc(ADDRESS_FIRST_LAST_SEEN_SQL, 'first_seen', 'last_seen')

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.functions.amounts import negate, to_decimal38
 from ledgerflow.functions.timefmt import hour_label_from_start, utc_hour_label_12h, utc_hour_start
 from ledgerflow.operators.normalize import canonical_blocks, canonical_txs
@@ -313,3 +314,7 @@ WITH t AS (SELECT DISTINCT lower(hash) AS hash, lower(block_hash) AS block_hash,
 SELECT hash, block_hash, block_number FROM t
 WHERE NOT EXISTS (SELECT 1 FROM blocks b WHERE lower(b.hash) = t.block_hash)
 """
+
+# Plain UTC timestamps in the statements' results, as Spark returns them.
+BLOCK_MOVING_AVERAGE_SQL = plain_utc(BLOCK_MOVING_AVERAGE_SQL, 'timestamp')
+BLOCK_MOVING_AVERAGE_AS_WRITTEN_SQL = plain_utc(BLOCK_MOVING_AVERAGE_AS_WRITTEN_SQL, 'timestamp')

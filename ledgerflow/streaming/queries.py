@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.functions.timefmt import hour_label_from_start
 from ledgerflow.operators.endpoints import address_touches
 from ledgerflow.schemas import stored_schema
@@ -353,3 +354,9 @@ SELECT topic, "partition", "offset", key FROM topic_messages
 WHERE value IS NULL OR NOT starts_with(trim(value), '{') OR NOT json_valid(value)
    OR NOT coalesce(regexp_full_match(json_extract_string(value, '$.hash'), '0[xX][0-9a-fA-F]{64}'), false)
 """
+
+# Plain UTC timestamps in the statements' results, as Spark returns them.
+STREAM_INGEST_TXS_SQL = plain_utc(STREAM_INGEST_TXS_SQL, 'block_timestamp')
+STREAM_INGEST_BLOCKS_SQL = plain_utc(STREAM_INGEST_BLOCKS_SQL, 'timestamp')
+STREAM_ADDRESS_RUNNING_COUNTS_SQL = plain_utc(STREAM_ADDRESS_RUNNING_COUNTS_SQL, 'block_timestamp')
+STREAM_BLOCK_MOVING_AVERAGE_SQL = plain_utc(STREAM_BLOCK_MOVING_AVERAGE_SQL, 'timestamp')
