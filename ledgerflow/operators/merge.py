@@ -1,10 +1,24 @@
-"""Upserts by key into a stored Parquet table."""
+"""Upserts by key into a stored Parquet table.
+
+A stored table may be partitioned by a coarse, key-stable column (for ledger tables, a
+range of block numbers: a transaction never changes block once the chain is final). A
+merge then rewrites only the partitions the batch touches: those its rows go to and those
+holding stored rows with the same keys. Other partitions are neither read nor written.
+"""
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerflow.session import work_dir
+
+PARTITION_COLUMN = "_part"
 
-from pyspark.sql import DataFrame, SparkSession
+
+def block_range(block_number: Column, blocks_per_partition: int = 100_000) -> Column:
+    """Partition value for ledger rows: the block number divided by ``blocks_per_partition``."""
+    return F.floor(block_number / F.lit(blocks_per_partition)).cast("long")
 
 
 def merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -18,23 +32,59 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
-def upsert_table(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge ``batch`` into the Parquet table at ``path`` and return the table as stored.
+def create_table(df: DataFrame, path: str, keys: list[str], partition: Column | None = None) -> None:
+    """Store ``df`` at ``path`` with one row per key, partitioned by ``partition`` when given."""
+    df = df.dropDuplicates(keys)
+    if partition is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        df.withColumn(PARTITION_COLUMN, partition).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+
 
-    Spark cannot overwrite a table it is reading, so the merged rows are first written to a
-    staging folder beside the table, then copied over the table; the staging folder (made
-    by this call) is removed afterwards. Merging the same batch twice changes nothing.
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The stored rows without the partition column."""
+    df = spark.read.parquet(path)
+    return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
+
+
+def upsert_table(
+    spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition: Column | None = None
+) -> DataFrame:
+    """Merge ``batch`` into the table at ``path`` and return the stored rows.
+
+    For a table made by :func:`create_table` with a partition, ``partition`` must be the same
+    expression; only touched partitions are rewritten (dynamic partition overwrite). When a
+    touched partition would end up empty (all its keys moved elsewhere) the whole table is
+    rewritten instead, so no stale row survives. Spark cannot overwrite data it is reading,
+    so merged rows go through a staging folder in the session's checkpoint root. Merging the
+    same batch twice changes nothing.
     """
     stored = spark.read.parquet(path)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    merge_by_key(stored, batch, keys).write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    _remove_folder(spark, staging)
-    return spark.read.parquet(path)
-
-
-def _remove_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+    staging = f"{work_dir(spark, 'upsert-staging')}/rows"
+    if PARTITION_COLUMN not in stored.columns or partition is None:
+        merge_by_key(stored, batch, keys).write.mode("overwrite").parquet(staging)
+        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        return read_stored(spark, path)
+
+    incoming = batch.dropDuplicates(keys).withColumn(PARTITION_COLUMN, partition)
+    holding = stored.select(*keys, PARTITION_COLUMN).join(incoming.select(*keys), keys, "left_semi")
+    touched = incoming.select(PARTITION_COLUMN).unionByName(holding.select(PARTITION_COLUMN)).distinct()
+    # The touched partitions are few (one row each); the semi-join lets Spark prune the scan.
+    old = stored.join(touched, PARTITION_COLUMN, "left_semi")
+    merged = merge_by_key(old, incoming.select(*stored.columns), keys)
+    merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
+    written = spark.read.parquet(staging)
+    emptied = touched.join(written.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_anti")
+    if emptied.limit(1).count() > 0:
+        rest = stored.join(touched, PARTITION_COLUMN, "left_anti")
+        full = f"{work_dir(spark, 'upsert-staging')}/rows"
+        rest.unionByName(written.select(*stored.columns)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(full)
+        spark.read.parquet(full).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    else:
+        (
+            written.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PARTITION_COLUMN)
+            .parquet(path)
+        )
+    return read_stored(spark, path)

@@ -14,27 +14,24 @@ from ledgerflow.schemas import KEYS
 def duplicate_profile(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
     """Rows, NULL-key rows, distinct keys, extra copies and conflicting keys of one table.
 
-    A key conflicts when its rows are not all identical (NULL equal to NULL). The smallest
-    and the largest row of each key are compared: both are exact, partial aggregates, so
-    copies are combined before the shuffle and no key's rows are ever collected.
+    A key conflicts when its rows are not all identical (NULL equal to NULL). Exact copies
+    are combined by a distinct over whole rows (hash-partitioned, combined map-side), then
+    the distinct versions are counted per key: every row crosses the network at most once
+    and no key's rows are ever gathered in one place.
     """
-    row = F.struct(*[F.col(c) for c in df.columns])
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    ).withColumn("_null_key", null_key)
-    summary = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_null_key"), F.col("_n"))), F.lit(0)).alias("null_key_rows"),
-        F.count_if(~F.col("_null_key")).alias("distinct_keys"),
-        F.count_if(~F.col("_null_key") & ~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting_keys"),
+    versions = df.where(~null_key).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(null_key).alias("null_key_rows"))
+    per_key = versions.agg(
+        F.count(F.lit(1)).alias("distinct_keys"), F.count_if(F.col("_versions") > 1).alias("conflicting_keys")
     )
-    return summary.select(
+    return per_key.select(
         F.lit(table).alias("table"),
-        F.col("rows").cast("long").alias("rows"),
-        F.col("null_key_rows").cast("long").alias("null_key_rows"),
+        totals.select("rows").scalar().alias("rows"),
+        totals.select("null_key_rows").scalar().alias("null_key_rows"),
         "distinct_keys",
-        (F.col("rows") - F.col("null_key_rows") - F.col("distinct_keys")).cast("long").alias("extra_copies"),
+        (totals.select("rows").scalar() - totals.select("null_key_rows").scalar() - F.col("distinct_keys"))
+        .alias("extra_copies"),
         "conflicting_keys",
     )
 

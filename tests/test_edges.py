@@ -158,3 +158,25 @@ def test_next_number_across_buckets(spark):
     df = spark.createDataFrame([(n,) for n in numbers], "number long")
     got = {r.number: r.next_number for r in next_number(df, "number", bucket_size=8).collect()}
     assert got == {1: 2, 2: 3, 3: 9, 9: 10, 10: 31, 31: 32, 32: 70, 70: None}
+
+
+def test_partitioned_upsert_rewrites_touched_ranges_only(spark):
+    from ledgerflow.operators.merge import PARTITION_COLUMN, block_range, create_table, upsert_table
+
+    root = tempfile.mkdtemp(prefix="upsert-")
+    path = os.path.join(root, "t")
+    part = block_range(F.col("block_number"), 10)
+    stored = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("b", 25, "y"), ("c", 37, "z")],
+                                   "k string, block_number long, v string")
+    create_table(stored, path, ["k"], part)
+    untouched = os.path.join(path, f"{PARTITION_COLUMN}=3")
+    before = sorted(os.listdir(untouched))
+    batch = spark.createDataFrame([("b", 25, "y2"), ("d", 5, "w"), ("d", 5, "w")], "k string, block_number long, v string")
+    got = sorted(map(tuple, upsert_table(spark, path, batch, ["k"], part).collect()))
+    assert got == [("a", 1, "x"), ("b", 25, "y2"), ("c", 37, "z"), ("d", 5, "w")]
+    assert sorted(os.listdir(untouched)) == before
+    again = sorted(map(tuple, upsert_table(spark, path, batch, ["k"], part).collect()))
+    assert again == got
+    moved = spark.createDataFrame([("c", 12, "z2")], "k string, block_number long, v string")
+    got = sorted(map(tuple, upsert_table(spark, path, moved, ["k"], part).collect()))
+    assert got == [("a", 1, "x"), ("b", 25, "y2"), ("c", 12, "z2"), ("d", 5, "w")]
