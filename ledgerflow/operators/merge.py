@@ -32,13 +32,21 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFr
     return kept.select(*stored.columns).unionByName(incoming.select(*stored.columns))
 
 
+def _by_partition(df: DataFrame) -> DataFrame:
+    # Group rows of a partition into few files; adaptive execution splits a partition that
+    # is too large for one task instead of sending a whole block range to one writer.
+    return df.hint("rebalance", PARTITION_COLUMN)
+
+
 def create_table(df: DataFrame, path: str, keys: list[str], partition: Column | None = None) -> None:
     """Store ``df`` at ``path`` with one row per key, partitioned by ``partition`` when given."""
     df = df.dropDuplicates(keys)
     if partition is None:
         df.write.mode("overwrite").parquet(path)
     else:
-        df.withColumn(PARTITION_COLUMN, partition).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+        _by_partition(df.withColumn(PARTITION_COLUMN, partition)).write.mode("overwrite").partitionBy(
+            PARTITION_COLUMN
+        ).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -72,13 +80,14 @@ def upsert_table(
     # The touched partitions are few (one row each); the semi-join lets Spark prune the scan.
     old = stored.join(touched, PARTITION_COLUMN, "left_semi")
     merged = merge_by_key(old, incoming.select(*stored.columns), keys)
-    merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
+    _by_partition(merged).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
     written = spark.read.parquet(staging)
     emptied = touched.join(written.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_anti")
     if emptied.limit(1).count() > 0:
         rest = stored.join(touched, PARTITION_COLUMN, "left_anti")
         full = f"{work_dir(spark, 'upsert-staging')}/rows"
-        rest.unionByName(written.select(*stored.columns)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(full)
+        full_rows = _by_partition(rest.unionByName(written.select(*stored.columns)))
+        full_rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(full)
         spark.read.parquet(full).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
     else:
         (

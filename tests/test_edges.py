@@ -93,6 +93,7 @@ def test_csv_fails_on_unparseable_field(spark):
 
 def test_ingest_rejects_with_reasons(spark):
     good = "0x" + "ab" * 32
+    # Made-up transfers: one valid row in two cases, an oversized amount, a short hash, no log index.
     rows = [
         ("0xTOKEN", "0xA", "0xB", "5", good.upper().replace("0X", "0x"), 1, 10),
         ("0xtoken", "0xa", "0xb", "5", good, 1, 10),  # same key, different case: one stored row
