@@ -82,14 +82,14 @@ WINDOW w AS (PARTITION BY address ORDER BY block_timestamp ASC NULLS FIRST
 def _null_endpoint_row(txs: DataFrame, columns: dict) -> DataFrame:
     """One row of ``columns`` when some row has a NULL from or to address, else none.
 
-    This reproduces the unmatched NULL address of the original outer join.
+    This is the unmatched NULL address that an outer join of addresses with rows would keep.
     """
     flag = txs.agg(F.max(F.when(F.col("from_address").isNull() | F.col("to_address").isNull(), 1)).alias("_any"))
     return flag.where(F.col("_any") == 1).select([v.alias(k) for k, v in columns.items()])
 
 
 def address_running_counts_as_written(txs: DataFrame) -> DataFrame:
-    """The original running counts: every row (copies included), labels swapped
+    """Running counts over every row (copies included) with swapped labels
     (``message_received`` holds the sent count), plus one NULL-address row when any
     endpoint is NULL."""
     t = canonical_txs(txs, _ENDS + ["block_timestamp"], dedup=False)
@@ -139,7 +139,7 @@ FROM e GROUP BY address
 
 
 def address_total_counts_as_written(txs: DataFrame) -> DataFrame:
-    """The original totals: every row counts, labels swapped, plus one (NULL, 0, 0) row
+    """Totals over every row with swapped labels, plus one (NULL, 0, 0) row
     when any endpoint is NULL."""
     t = canonical_txs(txs, _ENDS, dedup=False)
     counted = address_touches(t, keep=[]).groupBy("address").agg(

@@ -87,7 +87,7 @@ FROM f
 
 
 def block_moving_average_as_written(blocks: DataFrame, preceding: int = MOVING_AVERAGE_PRECEDING) -> DataFrame:
-    """The original moving ratio: within one block number, a sum over the current and up to
+    """A per-block-number moving ratio: within one block number, a sum over the current and up to
     ``preceding`` earlier rows divided by the whole number's total, as a percentage.
 
     Rows of one number are copies, so with k copies of count c the j-th row gives
@@ -139,7 +139,7 @@ FROM t WHERE block_timestamp IS NOT NULL GROUP BY 1
 
 
 def gas_per_hour_as_written(txs: DataFrame) -> DataFrame:
-    """The original hourly sum over every row, labelled on a 12-hour clock (01-12, no marker)."""
+    """Hourly gas sum over every row, labelled on a 12-hour clock (01-12, no marker)."""
     return txs.groupBy(utc_hour_label_12h(F.col("block_timestamp")).alias("date_hour")).agg(
         F.sum("gas").alias("total_gas_used")
     )

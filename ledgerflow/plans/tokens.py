@@ -57,7 +57,7 @@ FROM tt WHERE token_address IN (SELECT token_address FROM valid)
 
 
 def erc20_token_count_as_written(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The original count: transfer rows (copies included) whose token has contract code."""
+    """Transfer rows (copies included) whose token has contract code: a row count, not a token count."""
     v = keep_valid(canonical_transfers(transfers, ["token_address"], dedup=False), contracts)
     return v.agg(F.count(F.lit(1)).alias("erc20_token_count"))
 
@@ -126,8 +126,8 @@ TOKEN_BALANCES_ALL_TOKENS_SQL = _balances_sql(False)
 
 
 def token_balances_as_written(transfers: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The original formula: one signed sum per address over all counted rows (copies
-    included), tokens mixed; a self-transfer is debited once and never credited; one
+    """One signed sum per address over all counted rows (copies included), tokens
+    mixed; a self-transfer is debited once and never credited; one
     (NULL, NULL) row when a counted row has a NULL endpoint."""
     t = _counted_transfers(transfers, contracts, dedup=False)
     touches = address_touches(t, keep=["amount"])
