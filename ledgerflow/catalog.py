@@ -398,3 +398,11 @@ def hourly_fee_caps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def contract_creations_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return fees.contract_creations_per_day(_t(spark, source_dir, "txs"))
+
+
+def miner_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return blocks.miner_activity(_t(spark, source_dir, "blocks"))
+
+
+def block_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return blocks.block_intervals(_t(spark, source_dir, "blocks"))

@@ -318,3 +318,42 @@ WHERE NOT EXISTS (SELECT 1 FROM blocks b WHERE lower(b.hash) = t.block_hash)
 # Plain UTC timestamps in the statements' results, as Spark returns them.
 BLOCK_MOVING_AVERAGE_SQL = plain_utc(BLOCK_MOVING_AVERAGE_SQL, 'timestamp')
 BLOCK_MOVING_AVERAGE_AS_WRITTEN_SQL = plain_utc(BLOCK_MOVING_AVERAGE_AS_WRITTEN_SQL, 'timestamp')
+
+
+def miner_activity(blocks: DataFrame) -> DataFrame:
+    """Per fee recipient (``miner``, lower-case): blocks, gas used, first and last block."""
+    b = canonical_blocks(blocks, "hash", ["number", "miner", "gas_used"]).where(F.col("miner").isNotNull())
+    return b.groupBy(F.lower("miner").alias("miner")).agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.sum("gas_used").alias("total_gas_used"),
+        F.min("number").alias("first_block"),
+        F.max("number").alias("last_block"),
+    )
+
+
+MINER_ACTIVITY_SQL = """
+WITH b AS (SELECT DISTINCT lower(hash) AS hash, number, lower(miner) AS miner, gas_used FROM blocks)
+SELECT miner, count(*) AS blocks, CAST(sum(gas_used) AS BIGINT) AS total_gas_used,
+       min(number) AS first_block, max(number) AS last_block
+FROM b WHERE miner IS NOT NULL GROUP BY miner
+"""
+
+
+def block_intervals(blocks: DataFrame) -> DataFrame:
+    """Seconds between each block and the block one height below it, where both are present.
+
+    An equi-join on ``number - 1``: no ordering of the whole chain is needed.
+    """
+    b = canonical_blocks(blocks, "number", ["timestamp"])
+    parent = b.select((F.col("number") + 1).alias("number"), F.col("timestamp").alias("_parent_time"))
+    joined = b.join(parent, "number", "inner")
+    seconds = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("_parent_time"))
+    return joined.select("number", "timestamp", (seconds / F.lit(1_000_000)).alias("seconds_since_parent"))
+
+
+BLOCK_INTERVALS_SQL = """
+WITH b AS (SELECT DISTINCT number, "timestamp" FROM blocks)
+SELECT b.number, timezone('UTC', b."timestamp") AS "timestamp",
+       CAST(epoch_us(b."timestamp") - epoch_us(p."timestamp") AS DOUBLE) / 1000000.0 AS seconds_since_parent
+FROM b JOIN b AS p ON p.number = b.number - 1
+"""
