@@ -24,7 +24,10 @@ HEAVY_HITTER_SHARE = 0.01
 
 def approx_distinct_addresses_per_hour(txs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct active addresses (senders or recipients) per UTC hour."""
-    t = canonical_txs(txs, ["from_address", "to_address", "block_timestamp"]).where(F.col("block_timestamp").isNotNull())
+    # Repeated transactions cannot change a set of addresses, so no de-duplication is needed.
+    t = canonical_txs(txs, ["from_address", "to_address", "block_timestamp"], dedup=False).where(
+        F.col("block_timestamp").isNotNull()
+    )
     touches = address_touches(t, keep=["block_timestamp"])
     hourly = touches.groupBy(utc_hour_start(F.col("block_timestamp")).alias("_hour")).agg(
         F.approx_count_distinct("address", rsd).cast("double").alias("active_addresses")

@@ -246,7 +246,13 @@ FROM tt GROUP BY 1
 def token_daily_volume(transfers: DataFrame, contracts: DataFrame, txs: DataFrame) -> DataFrame:
     """Transfers and exact amount moved per valid token and UTC day of the transaction."""
     t = _counted_transfers(transfers, contracts).select("token_address", "transaction_hash", "amount")
-    times = canonical_txs(txs, ["block_timestamp"]).select(F.col("hash").alias("transaction_hash"), "block_timestamp")
+    # One time per hash (copies agree); grouping by the hash leaves the times partitioned by
+    # the join key, so the join shuffles only the transfers.
+    times = (
+        txs.select(F.lower("hash").alias("transaction_hash"), "block_timestamp")
+        .groupBy("transaction_hash")
+        .agg(F.min("block_timestamp").alias("block_timestamp"))
+    )
     dated = t.join(times, "transaction_hash", "inner").where(F.col("block_timestamp").isNotNull())
     return dated.groupBy("token_address", utc_date(F.col("block_timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("transfer_count"), exact_sum(F.col("amount"), "volume").alias("volume")
