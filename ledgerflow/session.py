@@ -16,10 +16,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "ledgerflow", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str = "local[*]", app_name: str = "ledgerflow", rocksdb_state: bool = False, **conf: str
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``rocksdb_state`` keeps streaming state in RocksDB instead of executor memory: needed
+    when per-address state (running and total counts, distinct addresses) outgrows the heap.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    if rocksdb_state:
+        defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     for key, value in {**RECOMMENDED_CONF, **defaults, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
