@@ -1,0 +1,61 @@
+"""Heavy hitters with mergeable Misra-Gries summaries (Agarwal et al., "Mergeable
+Summaries", PODS 2012).
+
+Each partition counts its items exactly, keeps at most ``k`` counters by subtracting the
+(k+1)-th largest count, and emits them with its row total. The summaries are added per item
+(a shuffle of at most ``k`` rows per partition, never of the items), reduced to ``k``
+counters the same way, and every estimate is at most N/(k+1) below the true count.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, count long, total long"
+
+
+def _reduce(counts: Counter, k: int) -> dict:
+    if len(counts) <= k:
+        return dict(counts)
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {item: c - cut for item, c in counts.items() if c > cut}
+
+
+def _summarize(k: int):
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        total = 0
+        for frame in frames:
+            items = frame.iloc[:, 0].dropna()
+            total += len(items)
+            counts.update(items.value_counts().to_dict())
+        kept = _reduce(counts, k)
+        rows = [(item, int(c), 0) for item, c in kept.items()] + [(None, 0, total)]
+        yield pd.DataFrame(rows, columns=["item", "count", "total"])
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame:
+    """``(item, estimate)`` for every item whose count may reach ``share`` of the non-NULL rows.
+
+    Every item with a true count of at least ``share * N`` is returned; estimates are at
+    most N/(k+1) below the true count and never above it, so with ``k`` well above
+    ``1/share`` nothing much rarer than ``share`` is returned.
+    """
+    summaries = df.select(F.col(column).cast("string")).mapInPandas(_summarize(k), SUMMARY_SCHEMA)
+    total = summaries.agg(F.sum("total")).scalar()
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
+    # The (k+1)-th largest merged counter (0 when there are at most k): a distributed top-(k+1).
+    top = merged.orderBy(F.desc("count")).limit(k + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))).scalar()
+    estimate = F.col("count") - cut
+    floor = (F.lit(share) - F.lit(1.0) / F.lit(k + 1)) * total
+    return merged.where((estimate > 0) & (estimate >= floor)).select(
+        F.col("item").alias(column), estimate.cast("double").alias("estimate")
+    )

@@ -1,8 +1,8 @@
 """Approximate results from mergeable sketches.
 
-Each sketch is a built-in aggregate (HyperLogLog++ for distinct counts, Greenwald-Khanna
-for quantiles), so partial sketches are built map-side and merged after the shuffle; the
-shuffle carries sketches, not rows.
+Distinct counts (HyperLogLog++) and quantiles (Greenwald-Khanna) are built-in aggregates;
+heavy hitters use mergeable Misra-Gries summaries built per partition. In each case partial
+sketches are built map-side and merged after the shuffle: the shuffle carries sketches, not rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.timefmt import hour_label_from_start, utc_hour_start
 from ledgerflow.operators.endpoints import address_touches
+from ledgerflow.operators.heavy_hitters import heavy_hitters
 from ledgerflow.operators.normalize import canonical_transfers, canonical_txs
 
 # HyperLogLog++ relative standard deviation: 1% keeps estimates well inside a 5% bound.
@@ -20,6 +21,8 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 # Share of all transactions that makes a sender a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
+# Misra-Gries counters kept per summary: the estimate error is at most N / (counters + 1).
+HEAVY_HITTER_COUNTERS = 2000
 
 
 def approx_distinct_addresses_per_hour(txs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -74,23 +77,21 @@ def approx_hourly_gas_quantiles(txs: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
-def approx_top_senders(txs: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Senders of at least ``share`` of all distinct transactions with a sender.
+def approx_top_senders(txs: DataFrame, share: float = HEAVY_HITTER_SHARE,
+                       counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+    """Senders of at least ``share`` of all distinct transactions with a sender, with
+    estimated counts from mergeable Misra-Gries summaries.
 
-    Counts are combined map-side per sender, so the shuffle carries one partial count
-    per sender and partition; the threshold compares each count with the total, a scalar
-    subquery over the same counts.
+    With ``counters`` = 2000 an estimate is at most N/2001 (under 0.0005 N) below the true
+    count; every sender at ``share`` or above is returned and none below half of it.
     """
     t = canonical_txs(txs, ["from_address"]).where(F.col("from_address").isNotNull())
-    counts = t.groupBy(F.col("from_address").alias("address")).agg(F.count(F.lit(1)).alias("_sent"))
-    total = counts.agg(F.sum("_sent")).scalar()
-    return counts.where(F.col("_sent") >= F.lit(share) * total).select(
-        "address", F.col("_sent").cast("double").alias("est_sent")
-    )
+    found = heavy_hitters(t, "from_address", share, counters)
+    return found.select(F.col("from_address").alias("address"), F.col("estimate").alias("est_sent"))
 
 
-APPROX_TOP_SENDERS_SQL = """
-WITH t AS (SELECT DISTINCT lower(hash) AS hash, lower(from_address) AS f FROM txs),
-c AS (SELECT f AS address, count(*) AS sent FROM t WHERE f IS NOT NULL GROUP BY 1)
-SELECT address, CAST(sent AS DOUBLE) AS est_sent FROM c WHERE sent >= 0.01 * (SELECT sum(sent) FROM c)
+# Exact per-sender counts of distinct transactions, against which the estimates are checked.
+SENDER_COUNTS_SQL = """
+WITH t AS (SELECT DISTINCT lower(hash) AS hash, lower(from_address) AS f FROM txs)
+SELECT f AS address, count(*) AS sent FROM t WHERE f IS NOT NULL GROUP BY 1
 """

@@ -163,3 +163,31 @@ def test_published_messages_decode_to_the_input_rows(spark):
                     assert str(have) == str(int(want))
                 else:
                     assert have == want, (f.name, have, want)
+
+
+def _sender_counts(dataset):
+    from ledgerflow.plans.sketches import SENDER_COUNTS_SQL
+
+    exact = dict(duck(dataset).execute(SENDER_COUNTS_SQL).fetchall())
+    return exact, sum(exact.values())
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_heavy_hitter_senders_within_bounds(spark, dataset):
+    exact, n = _sender_counts(dataset)
+    got = {r.address: r.est_sent for r in catalog.approx_top_senders(spark, data_dir(dataset)).collect()}
+    assert {a for a, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[a] >= 0.005 * n for a in got)
+    assert all(abs(got[a] - exact[a]) <= 0.001 * n for a in got)
+
+
+def test_misra_gries_bound_with_few_counters(spark):
+    from ledgerflow.operators.heavy_hitters import heavy_hitters
+    from ledgerflow.operators.normalize import canonical_txs
+
+    exact, n = _sender_counts("odd")
+    txs = canonical_txs(read_table(spark, data_dir("odd"), "txs"), ["from_address"]).repartition(5)
+    k, share = 20, 0.05
+    got = {r.from_address: r.estimate for r in heavy_hitters(txs, "from_address", share, k).collect()}
+    assert {a for a, c in exact.items() if c >= share * n} <= set(got)
+    assert all(0 <= exact[a] - got[a] <= n / (k + 1) for a in got)
