@@ -31,6 +31,9 @@ from ledgerflow.streaming.state import (
 )
 
 MOVING_AVERAGE_PRECEDING = 5
+# Event time of rows without one, in epoch microseconds: sorts before every real time, as
+# NULLS FIRST does in the batch results, and is mapped back to NULL on output.
+NO_TIME_US = -(1 << 62)
 MOVING_AVERAGE_BUCKET = 4096
 MOVING_AVERAGE_IDLE_US = 24 * 3600 * 1_000_000
 
@@ -85,16 +88,24 @@ def distinct_addresses_stream(txs: DataFrame) -> DataFrame:
 def running_counts_stream(txs: DataFrame) -> DataFrame:
     """Upserts of (address, time) running counts; see :func:`running_counts_state`."""
     touches = address_touches(txs, keep=["block_timestamp"]).select(
-        "address", F.unix_micros("block_timestamp").alias("time_us"), "is_sender", "is_recipient", "block_timestamp"
+        "address", _time_us("block_timestamp"), "is_sender", "is_recipient", "block_timestamp"
     )
     counted = touches.groupBy("address").applyInPandasWithState(
         running_counts_state, RUNNING_OUTPUT, RUNNING_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     return counted.select(
-        "address", F.timestamp_micros("time_us").alias("block_timestamp"), "sent_count", "received_count", "touches"
+        "address", _time_from_us().alias("block_timestamp"), "sent_count", "received_count", "touches"
     )
 
 
+def _time_us(column: str):
+    return F.coalesce(F.unix_micros(column), F.lit(NO_TIME_US)).alias("time_us")
+
+
+def _time_from_us():
+    return F.when(F.col("time_us") != NO_TIME_US, F.timestamp_micros("time_us"))
+
+
 def moving_average_stream(
     blocks: DataFrame,
     preceding: int = MOVING_AVERAGE_PRECEDING,
@@ -112,15 +123,15 @@ def moving_average_stream(
     routed = blocks.select(
         F.explode(F.sequence(home, reach)).alias("bucket"),
         n.alias("block_number"),
-        F.unix_micros("timestamp").alias("time_us"),
+        _time_us("timestamp"),
         "transaction_count",
         "timestamp",
-    )
+    ).where(F.col("block_number").isNotNull())
     fn = make_moving_average_state(preceding, bucket_size, idle_us)
     means = routed.groupBy("bucket").applyInPandasWithState(
         fn, MOVING_OUTPUT, MOVING_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
-    return means.select("block_number", F.timestamp_micros("time_us").alias("timestamp"), "moving_avg")
+    return means.select("block_number", _time_from_us().alias("timestamp"), "moving_avg")
 
 
 # Starters --------------------------------------------------------------------------------
