@@ -38,6 +38,16 @@ CASES = {
     "gas_per_hour": (streams.start_gas_per_hour, streams.read_gas_per_hour, streams.STREAM_GAS_PER_HOUR_SQL),
     "total_counts": (streams.start_total_counts, streams.read_total_counts, streams.STREAM_ADDRESS_TOTAL_COUNTS_SQL),
     "dedup_messages": (streams.start_dedup_messages, streams.read_dedup_messages, streams.STREAM_DEDUP_MESSAGES_SQL),
+    "distinct_addresses": (
+        streams.start_distinct_addresses,
+        lambda spark, path: streams.read_table_or_empty(spark, path, "address string"),
+        streams.STREAM_DISTINCT_ADDRESSES_SQL,
+    ),
+    "malformed": (
+        streams.start_malformed,
+        lambda spark, path: streams.read_table_or_empty(spark, path, "topic string, partition int, offset bigint, key string"),
+        streams.STREAM_MALFORMED_MESSAGES_SQL,
+    ),
 }
 
 
