@@ -406,3 +406,7 @@ def miner_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def block_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return blocks.block_intervals(_t(spark, source_dir, "blocks"))
+
+
+def approx_gas_price_quantiles_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_gas_price_quantiles_per_hour(_t(spark, source_dir, "txs"))

@@ -77,6 +77,28 @@ def approx_hourly_gas_quantiles(txs: DataFrame, accuracy: int = QUANTILE_ACCURAC
     )
 
 
+def approx_gas_price_quantiles_per_hour(txs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Median and 90th percentile of gas price and of the priority fee per UTC hour.
+
+    Values are prices that occur; the priority fee is NULL for legacy transactions and
+    is taken over the transactions that carry one (NULL when none does).
+    """
+    t = canonical_txs(txs, ["gas_price", "max_priority_fee_per_gas", "block_timestamp"]).where(
+        F.col("block_timestamp").isNotNull()
+    )
+    hourly = t.groupBy(utc_hour_start(F.col("block_timestamp")).alias("_hour")).agg(
+        F.percentile_approx("gas_price", [0.5, 0.9], accuracy).alias("_price"),
+        F.percentile_approx("max_priority_fee_per_gas", [0.5, 0.9], accuracy).alias("_tip"),
+    )
+    return hourly.select(
+        hour_label_from_start(F.col("_hour")).alias("date_hour"),
+        F.col("_price")[0].cast("double").alias("gas_price_p50"),
+        F.col("_price")[1].cast("double").alias("gas_price_p90"),
+        F.col("_tip")[0].cast("double").alias("priority_fee_p50"),
+        F.col("_tip")[1].cast("double").alias("priority_fee_p90"),
+    )
+
+
 def approx_top_senders(txs: DataFrame, share: float = HEAVY_HITTER_SHARE,
                        counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
     """Senders of at least ``share`` of all distinct transactions with a sender, with

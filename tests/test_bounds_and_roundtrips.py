@@ -191,3 +191,27 @@ def test_misra_gries_bound_with_few_counters(spark):
     got = {r.from_address: r.estimate for r in heavy_hitters(txs, "from_address", share, k).collect()}
     assert {a for a, c in exact.items() if c >= share * n} <= set(got)
     assert all(0 <= exact[a] - got[a] <= n / (k + 1) for a in got)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_gas_price_quantiles_within_rank_bound(spark, dataset):
+    values = {"price": defaultdict(list), "tip": defaultdict(list)}
+    for hour, price, tip in duck(dataset).execute("""
+        SELECT strftime(timezone('UTC', block_timestamp), '%Y-%m-%d %H:00:00'), gas_price, max_priority_fee_per_gas
+        FROM (SELECT DISTINCT lower(hash) h, gas_price, max_priority_fee_per_gas, block_timestamp FROM txs)
+        WHERE block_timestamp IS NOT NULL""").fetchall():
+        if price is not None:
+            values["price"][hour].append(price)
+        if tip is not None:
+            values["tip"][hour].append(tip)
+    rows = catalog.approx_gas_price_quantiles_per_hour(spark, data_dir(dataset)).collect()
+    for r in rows:
+        for kind, p50, p90 in (("price", r.gas_price_p50, r.gas_price_p90), ("tip", r.priority_fee_p50, r.priority_fee_p90)):
+            observed = sorted(values[kind].get(r.date_hour, []))
+            if not observed:
+                assert p50 is None and p90 is None
+                continue
+            n = len(observed)
+            for q, est in ((0.5, p50), (0.9, p90)):
+                ranks = [i + 1 for i, v in enumerate(observed) if v == est]
+                assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
