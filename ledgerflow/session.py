@@ -36,6 +36,24 @@ def build_session(
     return builder.getOrCreate()
 
 
+def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scans are cut into ``target_partition_bytes`` splits; the initial shuffle width is the
+    larger of the input split count and three waves of tasks, so that every shuffle
+    partition fits in executor memory before adaptive execution coalesces small ones and
+    splits skewed ones.
+    """
+    splits = max(1, -(-input_bytes // target_partition_bytes))
+    shuffle = max(splits, 3 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -181,3 +181,13 @@ def test_partitioned_upsert_rewrites_touched_ranges_only(spark):
     moved = spark.createDataFrame([("c", 12, "z2")], "k string, block_number long, v string")
     got = sorted(map(tuple, upsert_table(spark, path, moved, ["k"], part).collect()))
     assert got == [("a", 1, "x"), ("b", 25, "y2"), ("c", 12, "z2"), ("d", 5, "w")]
+
+
+def test_sized_conf_scales_with_input():
+    from ledgerflow.session import sized_conf
+
+    small = sized_conf(1 << 30, 8)
+    huge = sized_conf(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
