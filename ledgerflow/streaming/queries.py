@@ -18,7 +18,7 @@ from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.functions.timefmt import hour_label_from_start
 from ledgerflow.operators.endpoints import address_touches
 from ledgerflow.schemas import stored_schema
-from ledgerflow.sources.messages import Topics, TopicStream
+from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming.decode import ledger_stream, malformed_messages
 from ledgerflow.streaming.sinks import Changelog, latest_rows
 from ledgerflow.streaming.state import (
@@ -151,6 +151,29 @@ def _start(df: DataFrame, name: str, settings: StreamSettings, mode: str, sink)
         conf.set(key, previous)
 
 
+def start_publish(df: DataFrame, name: str, keys: list[str], topic: str, topics: Topics,
+                  settings: StreamSettings, mode: str = "update", amount_columns: tuple[str, ...] = ()) -> StreamingQuery:
+    """Publish a streaming result to ``topic`` as keyed JSON messages.
+
+    With Kafka the native Kafka sink is used; with a message folder each micro-batch is
+    appended through ``foreachBatch``. Delivery is at least once: a retried micro-batch may
+    publish its rows again, so consumers keep the latest message per key.
+    """
+    messages = encode_messages(df, keys, amount_columns)
+    if topics.kafka_servers:
+        writer = (
+            messages.writeStream.queryName(name).outputMode(mode)
+            .option("checkpointLocation", settings.checkpoint(name))
+            .trigger(**settings.trigger)
+            .format("kafka")
+            .option("kafka.bootstrap.servers", topics.kafka_servers)
+            .options(**topics.options)
+            .option("topic", topic)
+        )
+        return writer.start()
+    return _start(messages, name, settings, mode, lambda batch, _id: topics.publish(batch, topic))
+
+
 def start_ingest(spark: SparkSession, source: TopicStream, table: str, out_dir: str,
                  settings: StreamSettings) -> list[StreamingQuery]:
     """Land decoded rows of ``table`` (each hash once) and quarantine undecodable messages."""

@@ -7,6 +7,7 @@ and a restart, the final results must equal the DuckDB statements over all messa
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -93,3 +94,24 @@ def test_ingest_restart_lands_each_hash_once(spark):
         + ")"
     ).fetchall()
     assert_same_rows(rows_of_spark(rejects), bad, label="rejects")
+
+
+def test_publish_any_stream_to_a_topic(spark):
+    from ledgerflow.sources.messages import Topics
+    from ledgerflow.streaming.decode import ledger_stream
+
+    root = tempfile.mkdtemp(prefix="publish-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _land(landing, 0, SLICES)
+    source = TopicStream(path=landing, max_files_per_trigger=2)
+    settings = streams.StreamSettings(checkpoint_root=os.path.join(root, "cp"), trigger={"availableNow": True})
+    topics = Topics(folder=os.path.join(root, "topics"))
+    hourly = streams.gas_per_hour_stream(ledger_stream(source.read(spark), "txs"))
+    streams.start_publish(hourly, "gas_topic", ["date_hour"], "rta_gas_value_per_hour", topics, settings).awaitTermination()
+    published = topics.read(spark, ["rta_gas_value_per_hour"])
+    latest = {}
+    for m in published.orderBy("publish_time", "offset").collect():
+        latest[m.key] = m.value
+    expected = dict(duck("odd").execute(streams.STREAM_GAS_PER_HOUR_SQL).fetchall())
+    assert {k: json.loads(v)["total_gas_used"] for k, v in latest.items()} == expected
