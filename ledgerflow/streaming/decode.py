@@ -28,17 +28,17 @@ def decoded_rows(messages: DataFrame, table: str) -> DataFrame:
     return lowered.select(*[f.name for f in schema.fields], "_decodable", "topic", "partition", "offset")
 
 
-def ledger_stream(messages: DataFrame, table: str, dedup: bool = True) -> DataFrame:
+def ledger_stream(messages: DataFrame, table: str, dedup: bool = True, lateness: str = ALLOWED_LATENESS) -> DataFrame:
     """Decodable rows of ``table``; with ``dedup`` each hash once (redeliveries dropped).
 
-    De-duplication keeps state per (hash, event time) until the watermark, six hours behind
-    the latest event time, passes it; copies of a message carry the same row, so the first
-    decodable copy is kept.
+    De-duplication keeps state per (hash, event time) until the watermark, ``lateness``
+    behind the latest event time, passes it; copies of a message carry the same row, so the
+    first decodable copy is kept. Rows further behind than ``lateness`` are dropped.
     """
     schema = stored_schema(table)
     rows = decoded_rows(messages, table).where(F.col("_decodable")).select(*[f.name for f in schema.fields])
     time = TIME_FIELDS[table]
-    rows = rows.withWatermark(time, ALLOWED_LATENESS)
+    rows = rows.withWatermark(time, lateness)
     return rows.dropDuplicates(["hash", time]) if dedup else rows
 
 

@@ -19,7 +19,7 @@ from ledgerflow.functions.timefmt import hour_label_from_start
 from ledgerflow.operators.endpoints import address_touches
 from ledgerflow.schemas import stored_schema
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
-from ledgerflow.streaming.decode import ledger_stream, malformed_messages
+from ledgerflow.streaming.decode import ALLOWED_LATENESS, ledger_stream, malformed_messages
 from ledgerflow.streaming.sinks import Changelog, latest_rows
 from ledgerflow.streaming.state import (
     MOVING_OUTPUT,
@@ -59,6 +59,8 @@ class StreamSettings:
     # Batches without new data only advance watermarks to evict state and fire timeouts;
     # none of the results here change in them, so a drain can skip them.
     no_data_batches: bool = True
+    # Event-time lateness the streams accept; older rows are dropped.
+    lateness: str = ALLOWED_LATENESS
 
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root.rstrip('/')}/{name}"
@@ -178,7 +180,7 @@ def start_ingest(spark: SparkSession, source: TopicStream, table: str, out_dir:
                  settings: StreamSettings) -> list[StreamingQuery]:
     """Land decoded rows of ``table`` (each hash once) and quarantine undecodable messages."""
     messages = source.read(spark)
-    rows = ledger_stream(messages, table)
+    rows = ledger_stream(messages, table, lateness=settings.lateness)
     bad = malformed_messages(messages.where(F.col("topic") == f"ledger.{table}"))
     return [
         _start(rows, f"ingest_{table}", settings, "append", f"{out_dir}/{table}"),
@@ -200,34 +202,34 @@ def start_dedup_messages(spark: SparkSession, source: TopicStream, out_path: str
 
 def start_gas_per_hour(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                        topics: Topics | None = None) -> StreamingQuery:
-    df = gas_per_hour_stream(ledger_stream(source.read(spark), "txs"))
+    df = gas_per_hour_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
     sink = Changelog(out_path, ("date_hour",), topics, RESULT_TOPICS["gas_per_hour"])
     return _start(df, "gas_per_hour", settings, "update", sink)
 
 
 def start_total_counts(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                        topics: Topics | None = None) -> StreamingQuery:
-    df = total_counts_stream(ledger_stream(source.read(spark), "txs"))
+    df = total_counts_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
     sink = Changelog(out_path, ("address",), topics, RESULT_TOPICS["total_counts"])
     return _start(df, "total_counts", settings, "update", sink)
 
 
 def start_distinct_addresses(spark: SparkSession, source: TopicStream, out_path: str,
                              settings: StreamSettings) -> StreamingQuery:
-    df = distinct_addresses_stream(ledger_stream(source.read(spark), "txs", dedup=False))
+    df = distinct_addresses_stream(ledger_stream(source.read(spark), "txs", dedup=False, lateness=settings.lateness))
     return _start(df, "distinct_addresses", settings, "append", out_path)
 
 
 def start_running_counts(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                          topics: Topics | None = None) -> StreamingQuery:
-    df = running_counts_stream(ledger_stream(source.read(spark), "txs"))
+    df = running_counts_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
     sink = Changelog(out_path, ("address", "block_timestamp"), topics, RESULT_TOPICS["running_counts"])
     return _start(df, "running_counts", settings, "update", sink)
 
 
 def start_moving_average(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                          topics: Topics | None = None) -> StreamingQuery:
-    df = moving_average_stream(ledger_stream(source.read(spark), "blocks"))
+    df = moving_average_stream(ledger_stream(source.read(spark), "blocks", lateness=settings.lateness))
     sink = Changelog(out_path, ("block_number",), topics, RESULT_TOPICS["moving_average"])
     return _start(df, "moving_average", settings, "update", sink)
 

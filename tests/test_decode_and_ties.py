@@ -88,3 +88,35 @@ def test_ties_across_micro_batches_count_for_each_other(spark):
         (a, naive0, 2, 0), (a, naive0, 2, 0), (a, naive1, 2, 1),
         (b, naive0, 0, 1), (b, naive1, 1, 1), (c, naive0, 0, 1),
     ])
+
+
+def test_rows_behind_the_watermark_are_dropped(spark):
+    t = dt.datetime(2024, 1, 1, 0, 0, tzinfo=dt.timezone.utc)
+    a, b = "0x" + "a" * 40, "0x" + "b" * 40
+    # Made-up transactions: the second batch moves event time eight hours on; the last
+    # brings one from the first hour, more than six hours behind. Spark filters late rows
+    # against the watermark of the micro-batch before, hence the on-time batch in between.
+    batches = [[_tx("1", 100, a, b, t)], [_tx("2", 101, a, b, t + dt.timedelta(hours=8))],
+               [_tx("4", 103, a, b, t + dt.timedelta(hours=7))],
+               [_tx("3", 102, a, b, t + dt.timedelta(hours=1))]]
+    root = tempfile.mkdtemp(prefix="late-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, RAW_TXS)
+        msgs = encode_messages(df, ["hash"], ("value",)).select(
+            F.lit("ledger.txs").alias("topic"), F.lit(0).alias("partition"), F.lit(i).cast("long").alias("offset"),
+            "key", "value", F.current_timestamp().alias("publish_time"))
+        folder = os.path.join(root, f"batch{i}")
+        msgs.coalesce(1).write.parquet(folder)
+        src = [f for f in os.listdir(folder) if f.endswith(".parquet")][0]
+        dst = os.path.join(landing, f"part-{i}.parquet")
+        os.link(os.path.join(folder, src), dst)
+        os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
+    source = TopicStream(path=landing, max_files_per_trigger=1)
+    settings = streams.StreamSettings(checkpoint_root=os.path.join(root, "cp"), trigger={"availableNow": True},
+                                      lateness="6 hours")
+    out = os.path.join(root, "out")
+    streams.start_gas_per_hour(spark, source, out, settings).awaitTermination()
+    hours = sorted(r.date_hour for r in streams.read_gas_per_hour(spark, out).collect())
+    assert hours == ["2024-01-01 00:00:00", "2024-01-01 07:00:00", "2024-01-01 08:00:00"]
