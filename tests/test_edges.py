@@ -191,3 +191,17 @@ def test_sized_conf_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 24
     assert int(huge["spark.sql.shuffle.partitions"]) == 409600
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_csv_logs_without_header_with_quoted_topics(spark):
+    from ledgerflow.schemas import RAW_LOGS
+
+    h = "0x" + "Ab" * 32
+    # Made-up log lines: no header, topics quoted because they hold commas, mixed-case hex.
+    path = _csv(f'5,{h},0,0xB,10,0xTOKEN,0x01,"0xDDF2,0xAA,0xBB"\n'
+                f'6,{h},0,0xb,10,0xtoken,0x,\n')
+    raw = read_csv(spark, path, RAW_LOGS, header=False)
+    stored = sorted(stored_rows(raw, "logs").collect(), key=lambda r: r.log_index)
+    assert [r.log_index for r in stored] == [5, 6]
+    assert stored[0].transaction_hash == h.lower() and stored[0].address == "0xtoken"
+    assert stored[0].topics == "0xddf2,0xaa,0xbb" and stored[1].topics is None
