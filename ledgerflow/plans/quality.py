@@ -25,13 +25,13 @@ def duplicate_profile(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataF
     per_key = versions.agg(
         F.count(F.lit(1)).alias("distinct_keys"), F.count_if(F.col("_versions") > 1).alias("conflicting_keys")
     )
+    counted = totals.select(F.struct("rows", "null_key_rows")).scalar()
     return per_key.select(
         F.lit(table).alias("table"),
-        totals.select("rows").scalar().alias("rows"),
-        totals.select("null_key_rows").scalar().alias("null_key_rows"),
+        counted["rows"].alias("rows"),
+        counted["null_key_rows"].alias("null_key_rows"),
         "distinct_keys",
-        (totals.select("rows").scalar() - totals.select("null_key_rows").scalar() - F.col("distinct_keys"))
-        .alias("extra_copies"),
+        (counted["rows"] - counted["null_key_rows"] - F.col("distinct_keys")).alias("extra_copies"),
         "conflicting_keys",
     )
 
