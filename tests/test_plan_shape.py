@@ -39,21 +39,33 @@ def _plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def plans(spark):
+    return {name: _plan_text(df) for name, df in _plans(spark).items()}
+
+
 @pytest.mark.parametrize("name", sorted([
     "highest_transaction_per_block", "block_moving_average", "gas_per_hour", "block_top_transaction",
     "block_number_gaps", "address_running_counts", "address_total_counts", "native_value_flows", "token_balances",
     "token_balances_as_written", "token_balance_history", "top_token_holders", "erc20_token_count",
     "duplicate_row_report", "approx_top_senders"]))
-def test_no_nested_loops_or_python(spark, name):
-    plan = _plan_text(_plans(spark)[name])
+def test_no_nested_loops_or_python(plans, name):
+    plan = plans[name]
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
 
 
-def test_scans_are_pruned(spark):
-    plans = _plans(spark)
-    gas = _plan_text(plans["gas_per_hour"])
+def test_scans_are_pruned(plans):
+    gas = plans["gas_per_hour"]
     assert "input" not in gas.split("ReadSchema")[1].split("\n")[0]
-    running = _plan_text(plans["address_running_counts"])
+    running = plans["address_running_counts"]
     read = running.split("ReadSchema: ")[1].split("\n")[0]
     assert read == "struct<hash:string,from_address:string,to_address:string,block_timestamp:timestamp>"
+
+
+@pytest.mark.parametrize("name", ["block_moving_average", "address_running_counts", "token_balance_history",
+                                  "top_token_holders"])
+def test_windows_never_gather_into_one_partition(plans, name):
+    plan = plans[name]
+    assert "Window" in plan
+    assert "SinglePartition" not in plan
