@@ -24,7 +24,7 @@ LEDGER_TABLES = ("blocks", "txs", "logs", "token_transfers")
 TOPIC_PREFIX = "ledger."
 
 
-def _checks(table: str) -> list[tuple[Column, str]]:
+def _validity_rules(table: str) -> list[tuple[Column, str]]:
     """(condition that must hold, reason when it does not) for each table."""
     c = F.col
     if table == "blocks":
@@ -58,7 +58,7 @@ def _checks(table: str) -> list[tuple[Column, str]]:
 
 def with_reject_reason(raw: DataFrame, table: str) -> DataFrame:
     """Adds ``reason``: NULL for a valid row, otherwise every failed check joined by '; '."""
-    failures = [F.when(~F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in _checks(table)]
+    failures = [F.when(~F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in _validity_rules(table)]
     reason = F.concat_ws("; ", *failures)
     return raw.withColumn("reason", F.when(reason != "", reason))
 
