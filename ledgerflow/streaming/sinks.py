@@ -31,9 +31,32 @@ class Changelog:
             self.topics.publish(encode_messages(written, list(self.keys), self.amount_columns), self.topic)
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current result of a changelog: for each key, its row from the latest batch."""
-    log = spark.read.parquet(path)
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch")).alias("_row"), F.max("batch").alias("batch")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], "batch")
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """The current result of a changelog: for each key, its row from the latest batch.
+
+    With a ``snapshot`` written by :func:`compact_changelog`, only the batches after it are
+    read (the batch column prunes the older folders), so reads stay bounded as the log grows.
+    """
+    log = spark.read.parquet(path)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max("batch")).scalar()
+        log = base.unionByName(log.where(F.col("batch") > upto))
+    return _latest(log, keys).drop("batch")
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot: str) -> None:
+    """Fold the changelog at ``path`` into ``snapshot`` (the latest row per key, replaced).
+
+    Run it between micro-batches or from a separate job; batch folders are left in place
+    for the operator to expire.
+    """
+    _latest(spark.read.parquet(path), keys).write.mode("overwrite").parquet(snapshot)

@@ -115,3 +115,21 @@ def test_publish_any_stream_to_a_topic(spark):
         latest[m.key] = m.value
     expected = dict(duck("odd").execute(streams.STREAM_GAS_PER_HOUR_SQL).fetchall())
     assert {k: json.loads(v)["total_gas_used"] for k, v in latest.items()} == expected
+
+
+def test_compacted_changelog_reads_the_same(spark):
+    from ledgerflow.streaming.sinks import compact_changelog, latest_rows
+
+    root = tempfile.mkdtemp(prefix="compact-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    source = TopicStream(path=landing, max_files_per_trigger=1)
+    settings = streams.StreamSettings(checkpoint_root=os.path.join(root, "cp"), trigger={"availableNow": True})
+    out, snap = os.path.join(root, "out"), os.path.join(root, "snapshot")
+    _land(landing, 0, 3)
+    streams.start_total_counts(spark, source, out, settings).awaitTermination()
+    compact_changelog(spark, out, ["address"], snap)
+    _land(landing, 3, SLICES)
+    streams.start_total_counts(spark, source, out, settings).awaitTermination()
+    expected = duck("odd").execute(streams.STREAM_ADDRESS_TOTAL_COUNTS_SQL).fetchall()
+    assert_same_rows(rows_of_spark(latest_rows(spark, out, ["address"], snap)), expected, label="compacted")
