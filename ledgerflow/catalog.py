@@ -410,3 +410,11 @@ def block_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_gas_price_quantiles_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_gas_price_quantiles_per_hour(_t(spark, source_dir, "txs"))
+
+
+def address_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
+    return addresses.address_counterparties(_t(spark, source_dir, "txs"))
+
+
+def token_transfer_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.token_transfer_rejects(_t(spark, source_dir, "logs"))

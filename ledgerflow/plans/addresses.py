@@ -258,3 +258,39 @@ TX_ENDPOINTS_SQL = plain_utc(TX_ENDPOINTS_SQL, 'block_timestamp')
 ADDRESS_RUNNING_COUNTS_SQL = plain_utc(ADDRESS_RUNNING_COUNTS_SQL, 'block_timestamp')
 ADDRESS_RUNNING_COUNTS_AS_WRITTEN_SQL = plain_utc(ADDRESS_RUNNING_COUNTS_AS_WRITTEN_SQL, 'block_timestamp')
 ADDRESS_FIRST_LAST_SEEN_SQL = plain_utc(ADDRESS_FIRST_LAST_SEEN_SQL, 'first_seen', 'last_seen')
+
+
+def address_counterparties(txs: DataFrame) -> DataFrame:
+    """Per address: the distinct other addresses it sent to and received from.
+
+    Each distinct transaction with both endpoints gives the pair in both directions; a
+    self-transfer has no counterparty. Counting distinct pairs is a two-level aggregate, so
+    an address with millions of counterparties is spread over many tasks first.
+    """
+    t = canonical_txs(txs, _ENDS).where(
+        F.col("from_address").isNotNull() & F.col("to_address").isNotNull()
+        & (F.col("from_address") != F.col("to_address"))
+    )
+    pairs = t.select(
+        F.inline(F.array(
+            F.struct(F.col("from_address").alias("address"), F.col("to_address").alias("counterparty"),
+                     F.lit(True).alias("as_sender")),
+            F.struct(F.col("to_address").alias("address"), F.col("from_address").alias("counterparty"),
+                     F.lit(False).alias("as_sender")),
+        ))
+    )
+    return pairs.groupBy("address").agg(
+        F.count_distinct(F.when(F.col("as_sender"), F.col("counterparty"))).alias("sent_to"),
+        F.count_distinct(F.when(~F.col("as_sender"), F.col("counterparty"))).alias("received_from"),
+        F.count_distinct("counterparty").alias("counterparties"),
+    )
+
+
+ADDRESS_COUNTERPARTIES_SQL = """
+WITH t AS (SELECT DISTINCT lower(hash) AS hash, lower(from_address) AS f, lower(to_address) AS r FROM txs
+           WHERE from_address IS NOT NULL AND to_address IS NOT NULL AND lower(from_address) <> lower(to_address)),
+p AS (SELECT f AS address, r AS cp, true AS s FROM t UNION ALL SELECT r, f, false FROM t)
+SELECT address, count(DISTINCT CASE WHEN s THEN cp END) AS sent_to,
+       count(DISTINCT CASE WHEN NOT s THEN cp END) AS received_from, count(DISTINCT cp) AS counterparties
+FROM p GROUP BY address
+"""
