@@ -96,7 +96,7 @@ def running_counts_stream(txs: DataFrame) -> DataFrame:
         running_counts_state, RUNNING_OUTPUT, RUNNING_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     return counted.select(
-        "address", _time_from_us().alias("block_timestamp"), "sent_count", "received_count", "touches"
+        "address", _time_from_us().alias("block_timestamp"), "sent_count", "received_count", "touches", "final"
     )
 
 
@@ -133,7 +133,7 @@ def moving_average_stream(
     means = routed.groupBy("bucket").applyInPandasWithState(
         fn, MOVING_OUTPUT, MOVING_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
-    return means.select("block_number", _time_from_us().alias("timestamp"), "moving_avg")
+    return means.select("block_number", _time_from_us().alias("timestamp"), "moving_avg", "final")
 
 
 # Starters --------------------------------------------------------------------------------
@@ -223,14 +223,16 @@ def start_distinct_addresses(spark: SparkSession, source: TopicStream, out_path:
 def start_running_counts(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                          topics: Topics | None = None) -> StreamingQuery:
     df = running_counts_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
-    sink = Changelog(out_path, ("address", "block_timestamp"), topics, RESULT_TOPICS["running_counts"])
+    sink = Changelog(out_path, ("address", "block_timestamp"), topics, RESULT_TOPICS["running_counts"],
+                     final_column="final")
     return _start(df, "running_counts", settings, "update", sink)
 
 
 def start_moving_average(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                          topics: Topics | None = None) -> StreamingQuery:
     df = moving_average_stream(ledger_stream(source.read(spark), "blocks", lateness=settings.lateness))
-    sink = Changelog(out_path, ("block_number",), topics, RESULT_TOPICS["moving_average"])
+    sink = Changelog(out_path, ("block_number",), topics, RESULT_TOPICS["moving_average"],
+                     final_column="final")
     return _start(df, "moving_average", settings, "update", sink)
 
 
@@ -275,14 +277,18 @@ def read_dedup_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_moving_average(spark: SparkSession, path: str) -> DataFrame:
-    return _latest_or_empty(spark, path, ["block_number"], "block_number bigint, timestamp timestamp, moving_avg double")
+    current = _latest_or_empty(
+        spark, path, ["block_number"], "block_number bigint, timestamp timestamp, moving_avg double, final boolean"
+    )
+    return current.select("block_number", "timestamp", "moving_avg")
 
 
 def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
     """One row per (transaction, address): each (address, time) upsert repeated ``touches`` times."""
     current = _latest_or_empty(
         spark, path, ["address", "block_timestamp"],
-        "address string, block_timestamp timestamp, sent_count bigint, received_count bigint, touches bigint",
+        "address string, block_timestamp timestamp, sent_count bigint, received_count bigint, touches bigint, "
+        "final boolean",
     )
     rows = current.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("touches").cast("int"))))
     return rows.select("address", "block_timestamp", "sent_count", "received_count")

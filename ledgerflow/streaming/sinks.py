@@ -23,11 +23,15 @@ class Changelog:
     topics: Topics | None = None
     topic: str | None = None
     amount_columns: tuple[str, ...] = ()
+    # When set, only rows with this flag true are published (each once), without the flag.
+    final_column: str | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch={batch_id}")
         if self.topics is not None and self.topic:
             written = batch.sparkSession.read.parquet(f"{self.path.rstrip('/')}/batch={batch_id}")
+            if self.final_column:
+                written = written.where(F.col(self.final_column)).drop(self.final_column)
             self.topics.publish(encode_messages(written, list(self.keys), self.amount_columns), self.topic)
 
 

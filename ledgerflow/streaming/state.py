@@ -22,6 +22,7 @@ RUNNING_OUTPUT = T.StructType([
     T.StructField("sent_count", T.LongType()),
     T.StructField("received_count", T.LongType()),
     T.StructField("touches", T.LongType()),
+    T.StructField("final", T.BooleanType()),
 ])
 
 RUNNING_STATE = T.StructType([
@@ -41,7 +42,9 @@ def running_counts_state(key: tuple, batches: Iterator[pd.DataFrame], state: Gro
     Input rows: one per (transaction, address) touch with ``time_us`` (event time in epoch
     microseconds), ``is_sender`` and ``is_recipient``. Output rows: one per changed
     (address, time) with the counts up to and including that time and ``touches``, the
-    number of touches at that time.
+    number of touches at that time. A row is ``final`` once the watermark has passed its
+    time (no touch at or before it can still arrive); each (address, time) is emitted final
+    exactly once, after any provisional versions.
     """
     address = key[0]
     if state.exists:
@@ -68,14 +71,16 @@ def running_counts_state(key: tuple, batches: Iterator[pd.DataFrame], state: Gro
                 entry[2] += int(row["n"])
                 earliest_change = t if earliest_change is None else min(earliest_change, t)
     out = []
+    watermark_us = state.getCurrentWatermarkMs() * 1000
     s_run, r_run = fs, fr
     for t in sorted(pending):
         s, r, n = pending[t]
         s_run += s
         r_run += r
-        if earliest_change is not None and t >= earliest_change:
-            out.append((address, t, s_run, r_run, n))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
+        if t <= watermark_us:
+            out.append((address, t, s_run, r_run, n, True))
+        elif earliest_change is not None and t >= earliest_change:
+            out.append((address, t, s_run, r_run, n, False))
     for t in sorted(pending):
         if t <= watermark_us:
             s, r, _ = pending.pop(t)
@@ -95,12 +100,14 @@ MOVING_OUTPUT = T.StructType([
     T.StructField("block_number", T.LongType()),
     T.StructField("time_us", T.LongType()),
     T.StructField("moving_avg", T.DoubleType()),
+    T.StructField("final", T.BooleanType()),
 ])
 
 MOVING_STATE = T.StructType([
     T.StructField("numbers", T.ArrayType(T.LongType())),
     T.StructField("times_us", T.ArrayType(T.LongType())),
     T.StructField("counts", T.ArrayType(T.DoubleType())),
+    T.StructField("finals", T.ArrayType(T.LongType())),
     T.StructField("max_us", T.LongType()),
 ])
 
@@ -115,45 +122,59 @@ def make_moving_average_state(preceding: int, bucket_size: int, idle_us: int):
     Input rows: blocks of the bucket and copies of the last ``preceding`` blocks of the
     bucket before it (``block_number``, ``time_us`` in epoch microseconds, ``transaction_count``).
     Each new block changes its own mean and those of the next ``preceding`` numbers; those
-    of the bucket's own blocks are emitted. The state is dropped once the watermark is
-    ``idle_us`` past the newest block the bucket has seen.
+    of the bucket's own blocks are emitted as provisional rows. A block's row is emitted
+    ``final``, exactly once, when the watermark passes its time: every lower-numbered block
+    is older, so none that could still change it can arrive. The state is dropped once all
+    the bucket's blocks are final and the watermark is ``idle_us`` past its newest block.
     """
 
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         bucket = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            return
         blocks: dict[int, tuple[int, float]] = {}
+        finals: set[int] = set()
         max_us = None
         if state.exists:
-            numbers, times, counts, max_us = state.get
+            numbers, times, counts, done, max_us = state.get
             blocks = {int(n): (int(t), float(c)) for n, t, c in zip(numbers, times, counts)}
+            finals = {int(n) for n in done}
         changed: set[int] = set()
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            us = pdf["time_us"].astype("int64")
-            counts = pdf["transaction_count"].astype("float64")
-            for n, t, c in zip(pdf["block_number"].astype("int64"), us, counts):
-                n = int(n)
-                if n in blocks:
+        if not state.hasTimedOut:
+            for pdf in batches:
+                if pdf.empty:
                     continue
-                blocks[n] = (int(t), float(c))
-                max_us = int(t) if max_us is None else max(max_us, int(t))
-                changed.update(range(n, n + preceding + 1))
+                us = pdf["time_us"].astype("int64")
+                counts = pdf["transaction_count"].astype("float64")
+                for n, t, c in zip(pdf["block_number"].astype("int64"), us, counts):
+                    n = int(n)
+                    if n in blocks:
+                        continue
+                    blocks[n] = (int(t), float(c))
+                    max_us = int(t) if max_us is None else max(max_us, int(t))
+                    changed.update(range(n, n + preceding + 1))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
         out = []
-        for n in sorted(changed):
-            if n not in blocks or n // bucket_size != bucket:
+        own = [n for n in sorted(blocks) if n // bucket_size == bucket and n not in finals]
+        for n in own:
+            becomes_final = blocks[n][0] <= watermark_us
+            if n not in changed and not becomes_final:
                 continue
             frame_counts = [blocks[m][1] for m in range(n - preceding, n + 1) if m in blocks]
             present = [c for c in frame_counts if not np.isnan(c)]
             mean = _half_up_mean(int(sum(present)), len(present)) if present else None
-            out.append((n, blocks[n][0], mean))
-        numbers = sorted(blocks)
-        state.update((numbers, [blocks[n][0] for n in numbers], [blocks[n][1] for n in numbers], max_us))
-        if max_us is not None:
-            state.setTimeoutTimestamp(max(max_us // 1000 + idle_us // 1000, state.getCurrentWatermarkMs() + 1))
+            out.append((n, blocks[n][0], mean, becomes_final))
+            if becomes_final:
+                finals.add(n)
+        waiting = [blocks[n][0] for n in own if n not in finals]
+        if state.hasTimedOut and not waiting and max_us is not None and watermark_us > max_us + idle_us:
+            state.remove()
+        else:
+            numbers = sorted(blocks)
+            state.update((numbers, [blocks[n][0] for n in numbers], [blocks[n][1] for n in numbers],
+                          sorted(finals), max_us))
+            if waiting:
+                state.setTimeoutTimestamp(max(min(waiting) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+            elif max_us is not None:
+                state.setTimeoutTimestamp(max((max_us + idle_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in MOVING_OUTPUT.fields])
 

@@ -133,3 +133,30 @@ def test_compacted_changelog_reads_the_same(spark):
     streams.start_total_counts(spark, source, out, settings).awaitTermination()
     expected = duck("odd").execute(streams.STREAM_ADDRESS_TOTAL_COUNTS_SQL).fetchall()
     assert_same_rows(rows_of_spark(latest_rows(spark, out, ["address"], snap)), expected, label="compacted")
+
+
+@pytest.mark.parametrize("name", ["moving_average", "running_counts"])
+def test_topics_get_each_final_row_once(spark, name):
+    from ledgerflow.sources.messages import Topics
+
+    start, read, _ = CASES[name]
+    root = tempfile.mkdtemp(prefix=f"final-{name}-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _land(landing, 0, SLICES)
+    source = TopicStream(path=landing, max_files_per_trigger=1)
+    settings = streams.StreamSettings(checkpoint_root=os.path.join(root, "cp"), trigger={"availableNow": True})
+    topics = Topics(folder=os.path.join(root, "topics"))
+    out = os.path.join(root, "out")
+    start(spark, source, out, settings, topics).awaitTermination()
+    topic = streams.RESULT_TOPICS[name]
+    published = [json.loads(m.value) for m in topics.read(spark, [topic]).collect()]
+    assert published, "no row became final"
+    if name == "moving_average":
+        keys = [p["block_number"] for p in published]
+        current = {r.block_number: r.moving_avg for r in read(spark, out).collect()}
+        assert all(current[p["block_number"]] == p.get("moving_avg") for p in published)
+    else:
+        keys = [(p["address"], p["block_timestamp"]) for p in published]
+        assert all(p["touches"] >= 1 for p in published)
+    assert len(keys) == len(set(keys))
