@@ -47,6 +47,18 @@ def bucketed_running_sum(
     )
 
 
-def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
-    """Repeats each row ``count_col`` times (the inverse of counting identical rows)."""
-    return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col(count_col).cast("int")))).drop("_copy")
+EXPAND_CHUNK = 4096
+
+
+def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Repeats each row ``count_col`` times (the inverse of counting identical rows).
+
+    Rows are first cut into chunks of at most ``chunk`` copies and the chunk rows (one per
+    chunk, still compact) are rebalanced over tasks; only then is each chunk expanded. A row
+    standing for a huge number of copies is thus expanded by many tasks, never as one array.
+    """
+    n = F.col(count_col).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)))))
+    copies = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk)).cast("int")
+    expanded = chunks.hint("rebalance").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    return expanded.drop("_chunk", "_copy")

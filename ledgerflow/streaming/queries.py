@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.functions.timefmt import hour_label_from_start
 from ledgerflow.operators.endpoints import address_touches
+from ledgerflow.operators.running import expand_counts
 from ledgerflow.schemas import stored_schema
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming.decode import ALLOWED_LATENESS, ledger_stream, malformed_messages
@@ -290,8 +291,7 @@ def read_running_counts(spark: SparkSession, path: str) -> DataFrame:
         "address string, block_timestamp timestamp, sent_count bigint, received_count bigint, touches bigint, "
         "final boolean",
     )
-    rows = current.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("touches").cast("int"))))
-    return rows.select("address", "block_timestamp", "sent_count", "received_count")
+    return expand_counts(current, "touches").select("address", "block_timestamp", "sent_count", "received_count")
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

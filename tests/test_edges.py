@@ -205,3 +205,11 @@ def test_csv_logs_without_header_with_quoted_topics(spark):
     assert [r.log_index for r in stored] == [5, 6]
     assert stored[0].transaction_hash == h.lower() and stored[0].address == "0xtoken"
     assert stored[0].topics == "0xddf2,0xaa,0xbb" and stored[1].topics is None
+
+
+def test_expand_counts_in_chunks(spark):
+    from ledgerflow.operators.running import expand_counts
+
+    df = spark.createDataFrame([("a", 1), ("b", 10), ("c", 3)], "k string, n long")
+    got = sorted(r.k for r in expand_counts(df, "n", chunk=4).collect())
+    assert got == ["a"] + ["b"] * 10 + ["c"] * 3
