@@ -90,7 +90,12 @@ class Topics:
             raise ValueError("give exactly one of kafka_servers or folder")
 
     def publish(self, messages: DataFrame, topic: str) -> None:
-        """Append ``(key, value)`` messages to ``topic`` (batch write)."""
+        """Append ``(key, value)`` messages to ``topic`` (batch write).
+
+        In a message folder, ``partition`` is the writing task and ``offset`` is unique and
+        increasing within one publish call; across calls, arrival order is ``publish_time``.
+        Kafka assigns both itself.
+        """
         if self.kafka_servers:
             (
                 messages.select("key", "value")
