@@ -14,6 +14,8 @@ Layout:
 * ``plans``      the analytics and data-quality jobs, one function per result
 * ``streaming``  the same results computed continuously from message topics
 * ``catalog``    every result as a function of ``(spark, source_dir)``
+* ``session``    recommended settings, input-sized partition settings, the shared work folder
+* ``cli``        command-line entry points (``python -m ledgerflow``): ingest, batch, stream, query
 """
 
 __version__ = "0.1.0"
