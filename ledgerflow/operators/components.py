@@ -3,15 +3,17 @@
 Alternates the large-star and small-star rounds of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (SoCC 2014). Each round is a group-by and a join over the edge
 list; the number of rounds grows with log^2 of the vertex count, not with the graph's
-diameter, and edges never multiply. Lineage is cut after each round with a reliable
-checkpoint in the session's checkpoint folder, so a lost executor recomputes one round.
+diameter, and edges never multiply. The joins keep a vertex with very many neighbours
+spread over tasks. Lineage is cut after each round with a reliable checkpoint in the
+session's checkpoint folder, so a lost executor recomputes one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.skew import join_groups
 from ledgerflow.session import checkpoint_root
 
 
@@ -19,47 +21,50 @@ def _canonical(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).dropDuplicates(["src", "dst"])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     # For each vertex u: link every larger neighbour v to m(u) = min(N(u) + u).
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    linked = both.where(F.col("dst") > F.col("src")).join(mins, "src")
+    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"), F.count("dst").alias("degree"))
+    linked = join_groups(both.where(F.col("dst") > F.col("src")), mins, "src", 2 * total, "degree")
     return _canonical(linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     # Orient every edge from the larger to the smaller end; for each vertex u link u and
     # its smaller neighbours to m = min(smaller neighbours + u).
     oriented = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    mins = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = oriented.join(mins, "src")
+    mins = oriented.groupBy("src").agg(F.min("dst").alias("m"), F.count("dst").alias("degree"))
+    linked = join_groups(oriented, mins, "src", total, "degree")
     out = linked.select(F.col("dst").alias("src"), F.col("m").alias("dst")).unionByName(
         mins.select("src", F.col("m").alias("dst"))
     )
     return _canonical(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _signature(edges: DataFrame) -> Row:
+    """Equal for equal edge sets: their count and two 64-bit checksums."""
+    one, other = F.xxhash64("src", "dst"), F.xxhash64("dst", F.lit(1), "src")
+    return edges.agg(F.count(F.lit(1)).alias("edges"), F.bit_xor(one), F.bit_xor(other)).first()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex with an edge; component is the smallest vertex.
 
     ``edges`` has columns ``src`` and ``dst`` (any orientation, repeats allowed; NULLs dropped).
+    Rounds go on until the edges no longer change: then they form a star around the
+    smallest vertex of each component.
     """
     checkpoint_root(edges.sparkSession)
     current = _canonical(
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+            F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
         )
     ).checkpoint()
-    for _ in range(max_rounds):
-        step = _small_star(_large_star(current)).checkpoint()
-        # Converged when the edge set no longer changes (a star around each component's minimum).
-        changed = step.join(current, ["src", "dst"], "left_anti").limit(1).count() + \
-            current.join(step, ["src", "dst"], "left_anti").limit(1).count()
-        current = step
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, now = None, _signature(current)
+    while now != before and now["edges"]:
+        total = now["edges"]
+        current = _small_star(_large_star(current, total), total).checkpoint()
+        before, now = now, _signature(current)
     # In the converged star every edge joins a vertex to its component's minimum.
     oriented = current.select(F.greatest("src", "dst").alias("vertex"), F.least("src", "dst").alias("component"))
     roots = oriented.select(F.col("component").alias("vertex"), "component")
