@@ -167,15 +167,17 @@ def link_fingerprints(prints: DataFrame, count: int, max_bits: int) -> DataFrame
                 values = values[order]
                 yield pa.RecordBatch.from_arrays([pa.array(values[one]), pa.array(values[other])], ["src", "dst"])
 
+        full = TRIE_BATCH
         for batch in batches:
             kept.append(np.stack([x.to_numpy() for x in batch.columns]))
-            if sum(x.shape[1] for x in kept) >= TRIE_BATCH:
+            if sum(x.shape[1] for x in kept) >= full:
                 rows = np.concatenate(kept, axis=1)
                 last = np.flatnonzero((rows[:2] != rows[:2, -1:]).any(axis=0))
                 done = last[-1] + 1 if len(last) else 0  # the last trie may go on in the next batch
                 if done:
                     yield from links(rows[:, :done])
                 kept = [rows[:, done:]]
+                full = max(TRIE_BATCH, 2 * kept[0].shape[1])
         if kept:
             yield from links(np.concatenate(kept, axis=1))
 
@@ -190,32 +192,50 @@ def near_copies(
 ) -> DataFrame:
     """Per document: its ``fingerprint`` (a long) and ``component_id``, the smallest key it links to.
 
-    Links are followed through other documents. A NULL or empty text, or one of blanks, has
-    fingerprint 0 and links like any other. A NULL key never names a component unless all
-    keys in it are NULL. Columns other than the two named are ignored.
+    Links are followed through other documents; ``component`` is the same for all that are
+    connected, and ``text_hash`` tells rows of one key apart. A NULL or empty text, or one of
+    blanks, has fingerprint 0 and links like any other. A NULL key never names a component
+    unless all its keys are NULL. Columns other than the two named are ignored.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             prints = [simhash(x or "", shingle_words) for x in batch.column(1).to_pylist()]
             signed = pa.array(np.array(prints, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column(0), signed], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), signed], ["doc_id", "text_hash", "fingerprint"])
 
     signed = stored(
-        docs.select(F.col(key).cast("long"), text).mapInArrow(sign, "doc_id long, fingerprint long"), "simhash"
+        docs.select(F.col(key).cast("long"), text, F.xxhash64(text))
+        .mapInArrow(sign, "doc_id long, text_hash long, fingerprint long"),
+        "simhash",
     )
     prints = stored(
         signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("group_size")),
         "fingerprints",
     )
-    parts = connected_components(link_fingerprints(prints, prints.count(), max_bits)).withColumnRenamed("vertex", "fingerprint")
+    count = prints.count()
+    parts = connected_components(link_fingerprints(prints, count, max_bits)).withColumnRenamed("vertex", "fingerprint")
     grouped = prints.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("members"))
     named = stored(
-        join_groups(grouped, firsts, "component", signed.count(), "members").select("fingerprint", "group_size", "component_id"),
+        join_groups(grouped, firsts, "component", count, "members")
+        .select("fingerprint", "group_size", "component", "component_id"),
         "components",
     )
-    return join_groups(signed, named, "fingerprint", signed.count()).select("doc_id", "fingerprint", "component_id")
+    return join_groups(signed, named, "fingerprint", signed.count()).drop("group_size")
+
+
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
+    """The documents without near copies: of each group one row stays, that of the smallest key.
+
+    A NULL key stays only where its group has no other. All columns stay as they are.
+    """
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    kept = near_copies(docs, key=key, text=text, **limits).groupBy("component").agg(F.min(rank).alias("kept"))
+    kept = kept.select(F.col("kept.doc_id").alias("_key"), F.col("kept.text_hash").alias("_hash"))
+    hashed = docs.withColumn("_hash", F.xxhash64(text))
+    same = (hashed["_hash"] == kept["_hash"]) & hashed[key].eqNullSafe(kept["_key"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([key, "_hash"]).drop("_hash")
 
 
 def near_copy_report(docs: DataFrame) -> DataFrame:

@@ -14,10 +14,13 @@ from ledgerflow.llm import (
     byte_pairs,
     common_lines,
     exact_copies,
+    fingerprints,
     near_copies,
     packing,
+    quality,
     repeated_passages,
     sharding,
+    toxicity,
 )
 
 SHARDS = 24
@@ -64,3 +67,18 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of each document."""
     return near_copies.near_copy_report(read(spark, source_dir))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled ones."""
+    return toxicity.toxicity_report(read(spark, source_dir), read(spark, source_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is worth training on, learned from the labelled ones."""
+    return quality.quality_report(read(spark, source_dir), read(spark, source_dir, "labels"))
+
+
+def version_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How alike each document is to an edited version of itself and to the next document."""
+    return fingerprints.version_report(read(spark, source_dir))
