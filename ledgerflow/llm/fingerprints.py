@@ -34,9 +34,9 @@ ORDERED = 1024
 
 
 def paragraph_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's paragraphs, in ascending order."""
+    """The distinct 64-bit digests of a text's paragraphs."""
     paragraphs = F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0))
-    return F.array_sort(F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p))))
+    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -83,8 +83,7 @@ def differing(one: Column, other: Column, width: Column) -> Column:
     )
     start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
 
-    def peel(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda x: (F.abs(x["n"]) == 1) & (x["c"] == F.xxhash64(x["d"], F.lit("check"))))
+    def take_out(state: Column, single: Column) -> Column:
         return _with(
             F.array_distinct(F.transform(single, lambda x: _item(x["n"], x["d"], width))),
             lambda items: F.struct(
@@ -93,6 +92,10 @@ def differing(one: Column, other: Column, width: Column) -> Column:
             ),
         )
 
+    def peel(state: Column, _: Column) -> Column:
+        single = F.filter(state["cells"], lambda x: (F.abs(x["n"]) == 1) & (x["c"] == F.xxhash64(x["d"], F.lit("check"))))
+        return _with(single, lambda found: F.when(F.size(found) == 0, state).otherwise(take_out(state, found)))
+
     clear = lambda x: (x["n"] == 0) & (x["d"] == 0) & (x["c"] == 0)
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(PEELS)), start, peel, lambda end: F.when(F.forall(end["cells"], clear), end["found"])
