@@ -20,12 +20,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.byte_pairs import REMEMBERED
 from ledgerflow.llm.shared import numbered, slices, stored
 
 #: No token reaches across a space that a visible character follows.
 WORD_START = re.compile(r"(?= \S)")
 
+#: Words whose ids a worker remembers.
+REMEMBERED = 1_000_000
+
+#: Signs that are tokens apart from a letter before them.
+ENDINGS = frozenset(".,;:!?")
+
 #: Ranks of a length lie below this.
 RANKS = 1 << 44
 
@@ -42,12 +47,16 @@ class WordTokens:
 
     def packed(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.ids) > 2 * REMEMBERED:
+        if len(self.ids) > REMEMBERED:
             self.ids = {}
         split, known = [WORD_START.split(text) for text in texts], self.ids
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
+        new = {word for words in split for word in words if word not in known}
+        ended = {word for word in new if word[-1:] in ENDINGS and word[-2:-1].isalpha()}
+        alone = [x for x in (new - ended) | {word[:-1] for word in ended} | ENDINGS if x not in known]
+        for word, found in zip(alone, self.model.encode_batch_fast(alone, add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1]]
         return [b"".join([known[word] for word in words]) for words in split]
 
 
