@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WORD_GAP = re.compile(r" (?=\S)")
 
 #: Encoded words that a worker remembers, in each of two generations.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 #: Characters of a text that are split at once.
 BLOCK = 1 << 22
@@ -62,8 +62,11 @@ class Encoder(dict):
     def __missing__(self, word: str | tuple[str]) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            text = word[0] if isinstance(word, tuple) else " " + word
-            ids = np.array([i for p in self.split(text) for i in self.piece(p.encode())], "<u4").tobytes()
+            pieces = self.split(word[0] if isinstance(word, tuple) else " " + word)
+            if len(pieces) == 1:
+                ids = np.array(self.piece(pieces[0].encode()), "<u4").tobytes()
+            else:  # a word and the signs after it are remembered apart as well
+                ids = b"".join([self[p[1:] if p[0] == " " and p.strip() else (p,)] for p in pieces])
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
