@@ -356,9 +356,7 @@ def _topic_stream(source_dir: str) -> TopicStream:
 def _drain(spark: SparkSession, name: str, start) -> str:
     """Run a stream over everything retained on the topics, then stop; returns its folder."""
     out = work_dir(spark, name)
-    settings = StreamSettings(
-        checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True}, no_data_batches=False
-    )
+    settings = StreamSettings(checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True})
     started = start(out, settings)
     for q in started if isinstance(started, list) else [started]:
         q.awaitTermination()
@@ -423,6 +421,7 @@ def stream_address_running_counts(spark: SparkSession, source_dir: str) -> DataF
     src = _topic_stream(source_dir)
     out = _drain(spark, "stream_address_running_counts", lambda o, s: streams.start_running_counts(
         spark, src, f"{o}/result", s, Topics(folder=f"{o}/topics")))
+    streams.publish_provisional(spark, "running_counts", f"{out}/result", Topics(folder=f"{out}/topics"))
     return streams.read_running_counts(spark, f"{out}/result")
 
 
@@ -431,6 +430,7 @@ def stream_block_moving_average(spark: SparkSession, source_dir: str) -> DataFra
     src = _topic_stream(source_dir)
     out = _drain(spark, "stream_block_moving_average", lambda o, s: streams.start_moving_average(
         spark, src, f"{o}/result", s, Topics(folder=f"{o}/topics")))
+    streams.publish_provisional(spark, "moving_average", f"{out}/result", Topics(folder=f"{out}/topics"))
     return streams.read_moving_average(spark, f"{out}/result")
 
 
@@ -438,12 +438,13 @@ def run_stream_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drains the four result streams and reports the rows each result holds."""
     src = _topic_stream(source_dir)
     out = work_dir(spark, "run_stream_analytics")
-    settings = StreamSettings(
-        checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True}, no_data_batches=False
-    )
-    started = streams.start_stream_analytics(spark, src, f"{out}/results", settings, Topics(folder=f"{out}/topics"))
+    settings = StreamSettings(checkpoint_root=f"{out}/checkpoints", trigger={"availableNow": True})
+    topics = Topics(folder=f"{out}/topics")
+    started = streams.start_stream_analytics(spark, src, f"{out}/results", settings, topics)
     for q in started.values():
         q.awaitTermination()
+    for name in streams.ORDERED_KEYS:
+        streams.publish_provisional(spark, name, f"{out}/results/{name}", topics)
     readers = {
         "moving_average": streams.read_moving_average,
         "gas_per_hour": streams.read_gas_per_hour,

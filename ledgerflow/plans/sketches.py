@@ -1,8 +1,8 @@
 """Approximate results from mergeable sketches.
 
-Distinct counts (HyperLogLog++) and quantiles (Greenwald-Khanna) are built-in aggregates;
-heavy hitters use mergeable Misra-Gries summaries built per partition. In each case partial
-sketches are built map-side and merged after the shuffle: the shuffle carries sketches, not rows.
+Distinct counts (HyperLogLog) and quantiles (Greenwald-Khanna) are built-in aggregates whose
+partial sketches are built map-side and merged after the shuffle: the shuffle carries sketches,
+not rows. Frequent senders come from ordinary grouped counts, which are combined map-side too.
 """
 
 from __future__ import annotations
@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.timefmt import hour_label_from_start, utc_hour_start
 from ledgerflow.operators.endpoints import address_touches
-from ledgerflow.operators.heavy_hitters import heavy_hitters
 from ledgerflow.operators.normalize import canonical_transfers, canonical_txs
 
-# HyperLogLog++ relative standard deviation: 1% keeps estimates well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# Logarithm of a sketch's entries: sets of a few thousand are exact, larger ones within about 1%.
+DISTINCT_LOG_SIZE = 14
 # Greenwald-Khanna accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 # Share of all transactions that makes a sender a heavy hitter.
 HEAVY_HITTER_SHARE = 0.01
-# Misra-Gries counters kept per summary: the estimate error is at most N / (counters + 1).
-HEAVY_HITTER_COUNTERS = 2000
 
 
-def approx_distinct_addresses_per_hour(txs: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_addresses_per_hour(txs: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct active addresses (senders or recipients) per UTC hour."""
     # Repeated transactions cannot change a set of addresses, so no de-duplication is needed.
     t = canonical_txs(txs, ["from_address", "to_address", "block_timestamp"], dedup=False).where(
@@ -33,7 +30,7 @@ def approx_distinct_addresses_per_hour(txs: DataFrame, rsd: float = DISTINCT_RSD
     )
     touches = address_touches(t, keep=["block_timestamp"])
     hourly = touches.groupBy(utc_hour_start(F.col("block_timestamp")).alias("_hour")).agg(
-        F.approx_count_distinct("address", rsd).cast("double").alias("active_addresses")
+        F.hll_sketch_estimate(F.hll_sketch_agg("address", log_size)).cast("double").alias("active_addresses")
     )
     return hourly.select(hour_label_from_start(F.col("_hour")).alias("date_hour"), "active_addresses")
 
@@ -48,12 +45,12 @@ FROM e GROUP BY 1
 """
 
 
-def approx_token_holder_count(transfers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_token_holder_count(transfers: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Estimated distinct addresses that sent or received each token (every token counts)."""
     t = canonical_transfers(transfers, ["token_address", "from_address", "to_address"], dedup=False)
     ends = t.select("token_address", F.explode(F.array("from_address", "to_address")).alias("address"))
     return ends.groupBy("token_address").agg(
-        F.approx_count_distinct("address", rsd).cast("double").alias("participants")
+        F.hll_sketch_estimate(F.hll_sketch_agg("address", log_size)).cast("double").alias("participants")
     )
 
 
@@ -99,17 +96,12 @@ def approx_gas_price_quantiles_per_hour(txs: DataFrame, accuracy: int = QUANTILE
     )
 
 
-def approx_top_senders(txs: DataFrame, share: float = HEAVY_HITTER_SHARE,
-                       counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Senders of at least ``share`` of all distinct transactions with a sender, with
-    estimated counts from mergeable Misra-Gries summaries.
-
-    With ``counters`` = 2000 an estimate is at most N/2001 (under 0.0005 N) below the true
-    count; every sender at ``share`` or above is returned and none below half of it.
-    """
+def approx_top_senders(txs: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Senders of at least ``share`` of all distinct transactions with a sender, and their counts."""
     t = canonical_txs(txs, ["from_address"]).where(F.col("from_address").isNotNull())
-    found = heavy_hitters(t, "from_address", share, counters)
-    return found.select(F.col("from_address").alias("address"), F.col("estimate").alias("est_sent"))
+    counts = t.groupBy(F.col("from_address").alias("address")).agg(F.count(F.lit(1)).alias("sent"))
+    total = counts.agg(F.sum("sent")).scalar()
+    return counts.where(F.col("sent") >= total * F.lit(share)).select("address", F.col("sent").cast("double").alias("est_sent"))
 
 
 # Exact per-sender counts of distinct transactions, against which the estimates are checked.

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,9 +93,8 @@ class Topics:
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Append ``(key, value)`` messages to ``topic`` (batch write).
 
-        In a message folder, ``partition`` is the writing task and ``offset`` is unique and
-        increasing within one publish call; across calls, arrival order is ``publish_time``.
-        Kafka assigns both itself.
+        In a message folder, ``partition`` is the writing task, and offsets go on from the
+        highest one stored, so a later call has larger offsets. Kafka assigns both itself.
         """
         if self.kafka_servers:
             (
@@ -106,15 +106,16 @@ class Topics:
                 .save()
             )
         else:
+            folder = f"{self.folder.rstrip('/')}/{topic}"
             landed = messages.select(
                 F.lit(topic).alias("topic"),
                 F.spark_partition_id().alias("partition"),
-                F.monotonically_increasing_id().alias("offset"),
+                (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, folder)).alias("offset"),
                 "key",
                 "value",
                 F.current_timestamp().alias("publish_time"),
             )
-            landed.write.mode("append").parquet(f"{self.folder.rstrip('/')}/{topic}")
+            landed.write.mode("append").parquet(folder)
 
     def read(self, spark: SparkSession, topics: list[str]) -> DataFrame:
         """All retained messages of ``topics`` as a batch DataFrame."""
@@ -132,6 +133,16 @@ class Topics:
         return spark.read.schema(TOPIC_MESSAGES).parquet(*paths)
 
 
+def _next_offset(spark: SparkSession, folder: str) -> int:
+    try:
+        last = spark.read.schema(TOPIC_MESSAGES).parquet(folder).agg(F.max("offset")).first()[0]
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return 0 if last is None else last + 1
+
+
 def _from_kafka(raw: DataFrame) -> DataFrame:
     return raw.select(
         "topic",

@@ -46,6 +46,10 @@ RESULT_TOPICS = {
 }
 
 
+#: Keys of the results whose rows are published once they are final.
+ORDERED_KEYS = {"moving_average": ["block_number"], "running_counts": ["address", "block_timestamp"]}
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a query keeps its checkpoint and how often it runs.
@@ -57,9 +61,6 @@ class StreamSettings:
 
     checkpoint_root: str
     trigger: dict = field(default_factory=lambda: {"processingTime": "10 seconds"})
-    # Batches without new data only advance watermarks to evict state and fire timeouts;
-    # none of the results here change in them, so a drain can skip them.
-    no_data_batches: bool = True
     # Event-time lateness the streams accept; older rows are dropped.
     lateness: str = ALLOWED_LATENESS
 
@@ -143,15 +144,7 @@ def _start(df: DataFrame, name: str, settings: StreamSettings, mode: str, sink)
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", settings.checkpoint(name))
     writer = writer.trigger(**settings.trigger)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
-    conf = df.sparkSession.conf
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = conf.get(key, "true")
-    # A query copies the session settings when it starts, so the change is scoped to it.
-    conf.set(key, "true" if settings.no_data_batches else "false")
-    try:
-        return writer.start()
-    finally:
-        conf.set(key, previous)
+    return writer.start()
 
 
 def start_publish(df: DataFrame, name: str, keys: list[str], topic: str, topics: Topics,
@@ -249,6 +242,17 @@ def start_stream_analytics(spark: SparkSession, source: TopicStream, out_dir: st
     }
 
 
+def publish_provisional(spark: SparkSession, name: str, path: str, topics: Topics) -> None:
+    """Publish the rows of an ordered result that no later message made final.
+
+    For runs that end: the last hours before the end would otherwise stay unpublished. Each
+    topic then holds, as the latest message of every key, the row of the result table.
+    """
+    keys = ORDERED_KEYS[name]
+    rows = _latest_or_empty(spark, path, keys, f"{keys[0]} string, final boolean")
+    topics.publish(encode_messages(rows.where(~F.col("final")).drop("final"), keys), RESULT_TOPICS[name])
+
+
 def run_until_stopped(spark: SparkSession) -> None:
     """Block until any active stream stops; a failed query raises here."""
     spark.streams.awaitAnyTermination()

@@ -43,24 +43,43 @@ def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values], "batch")
 
 
+def _current(spark: SparkSession, path: str, keys: list[str], snapshot: str | None) -> DataFrame:
+    """The latest row per key, with its batch, from the newest snapshot and the batches after it."""
+    log = spark.read.parquet(path)
+    upto = _newest_snapshot(spark, snapshot)
+    if upto is not None:
+        base = spark.read.parquet(f"{snapshot.rstrip('/')}/upto={upto}")
+        log = base.unionByName(log.where(F.col("batch") > upto))
+    return _latest(log, keys)
+
+
+def _newest_snapshot(spark: SparkSession, snapshot: str | None) -> int | None:
+    """The last batch of the newest complete snapshot folder, if there is one."""
+    if snapshot is None:
+        return None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(snapshot)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
+    done = [x.getPath() for x in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(x.getPath(), "_SUCCESS"))]
+    return max((int(path.getName().removeprefix("upto=")) for path in done), default=None)
+
+
 def latest_rows(spark: SparkSession, path: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
     """The current result of a changelog: for each key, its row from the latest batch.
 
-    With a ``snapshot`` written by :func:`compact_changelog`, only the batches after it are
-    read (the batch column prunes the older folders), so reads stay bounded as the log grows.
+    With the ``snapshot`` folder of :func:`compact_changelog`, only the batches after the
+    newest snapshot are read (the batch column prunes the older folders).
     """
-    log = spark.read.parquet(path)
-    if snapshot is not None:
-        base = spark.read.parquet(snapshot)
-        upto = base.agg(F.max("batch")).scalar()
-        log = base.unionByName(log.where(F.col("batch") > upto))
-    return _latest(log, keys).drop("batch")
+    return _current(spark, path, keys, snapshot).drop("batch")
 
 
 def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot: str) -> None:
-    """Fold the changelog at ``path`` into ``snapshot`` (the latest row per key, replaced).
+    """Write the latest row per key to a new folder under ``snapshot``.
 
-    Run it between micro-batches or from a separate job; batch folders are left in place
-    for the operator to expire.
+    It starts from the newest snapshot there, so batch folders up to that one, and older
+    snapshots, can be expired. Readers turn to a new snapshot once it is complete. Run this
+    between micro-batches or from a separate job.
     """
-    _latest(spark.read.parquet(path), keys).write.mode("overwrite").parquet(snapshot)
+    upto = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    if upto is not None and upto != _newest_snapshot(spark, snapshot):
+        _current(spark, path, keys, snapshot).write.parquet(f"{snapshot.rstrip('/')}/upto={upto}")

@@ -181,16 +181,37 @@ def test_heavy_hitter_senders_within_bounds(spark, dataset):
     assert all(abs(got[a] - exact[a]) <= 0.001 * n for a in got)
 
 
-def test_misra_gries_bound_with_few_counters(spark):
-    from ledgerflow.operators.heavy_hitters import heavy_hitters
-    from ledgerflow.operators.normalize import canonical_txs
-
-    exact, n = _sender_counts("odd")
-    txs = canonical_txs(read_table(spark, data_dir("odd"), "txs"), ["from_address"]).repartition(5)
-    k, share = 20, 0.05
-    got = {r.from_address: r.estimate for r in heavy_hitters(txs, "from_address", share, k).collect()}
-    assert {a for a, c in exact.items() if c >= share * n} <= set(got)
-    assert all(0 <= exact[a] - got[a] <= n / (k + 1) for a in got)
+def test_small_distinct_counts_are_close_for_every_token(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.plans.sketches import approx_token_holder_count
+
+    # Made-up transfers: 5,000 tokens, each with ten addresses.
+    name = lambda *parts: F.concat_ws("-", *parts)
+    transfers = spark.range(25_000).select(
+        name(F.lit("token"), (F.col("id") / 5).cast("long")).alias("token_address"),
+        name(F.lit("from"), "id").alias("from_address"), name(F.lit("to"), "id").alias("to_address"),
+        F.lit("1").alias("value"), F.col("id").cast("string").alias("transaction_hash"),
+        F.lit(0).cast("long").alias("log_index"), F.lit(1).cast("long").alias("block_number"),
+    )
+    assert approx_token_holder_count(transfers).where("abs(participants - 10) > 0.5").count() == 0
+
+
+def test_sums_may_pass_38_digits_on_the_way(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from ledgerflow.functions.amounts import exact_sum
+
+    top = 10**38 - 1
+    cases = {0: [top, top, -top, -top], 1: [top, -1, 1], 2: [-top, 5, -5], 3: [-7, 3 * 10**19], 4: [None], 5: [top, top, -top]}
+    rows = [(k, Decimal(v) if v is not None else None) for k, values in cases.items() for v in values]
+    df = spark.createDataFrame(rows, "k int, v decimal(38,0)")
+    got = {r.k: r.total for r in df.groupBy("k").agg(exact_sum(F.col("v")).alias("total")).collect()}
+    assert got == {0: 0, 1: top, 2: -top, 3: 3 * 10**19 - 7, 4: None, 5: top}
+    with pytest.raises(Exception, match="38 digits"):
+        spark.createDataFrame([(Decimal(top),), (Decimal(1),)], "v decimal(38,0)").agg(exact_sum(F.col("v"))).collect()
 
 
 @pytest.mark.parametrize("dataset", DATASETS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -133,6 +134,14 @@ def test_compacted_changelog_reads_the_same(spark):
     streams.start_total_counts(spark, source, out, settings).awaitTermination()
     expected = duck("odd").execute(streams.STREAM_ADDRESS_TOTAL_COUNTS_SQL).fetchall()
     assert_same_rows(rows_of_spark(latest_rows(spark, out, ["address"], snap)), expected, label="compacted")
+    # A later compaction starts from the snapshot, so expired batches lose no key.
+    kept = os.path.join(root, "kept")
+    batches = sorted(os.listdir(out), key=lambda x: int(x.split("=")[1]) if "=" in x else -1)
+    shutil.copytree(os.path.join(out, batches[-1]), os.path.join(kept, batches[-1]))
+    before = {r.address for r in latest_rows(spark, out, ["address"], snap).collect()}
+    compact_changelog(spark, out, ["address"], snap)
+    compact_changelog(spark, kept, ["address"], snap)
+    assert {r.address for r in latest_rows(spark, kept, ["address"], snap).collect()} == before
 
 
 @pytest.mark.parametrize("name", ["moving_average", "running_counts"])
