@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import addresses, blocks, extract, fees, ingest, jobs, quality, sketches, tokens
+from ledgerflow.plans import addresses, blocks, contracts, extract, fees, ingest, jobs, quality, sketches, tokens
 from ledgerflow.session import work_dir
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming import queries as streams
@@ -211,6 +211,11 @@ def pending_contract_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     return tokens.pending_contract_lookups(*_tc(spark, source_dir))
 
 
+def resolve_contract_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known contract code, completed for pending tokens by a node's stored replies."""
+    return contracts.merge_code_answers(*_tc(spark, source_dir), _t(spark, source_dir, "contract_code_answers"))
+
+
 def token_holder_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Holders with a positive balance per valid token."""
     return tokens.token_holder_counts(*_tc(spark, source_dir))

@@ -74,3 +74,16 @@ def resolve_contract_code(
     known = contracts.select(F.lower("address").alias("address"), "bytecode")
     known.unionByName(fetched).dropDuplicates(["address"]).write.mode("overwrite").parquet(out_path)
     return contracts.sparkSession.read.parquet(out_path)
+
+
+def merge_code_answers(transfers: DataFrame, contracts: DataFrame, answers: DataFrame) -> DataFrame:
+    """``contracts`` plus the pending token addresses that a node's stored ``answers`` cover.
+
+    Known addresses keep their code whatever the answers say, addresses that nothing asked
+    for are left out, and those without an answer stay pending. Addresses are lower-case.
+    """
+    lowered = lambda table: table.select(F.lower("address").alias("address"), "bytecode").where(
+        F.col("address").isNotNull() & F.col("bytecode").isNotNull()
+    )
+    fetched = lowered(answers).join(pending_contract_lookups(transfers, contracts), "address", "left_semi")
+    return lowered(contracts).unionByName(fetched).dropDuplicates(["address"])

@@ -48,3 +48,14 @@ def test_resolver_failure_raises(spark):
     transfers, contracts = _inputs(spark)
     with pytest.raises(Exception, match="node unavailable"):
         resolve_contract_code(transfers, contracts, FailingResolver(), f"{work_dir(spark, 'contracts')}/c")
+
+
+def test_stored_answers_complete_only_pending_tokens(spark):
+    from ledgerflow.plans.contracts import merge_code_answers
+
+    # Made-up addresses and code.
+    transfers = spark.createDataFrame([("0xA",), ("0xb",), ("0xc",), (None,)], "token_address string")
+    known = spark.createDataFrame([("0xa", "0x01")], "address string, bytecode string")
+    answers = spark.createDataFrame([("0xA", "0x99"), ("0xB", "0x02"), ("0xd", "0x")], "address string, bytecode string")
+    got = {(r.address, r.bytecode) for r in merge_code_answers(transfers, known, answers).collect()}
+    assert got == {("0xa", "0x01"), ("0xb", "0x02")}
