@@ -10,7 +10,7 @@ session's checkpoint folder, so a lost executor recomputes one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.skew import join_groups
@@ -41,18 +41,24 @@ def _small_star(edges: DataFrame, total: int) -> DataFrame:
     return _canonical(out)
 
 
-def _signature(edges: DataFrame) -> Row:
-    """Equal for equal edge sets: their count and two 64-bit checksums."""
-    one, other = F.xxhash64("src", "dst"), F.xxhash64("dst", F.lit(1), "src")
-    return edges.agg(F.count(F.lit(1)).alias("edges"), F.bit_xor(one), F.bit_xor(other)).first()
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge joins a vertex to the smallest of its component.
+
+    Edges point to the smaller end. They form such stars when no vertex has two edges out,
+    or one out and one in.
+    """
+    ends = edges.select(F.col("src").alias("vertex"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("dst").alias("vertex"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    roles = ends.groupBy("vertex").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return roles.where("out > 1 or (out = 1 and into = 1)").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex with an edge; component is the smallest vertex.
 
     ``edges`` has columns ``src`` and ``dst`` (any orientation, repeats allowed; NULLs dropped).
-    Rounds go on until the edges no longer change: then they form a star around the
-    smallest vertex of each component.
+    Rounds go on until the edges form a star around the smallest vertex of each component.
     """
     checkpoint_root(edges.sparkSession)
     current = _canonical(
@@ -60,11 +66,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
         )
     ).checkpoint()
-    before, now = None, _signature(current)
-    while now != before and now["edges"]:
-        total = now["edges"]
+    while not _settled(current):
+        total = current.count()
         current = _small_star(_large_star(current, total), total).checkpoint()
-        before, now = now, _signature(current)
     # In the converged star every edge joins a vertex to its component's minimum.
     oriented = current.select(F.greatest("src", "dst").alias("vertex"), F.least("src", "dst").alias("component"))
     roots = oriented.select(F.col("component").alias("vertex"), "component")
