@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import addresses, blocks, contracts, extract, fees, ingest, jobs, quality, sketches, tokens
+from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, ingest, jobs, quality, sketches, tokens
 from ledgerflow.session import work_dir
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming import queries as streams
@@ -496,3 +496,13 @@ def address_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_transfer_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transfer logs with amounts beyond 38 digits, per token."""
     return extract.token_transfer_rejects(_t(spark, source_dir, "logs"))
+
+
+def nft_current_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current owner of every non-fungible token."""
+    return calls.nft_current_owners(_t(spark, source_dir, "logs"))
+
+
+def failed_token_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions that asked a token to transfer an amount but moved nothing."""
+    return calls.failed_token_transfers(_t(spark, source_dir, "txs"), _t(spark, source_dir, "logs"))

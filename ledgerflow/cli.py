@@ -23,7 +23,7 @@ from ledgerflow import catalog
 from ledgerflow.plans import ingest, jobs
 from ledgerflow.schemas import RAW_SCHEMAS
 from ledgerflow.session import RECOMMENDED_CONF
-from ledgerflow.sources.csv import read_csv
+from ledgerflow.sources.csv import read_csv_lines
 from ledgerflow.sources.messages import Topics, TopicStream
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import queries as streams
@@ -76,12 +76,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = _parser().parse_args(argv)
     spark = spark or _session()
     if args.command == "ingest":
+        topics = _topics(args.topics_folder, args.kafka)
         if args.format == "csv":
-            exports = {t: read_csv(spark, f"{args.exports.rstrip('/')}/{t}.csv", RAW_SCHEMAS[t])
-                       for t in ingest.LEDGER_TABLES}
+            read = lambda t: read_csv_lines(spark, f"{args.exports.rstrip('/')}/{t}.csv", RAW_SCHEMAS[t])
         else:
-            exports = {t: read_table(spark, args.exports, t) for t in ingest.LEDGER_TABLES}
-        ingest.ingest_ledger(spark, exports, args.out, _topics(args.topics_folder, args.kafka)).show()
+            read = lambda t: read_table(spark, args.exports, t)
+        ingest.ingest_ledger(spark, {t: read(t) for t in ingest.LEDGER_TABLES}, args.out, topics).show()
     elif args.command == "batch":
         jobs.run_batch_analytics(spark, args.source, args.out).show(truncate=False)
     elif args.command == "stream":

@@ -38,6 +38,32 @@ def hex_word_to_decimal38(word: Column) -> Column:
     return acc
 
 
+def hex_word_to_text(word: Column) -> Column:
+    """Unsigned value of a ``0x``-prefixed 64-digit hex word as decimal text, whatever its size.
+
+    The limbs are folded into three parts of 26 decimal digits, each handing its overflow to
+    the next, so every step fits 38 digits.
+    """
+    part = F.lit("1" + "0" * 26).cast(DECIMAL38)
+    limbs = F.array(*[F.conv(F.substring(word, 3 + 8 * i, 8), 16, 10).cast(DECIMAL38) for i in range(8)])
+    zero = F.lit(0).cast(DECIMAL38)
+    names = ("low", "middle", "high")
+
+    def fold(parts: Column, limb: Column) -> Column:
+        carry, out = limb, []
+        for name in names:
+            value = (parts[name] * F.lit(_LIMB).cast(DECIMAL38)).cast(DECIMAL38) + carry
+            out.append((value % part).cast(DECIMAL38).alias(name))
+            carry = F.call_function("div", value, part).cast(DECIMAL38)
+        return F.struct(*out)
+
+    def text(parts: Column) -> Column:
+        digits = F.concat(*[F.lpad(parts[name].cast("string"), 26, "0") for name in reversed(names)])
+        return F.regexp_replace(digits, "^0+(?=[0-9])", "")
+
+    return F.aggregate(limbs, F.struct(*[zero.alias(name) for name in names]), fold, text)
+
+
 def topic_address(topic: Column) -> Column:
     """Address held in an indexed 32-byte topic: 0x plus its last 40 hex digits, lower-case."""
     return F.concat(F.lit("0x"), F.lower(F.substring(topic, -40, 40)))

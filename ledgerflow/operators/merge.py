@@ -3,7 +3,7 @@
 A stored table may be partitioned by a coarse, key-stable column (for ledger tables, a
 range of block numbers: a transaction never changes block once the chain is final). A
 merge then rewrites only the partitions the batch touches: those its rows go to and those
-holding stored rows with the same keys. Other partitions are neither read nor written.
+holding stored rows with the same keys. Of other partitions only the keys are read.
 """
 
 from __future__ import annotations
@@ -55,15 +55,19 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(PARTITION_COLUMN) if PARTITION_COLUMN in df.columns else df
 
 
+def _in_partitions(values: set[int | None]) -> Column:
+    known = F.col(PARTITION_COLUMN).isin([v for v in values if v is not None])
+    return known | F.col(PARTITION_COLUMN).isNull() if None in values else known
+
+
 def upsert_table(
     spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition: Column | None = None
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` and return the stored rows.
 
     For a table made by :func:`create_table` with a partition, ``partition`` must be the same
-    expression; only touched partitions are rewritten (dynamic partition overwrite). When a
-    touched partition would end up empty (all its keys moved elsewhere) the whole table is
-    rewritten instead, so no stale row survives. Spark cannot overwrite data it is reading,
+    expression; only touched partitions are rewritten (dynamic partition overwrite). A
+    partition whose keys all moved elsewhere is overwritten without rows. Spark cannot overwrite data it is reading,
     so merged rows go through a staging folder in the session's checkpoint root. Merging the
     same batch twice changes nothing.
     """
@@ -76,24 +80,20 @@ def upsert_table(
 
     incoming = batch.dropDuplicates(keys).withColumn(PARTITION_COLUMN, partition)
     holding = stored.select(*keys, PARTITION_COLUMN).join(incoming.select(*keys), keys, "left_semi")
-    touched = incoming.select(PARTITION_COLUMN).unionByName(holding.select(PARTITION_COLUMN)).distinct()
-    # The touched partitions are few (one row each); the semi-join lets Spark prune the scan.
-    old = stored.join(touched, PARTITION_COLUMN, "left_semi")
+    parts = incoming.select(PARTITION_COLUMN).unionByName(holding.select(PARTITION_COLUMN)).distinct()
+    # One value per touched partition, as literals, so that the scan below lists only those.
+    touched = {row[0] for row in parts.collect()}
+    old = stored.where(_in_partitions(touched))
     merged = merge_by_key(old, incoming.select(*stored.columns), keys)
     _by_partition(merged).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
-    written = spark.read.parquet(staging)
-    emptied = touched.join(written.select(PARTITION_COLUMN).distinct(), PARTITION_COLUMN, "left_anti")
-    if emptied.limit(1).count() > 0:
-        rest = stored.join(touched, PARTITION_COLUMN, "left_anti")
-        full = f"{work_dir(spark, 'upsert-staging')}/rows"
-        full_rows = _by_partition(rest.unionByName(written.select(*stored.columns)))
-        full_rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(full)
-        spark.read.parquet(full).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
-    else:
-        (
-            written.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(path)
-        )
+    written = spark.read.schema(stored.schema).parquet(staging)
+    (
+        written.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
+    for emptied in touched - {row[0] for row in written.select(PARTITION_COLUMN).distinct().collect()}:
+        folder = f"{PARTITION_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if emptied is None else emptied}"
+        written.drop(PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     return read_stored(spark, path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import fits_decimal38
 from ledgerflow.functions.hexwords import is_address, is_hash
 from ledgerflow.schemas import AMOUNT_COLUMNS, DECIMAL38, HEX_COLUMNS, KEYS, RAW_SCHEMAS
+from ledgerflow.sources.csv import GIVEN, UNREADABLE, read_csv_lines
 from ledgerflow.sources.messages import Topics, encode_messages
 from ledgerflow.sources.tables import write_parquet
 
@@ -57,8 +58,12 @@ def _validity_rules(table: str) -> list[tuple[Column, str]]:
 
 
 def with_reject_reason(raw: DataFrame, table: str) -> DataFrame:
-    """Adds ``reason``: NULL for a valid row, otherwise every failed check joined by '; '."""
-    failures = [F.when(~F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in _validity_rules(table)]
+    """Adds ``reason``: NULL for a valid row, otherwise every failed check joined by '; '.
+
+    Fields of a text export that could not be read come first.
+    """
+    failures = [F.col(UNREADABLE)] if UNREADABLE in raw.columns else []
+    failures += [F.when(~F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in _validity_rules(table)]
     reason = F.concat_ws("; ", *failures)
     return raw.withColumn("reason", F.when(reason != "", reason))
 
@@ -80,7 +85,8 @@ def stored_rows(raw: DataFrame, table: str) -> DataFrame:
 
 def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
     """Invalid rows as given, with their ``reason``."""
-    return with_reject_reason(raw, table).where(F.col("reason").isNotNull())
+    rejected = with_reject_reason(raw, table).where(F.col("reason").isNotNull())
+    return rejected.select(f"{GIVEN}.*", "reason") if GIVEN in raw.columns else rejected
 
 
 @dataclass(frozen=True)
@@ -133,6 +139,24 @@ def ingest_ledger(
     )
 
 
+def ingest_csv_exports(
+    spark: SparkSession, paths: dict[str, str], out_dir: str, topics: Topics
+) -> DataFrame:
+    """Load the four comma-separated exports; one report row per table.
+
+    A damaged line goes to the reject output as given, with the reason, and the load goes on.
+    Every stored row is published to its table's topic.
+    """
+    report = []
+    for table in LEDGER_TABLES:
+        r = ingest_table(spark, read_csv_lines(spark, paths[table], RAW_SCHEMAS[table]), table, out_dir, topics)
+        report.append((r.table, r.rows_read, r.rows_rejected, r.rows_stored, r.rows_stored))
+    return spark.createDataFrame(
+        report,
+        "table string, lines_read bigint, lines_rejected bigint, rows_stored bigint, messages_published bigint",
+    )
+
+
 def ledger_messages(blocks: DataFrame, txs: DataFrame) -> DataFrame:
     """``(topic, key, value)`` for every distinct block and transaction.
 

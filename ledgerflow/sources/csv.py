@@ -15,24 +15,30 @@ from pyspark.sql import types as T
 from ledgerflow.functions.amounts import FITS_38_DIGITS
 
 
-def _parse(name: str, dtype: T.DataType, raw: Column, timestamp_format: str, time_zone: str) -> Column:
+#: Columns that :func:`read_csv_lines` adds: the fields as given, and what could not be read.
+GIVEN, UNREADABLE = "_given", "_unreadable"
+
+
+def _convert(dtype: T.DataType, raw: Column, timestamp_format: str, time_zone: str) -> Column:
+    """The field as ``dtype``, NULL if it cannot be read."""
     if isinstance(dtype, T.StringType):
         return raw
     if isinstance(dtype, T.TimestampType):
         # Export tools write either text times or epoch seconds; both give the same instant.
         # Text times carry no zone, so the zone is appended before parsing.
         zoned = F.try_to_timestamp(F.concat(raw, F.lit(" " + time_zone)), F.lit(timestamp_format + " VV"))
-        value = F.when(raw.rlike(r"^[0-9]+$"), F.timestamp_seconds(raw.cast("long"))).otherwise(zoned)
-    elif isinstance(dtype, T.DecimalType):
-        value = F.when(raw.rlike(FITS_38_DIGITS), raw.cast(dtype))
-    else:
-        value = raw.try_cast(dtype)
-    reason = F.concat(F.lit(f"column {name}: cannot parse '"), raw, F.lit(f"' as {dtype.simpleString()}"))
-    return (
-        F.when(raw.isNull(), F.lit(None).cast(dtype))
-        .when(value.isNull(), F.raise_error(reason).cast(dtype))
-        .otherwise(value)
-    )
+        return F.when(raw.rlike(r"^[0-9]+$"), F.timestamp_seconds(raw.try_cast("long"))).otherwise(zoned)
+    if isinstance(dtype, T.DecimalType):
+        return F.when(raw.rlike(FITS_38_DIGITS), raw.cast(dtype))
+    return raw.try_cast(dtype)
+
+
+def _reason(field: T.StructField, raw: Column) -> Column:
+    return F.concat(F.lit(f"column {field.name}: cannot parse '"), raw, F.lit(f"' as {field.dataType.simpleString()}"))
+
+
+def _text_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
 def read_csv(
@@ -49,15 +55,54 @@ def read_csv(
     Empty fields are NULL. Lines with the wrong number of fields fail the read.
     Times without a zone are read in ``time_zone``.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     raw = (
         spark.read.option("header", header)
         .option("sep", delimiter)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
-        .schema(text_schema)
+        .schema(_text_schema(schema))
+        .csv(path)
+    )
+    columns = []
+    for f in schema.fields:
+        text = F.col(f.name)
+        value = _convert(f.dataType, text, timestamp_format, time_zone)
+        failed = text.isNotNull() & value.isNull()
+        columns.append(F.when(failed, F.raise_error(_reason(f, text)).cast(f.dataType)).otherwise(value).alias(f.name))
+    return raw.select(columns)
+
+
+def read_csv_lines(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    header: bool = True,
+    delimiter: str = ",",
+    timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
+    time_zone: str = "UTC",
+) -> DataFrame:
+    """Like :func:`read_csv`, but goes on past damaged lines and tells what is wrong with them.
+
+    Fields that cannot be read are NULL. ``_unreadable`` names them, or says that the line has
+    the wrong number of fields; it is NULL for a sound line. ``_given`` has the fields as text.
+    """
+    whole = "_line"
+    raw = (
+        spark.read.option("header", header)
+        .option("sep", delimiter)
+        .option("enforceSchema", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", whole)
+        .schema(_text_schema(schema).add(whole, T.StringType()))
         .csv(path)
     )
-    return raw.select([
-        _parse(f.name, f.dataType, F.col(f.name), timestamp_format, time_zone).alias(f.name) for f in schema.fields
-    ])
+    values, reasons = [], [F.when(F.col(whole).isNotNull(), F.lit("wrong number of fields"))]
+    for f in schema.fields:
+        text = F.col(f.name)
+        value = _convert(f.dataType, text, timestamp_format, time_zone)
+        values.append(value.alias(f.name))
+        if not isinstance(f.dataType, T.StringType):
+            reasons.append(F.when(text.isNotNull() & value.isNull(), _reason(f, text)))
+    damage = F.concat_ws("; ", *reasons)
+    given = F.struct(*schema.names, F.col(whole).alias("line"))
+    return raw.select(*values, given.alias(GIVEN), F.when(damage != "", damage).alias(UNREADABLE))

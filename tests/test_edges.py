@@ -181,6 +181,36 @@ def test_partitioned_upsert_rewrites_touched_ranges_only(spark):
     moved = spark.createDataFrame([("c", 12, "z2")], "k string, block_number long, v string")
     got = sorted(map(tuple, upsert_table(spark, path, moved, ["k"], part).collect()))
     assert got == [("a", 1, "x"), ("b", 25, "y2"), ("c", 12, "z2"), ("d", 5, "w")]
+    # "c" was alone in its old range, which is now empty; the range of "b" was not involved.
+    assert spark.read.parquet(path).where(F.col(PARTITION_COLUMN) == 3).isEmpty()
+
+
+def test_hex_words_of_any_size_as_text(spark):
+    from ledgerflow.functions.hexwords import hex_word_to_text
+
+    numbers = [0, 1, 10**26 - 1, 10**26, 10**38, 10**52 + 7, 2**255 + 12345, 2**256 - 1]
+    df = spark.createDataFrame([("0x" + format(n, "064x"),) for n in numbers] + [(None,)], "word string")
+    got = [r[0] for r in df.select(hex_word_to_text(F.col("word"))).collect()]
+    assert got == [str(n) for n in numbers] + [None]
+
+
+def test_csv_load_sets_damaged_lines_aside(spark):
+    from ledgerflow.plans.ingest import LEDGER_TABLES, ingest_csv_exports
+    from ledgerflow.sources.messages import Topics
+
+    root, h = tempfile.mkdtemp(prefix="csv-load-"), "0x" + "ab" * 32
+    # Made-up transfer lines: sound, repeated, a damaged integer, too few fields, an oversized amount.
+    transfers = (f"0xT,0xa,0xb,5,{h},1,7\n0xT,0xa,0xb,5,{h},1,7\n0xT,0xa,0xb,5,{h},n/a,7\n0xT,0xa\n"
+                 f"0xT,0xa,0xb,{'9' * 39},{h},4,7\n")
+    paths = {t: _csv("header\n" + (transfers if t == "token_transfers" else "")) for t in LEDGER_TABLES}
+    topics = Topics(folder=f"{root}/topics")
+    report = {r[0]: tuple(r)[1:] for r in ingest_csv_exports(spark, paths, root, topics).collect()}
+    assert report == {"token_transfers": (5, 3, 1, 1)} | {t: (0, 0, 0, 0) for t in LEDGER_TABLES[:3]}
+    rejects = {r.log_index: r for r in spark.read.parquet(f"{root}/rejects/token_transfers").collect()}
+    assert set(rejects) == {"n/a", None, "4"}
+    assert "cannot parse 'n/a' as bigint" in rejects["n/a"].reason
+    assert "wrong number of fields" in rejects[None].reason and rejects[None].line == "0xT,0xa"
+    assert [r.key for r in topics.read(spark, ["ledger.token_transfers"]).collect()] == [f"{h}:1"]
 
 
 def test_sized_conf_scales_with_input():
