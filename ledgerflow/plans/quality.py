@@ -14,13 +14,14 @@ from ledgerflow.schemas import KEYS
 def duplicate_profile(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
     """Rows, NULL-key rows, distinct keys, extra copies and conflicting keys of one table.
 
-    A key conflicts when its rows are not all identical (NULL equal to NULL). Exact copies
-    are combined by a distinct over whole rows (hash-partitioned, combined map-side), then
-    the distinct versions are counted per key: every row crosses the network at most once
-    and no key's rows are ever gathered in one place.
+    A key conflicts when its rows are not all identical (NULL equal to NULL). Of each row
+    only the key and a SHA-256 of all its fields cross the network, once; copies are combined
+    before that, and the distinct versions are then counted per key.
     """
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    versions = df.where(~null_key).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
+    fields = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]))  # leaves NULLs out
+    digests = df.where(~null_key).select(*keys, F.sha2(fields, 256).alias("_digest")).distinct()
+    versions = digests.groupBy(*keys).agg(F.count(F.lit(1)).alias("_versions"))
     totals = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(null_key).alias("null_key_rows"))
     per_key = versions.agg(
         F.count(F.lit(1)).alias("distinct_keys"), F.count_if(F.col("_versions") > 1).alias("conflicting_keys")
