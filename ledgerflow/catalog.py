@@ -7,11 +7,14 @@ folder or publishes to a topic do so under a fresh folder in the session's check
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, ingest, jobs, quality, sketches, tokens
+from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, flows, ingest, jobs, quality, sketches, tokens
 from ledgerflow.session import work_dir
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
+from ledgerflow.streaming import completeness, replay
 from ledgerflow.streaming import queries as streams
 from ledgerflow.streaming.queries import StreamSettings
 from ledgerflow.sources.tables import read_table, write_parquet
@@ -461,6 +464,20 @@ def run_stream_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "result string, topic string, rows bigint")
 
 
+def stream_block_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per block on ledger.blocks, whether all its transactions have arrived on ledger.txs, and when."""
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_block_completeness",
+                 lambda o, s: completeness.start_block_completeness(spark, src, f"{o}/result", s))
+    return completeness.read_block_completeness(spark, f"{out}/result")
+
+
+def replay_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Starts the four result streams at each kind of position; what each start reads per partition."""
+    positions = {"latest": "latest", "earliest": "earliest", "time": datetime(2024, 3, 15, tzinfo=timezone.utc)}
+    return replay.replay_report(spark, _topic_stream(source_dir), positions, work_dir(spark, "replay_stream_job"))
+
+
 # Fees and contract creations ------------------------------------------------------------
 
 def hourly_fee_caps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,3 +523,8 @@ def nft_current_owners(spark: SparkSession, source_dir: str) -> DataFrame:
 def failed_token_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions that asked a token to transfer an amount but moved nothing."""
     return calls.failed_token_transfers(_t(spark, source_dir, "txs"), _t(spark, source_dir, "logs"))
+
+
+def trace_token_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every address that tokens of the busiest sender can have reached, per token."""
+    return flows.trace_token_flow(_t(spark, source_dir, "token_transfers"))

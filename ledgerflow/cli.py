@@ -3,19 +3,22 @@
     ingest  --exports DIR [--format parquet|csv] --out DIR [--topics-folder DIR | --kafka SERVERS]
     batch   --source DIR --out DIR
     stream  (--messages PATH | --kafka SERVERS) --out DIR --checkpoints DIR [--available-now]
-            [--topics-folder DIR | --publish-kafka SERVERS]
+            [--start earliest|latest|TIME] [--topics-folder DIR | --publish-kafka SERVERS]
     query   NAME --source DIR [--show N | --out DIR]
 
 ``ingest`` loads the four exports (Parquet tables or CSV files named ``<table>.csv``) into
 stored tables with reject outputs and publishes them; ``batch`` writes the three ad hoc
 results; ``stream`` runs the four result streams until stopped (or drains and stops with
-``--available-now``); ``query`` runs one result of :mod:`ledgerflow.catalog`.
+``--available-now``), and without checkpoints begins at ``--start``: with new messages
+(``latest``, the default), with all that are held, or with those published from an ISO 8601
+time on (UTC unless it has an offset); ``query`` runs one result of :mod:`ledgerflow.catalog`.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +47,13 @@ def _topics(folder: str | None, kafka: str | None) -> Topics | None:
     return None
 
 
+def _position(text: str) -> str | datetime:
+    if text in ("earliest", "latest"):
+        return text
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -62,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoints", required=True)
     p.add_argument("--available-now", action="store_true")
+    p.add_argument("--start", type=_position, default="latest")
     p.add_argument("--topics-folder")
     p.add_argument("--publish-kafka")
     p = sub.add_parser("query")
@@ -86,6 +97,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         jobs.run_batch_analytics(spark, args.source, args.out).show(truncate=False)
     elif args.command == "stream":
         source = TopicStream(kafka_servers=args.kafka, topics=("ledger.blocks", "ledger.txs"), path=args.messages)
+        source = source.starting_at(spark, args.start, f"{args.checkpoints.rstrip('/')}/first_offsets")
         trigger = {"availableNow": True} if args.available_now else {"processingTime": "10 seconds"}
         settings = streams.StreamSettings(checkpoint_root=args.checkpoints, trigger=trigger)
         started = streams.start_stream_analytics(

@@ -71,14 +71,14 @@ WHERE lower(token_address) IN (SELECT lower(address) FROM contracts WHERE byteco
 _BALANCE_COLUMNS = ["token_address", "from_address", "to_address", "value", "block_number"]
 
 
-def _counted_transfers(transfers: DataFrame, contracts: DataFrame | None, dedup: bool = True) -> DataFrame:
+def counted_transfers(transfers: DataFrame, contracts: DataFrame | None, dedup: bool = True) -> DataFrame:
     t = canonical_transfers(transfers, _BALANCE_COLUMNS, dedup=dedup).where(F.col("amount_fits"))
     return keep_valid(t, contracts) if contracts is not None else t
 
 
 def transfer_endpoints(transfers: DataFrame) -> DataFrame:
     """Two legs per distinct transfer (every token): the sender debited, the recipient credited."""
-    t = _counted_transfers(transfers, None)
+    t = counted_transfers(transfers, None)
     return signed_legs(t, keep=["transaction_hash", "log_index", "token_address"]).select(
         "transaction_hash", "log_index", "role", "token_address", "address", "signed_value"
     )
@@ -100,7 +100,7 @@ def token_balances(transfers: DataFrame, contracts: DataFrame | None) -> DataFra
     With ``contracts`` only valid tokens count; pass ``None`` to count every token.
     Transfers whose amount does not fit 38 digits are left out.
     """
-    legs = signed_legs(_counted_transfers(transfers, contracts), keep=["token_address"])
+    legs = signed_legs(counted_transfers(transfers, contracts), keep=["token_address"])
     return (
         legs.where(F.col("address").isNotNull())
         .groupBy("token_address", F.col("address").alias("holder_address"))
@@ -129,7 +129,7 @@ def token_balances_as_written(transfers: DataFrame, contracts: DataFrame) -> Dat
     """One signed sum per address over all counted rows (copies included), tokens
     mixed; a self-transfer is debited once and never credited; one
     (NULL, NULL) row when a counted row has a NULL endpoint."""
-    t = _counted_transfers(transfers, contracts, dedup=False)
+    t = counted_transfers(transfers, contracts, dedup=False)
     touches = address_touches(t, keep=["amount"])
     signed = F.when(F.col("is_sender"), negate(F.col("amount"))).otherwise(F.col("amount"))
     sums = touches.groupBy(F.col("address").alias("token_address")).agg(
@@ -191,7 +191,7 @@ def token_balance_history(transfers: DataFrame, contracts: DataFrame) -> DataFra
     Legs are netted per (token, holder, block) first; the running sum is split by block
     ranges so that a very active holder never puts its whole history into one task.
     """
-    legs = signed_legs(_counted_transfers(transfers, contracts), keep=["token_address", "block_number"])
+    legs = signed_legs(counted_transfers(transfers, contracts), keep=["token_address", "block_number"])
     per_block = (
         legs.where(F.col("address").isNotNull())
         .groupBy("token_address", F.col("address").alias("holder_address"), "block_number")
@@ -245,7 +245,7 @@ FROM tt GROUP BY 1
 
 def token_daily_volume(transfers: DataFrame, contracts: DataFrame, txs: DataFrame) -> DataFrame:
     """Transfers and exact amount moved per valid token and UTC day of the transaction."""
-    t = _counted_transfers(transfers, contracts).select("token_address", "transaction_hash", "amount")
+    t = counted_transfers(transfers, contracts).select("token_address", "transaction_hash", "amount")
     # One time per hash (copies agree); grouping by the hash leaves the times partitioned by
     # the join key, so the join shuffles only the transfers.
     times = (

@@ -13,7 +13,8 @@ what a landing job writes and what tests use; both give the same DataFrame shape
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -168,6 +169,8 @@ class TopicStream:
     starting_offsets: str = "earliest"
     max_files_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
+    # For message files: a stored table of the first offset to read of each topic and partition.
+    first_offsets: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.kafka_servers:
@@ -186,4 +189,47 @@ class TopicStream:
         stream = reader.parquet(self.path)
         if self.topics:
             stream = stream.where(F.col("topic").isin(list(self.topics)))
-        return stream
+        return from_offsets(stream, spark.read.parquet(self.first_offsets)) if self.first_offsets else stream
+
+    def starting_at(self, spark: SparkSession, position: str | datetime, remembered: str) -> TopicStream:
+        """The same stream from a position: ``earliest``, ``latest``, or a time of publication.
+
+        A time means, for each partition, its smallest offset published then or later, and
+        every offset after that. The position only matters to a job that starts afresh. Kafka
+        streams resume from their checkpoint by themselves; for message files the first offsets
+        are stored in the folder ``remembered``, which belongs beside the checkpoints, and a
+        later start finds them there.
+        """
+        if self.kafka_servers:
+            if isinstance(position, str):
+                return replace(self, starting_offsets=position)
+            since = {"startingTimestamp": str(int(position.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+            return replace(self, options=self.options | since)
+        try:
+            spark.read.parquet(remembered)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            held = spark.read.schema(TOPIC_MESSAGES).parquet(self.path)
+            first_offsets(held, position).write.parquet(remembered)
+        return replace(self, first_offsets=remembered)
+
+
+def first_offsets(messages: DataFrame, position: str | datetime) -> DataFrame:
+    """``(topic, partition, first_offset)`` of a position in the messages held now."""
+    if position == "earliest":
+        wanted = F.lit(True)
+    elif position == "latest":
+        wanted = F.lit(False)
+    elif isinstance(position, datetime):
+        wanted = F.col("publish_time") >= F.lit(position)
+    else:
+        raise ValueError(f"a position is earliest, latest or a time, not {position}")
+    first = F.coalesce(F.min(F.when(wanted, F.col("offset"))), F.max("offset") + 1)
+    return messages.groupBy("topic", "partition").agg(first.alias("first_offset"))
+
+
+def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Messages from the first offsets on, and all of partitions that came later."""
+    placed = messages.join(starts, ["topic", "partition"], "left")
+    return placed.where(F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset"))).select(messages.columns)

@@ -140,7 +140,8 @@ def moving_average_stream(
 
 # Starters --------------------------------------------------------------------------------
 
-def _start(df: DataFrame, name: str, settings: StreamSettings, mode: str, sink) -> StreamingQuery:
+def start_sink(df: DataFrame, name: str, settings: StreamSettings, mode: str, sink) -> StreamingQuery:
+    """Run ``df`` into a ``foreachBatch`` function, or into Parquet files under a path."""
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", settings.checkpoint(name))
     writer = writer.trigger(**settings.trigger)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
@@ -167,7 +168,7 @@ def start_publish(df: DataFrame, name: str, keys: list[str], topic: str, topics:
             .option("topic", topic)
         )
         return writer.start()
-    return _start(messages, name, settings, mode, lambda batch, _id: topics.publish(batch, topic))
+    return start_sink(messages, name, settings, mode, lambda batch, _id: topics.publish(batch, topic))
 
 
 def start_ingest(spark: SparkSession, source: TopicStream, table: str, out_dir: str,
@@ -177,13 +178,13 @@ def start_ingest(spark: SparkSession, source: TopicStream, table: str, out_dir:
     rows = ledger_stream(messages, table, lateness=settings.lateness)
     bad = malformed_messages(messages.where(F.col("topic") == f"ledger.{table}"))
     return [
-        _start(rows, f"ingest_{table}", settings, "append", f"{out_dir}/{table}"),
-        _start(bad, f"reject_{table}", settings, "append", f"{out_dir}/rejects/{table}"),
+        start_sink(rows, f"ingest_{table}", settings, "append", f"{out_dir}/{table}"),
+        start_sink(bad, f"reject_{table}", settings, "append", f"{out_dir}/rejects/{table}"),
     ]
 
 
 def start_malformed(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings) -> StreamingQuery:
-    return _start(malformed_messages(source.read(spark)), "malformed_messages", settings, "append", out_path)
+    return start_sink(malformed_messages(source.read(spark)), "malformed_messages", settings, "append", out_path)
 
 
 def start_dedup_messages(spark: SparkSession, source: TopicStream, out_path: str,
@@ -191,27 +192,27 @@ def start_dedup_messages(spark: SparkSession, source: TopicStream, out_path: str
     """First offset and number of copies per (topic, key), kept up to date."""
     messages = source.read(spark).where(F.col("key").isNotNull())
     firsts = messages.groupBy("topic", "key").agg(F.min("offset").alias("offset"), F.count(F.lit(1)).alias("copies"))
-    return _start(firsts, "dedup_messages", settings, "update", Changelog(out_path, ("topic", "key")))
+    return start_sink(firsts, "dedup_messages", settings, "update", Changelog(out_path, ("topic", "key")))
 
 
 def start_gas_per_hour(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                        topics: Topics | None = None) -> StreamingQuery:
     df = gas_per_hour_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
     sink = Changelog(out_path, ("date_hour",), topics, RESULT_TOPICS["gas_per_hour"])
-    return _start(df, "gas_per_hour", settings, "update", sink)
+    return start_sink(df, "gas_per_hour", settings, "update", sink)
 
 
 def start_total_counts(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
                        topics: Topics | None = None) -> StreamingQuery:
     df = total_counts_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
     sink = Changelog(out_path, ("address",), topics, RESULT_TOPICS["total_counts"])
-    return _start(df, "total_counts", settings, "update", sink)
+    return start_sink(df, "total_counts", settings, "update", sink)
 
 
 def start_distinct_addresses(spark: SparkSession, source: TopicStream, out_path: str,
                              settings: StreamSettings) -> StreamingQuery:
     df = distinct_addresses_stream(ledger_stream(source.read(spark), "txs", dedup=False, lateness=settings.lateness))
-    return _start(df, "distinct_addresses", settings, "append", out_path)
+    return start_sink(df, "distinct_addresses", settings, "append", out_path)
 
 
 def start_running_counts(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
@@ -219,7 +220,7 @@ def start_running_counts(spark: SparkSession, source: TopicStream, out_path: str
     df = running_counts_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
     sink = Changelog(out_path, ("address", "block_timestamp"), topics, RESULT_TOPICS["running_counts"],
                      final_column="final")
-    return _start(df, "running_counts", settings, "update", sink)
+    return start_sink(df, "running_counts", settings, "update", sink)
 
 
 def start_moving_average(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
@@ -227,7 +228,7 @@ def start_moving_average(spark: SparkSession, source: TopicStream, out_path: str
     df = moving_average_stream(ledger_stream(source.read(spark), "blocks", lateness=settings.lateness))
     sink = Changelog(out_path, ("block_number",), topics, RESULT_TOPICS["moving_average"],
                      final_column="final")
-    return _start(df, "moving_average", settings, "update", sink)
+    return start_sink(df, "moving_average", settings, "update", sink)
 
 
 def start_stream_analytics(spark: SparkSession, source: TopicStream, out_dir: str, settings: StreamSettings,

@@ -34,7 +34,7 @@ def test_batch_and_ingest_jobs(spark):
 def test_stream_drain(spark):
     root = tempfile.mkdtemp(prefix="cli-")
     args = ["stream", "--messages", os.path.join(data_dir("sf0.01"), "topic_messages.parquet*"),
-            "--out", os.path.join(root, "out"), "--checkpoints", os.path.join(root, "cp"), "--available-now",
+            "--out", os.path.join(root, "out"), "--checkpoints", os.path.join(root, "cp"), "--available-now", "--start", "earliest",
             "--topics-folder", os.path.join(root, "topics")]
     assert main(args, spark) == 0
     assert sorted(os.listdir(os.path.join(root, "out"))) == [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerflow import catalog
+from ledgerflow.streaming import completeness, replay
 from ledgerflow.streaming import queries as streams
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir, duck
@@ -19,6 +20,8 @@ CASES = {
     "stream_block_moving_average": streams.STREAM_BLOCK_MOVING_AVERAGE_SQL,
     "stream_dedup_messages": streams.STREAM_DEDUP_MESSAGES_SQL,
     "stream_malformed_messages": streams.STREAM_MALFORMED_MESSAGES_SQL,
+    "stream_block_completeness": completeness.STREAM_BLOCK_COMPLETENESS_SQL,
+    "replay_stream_job": replay.REPLAY_STREAM_JOB_SQL,
 }
 
 
