@@ -27,6 +27,7 @@ from ledgerflow.streaming.state import (
     MOVING_STATE,
     RUNNING_OUTPUT,
     RUNNING_STATE,
+    combine_touches,
     make_moving_average_state,
     running_counts_state,
 )
@@ -92,9 +93,13 @@ def distinct_addresses_stream(txs: DataFrame) -> DataFrame:
 def running_counts_stream(txs: DataFrame) -> DataFrame:
     """Upserts of (address, time) running counts; see :func:`running_counts_state`."""
     touches = address_touches(txs, keep=["block_timestamp"]).select(
-        "address", _time_us("block_timestamp"), "is_sender", "is_recipient", "block_timestamp"
+        "address", _time_us("block_timestamp"), "block_timestamp",
+        F.col("is_sender").cast("long").alias("sent"), F.col("is_recipient").cast("long").alias("received"),
+        F.lit(1).cast("long").alias("touches"),
     )
-    counted = touches.groupBy("address").applyInPandasWithState(
+    # The schema of the touches also carries the watermark of their time.
+    combined = touches.mapInArrow(combine_touches, touches.schema)
+    counted = combined.groupBy("address").applyInPandasWithState(
         running_counts_state, RUNNING_OUTPUT, RUNNING_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
     return counted.select(

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
@@ -36,11 +37,41 @@ RUNNING_STATE = T.StructType([
 ])
 
 
+#: Rows that a task collects before it combines them.
+COMBINED_ROWS = 200_000
+
+_COUNTS = ["sent", "received", "touches"]
+
+
+def combine_touches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of rows that agree in all other columns, within one task.
+
+    A busy address then sends its group one row per time and task instead of one per touch.
+    """
+
+    def combined(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        names = rows[0].schema.names
+        keys = [n for n in names if n not in _COUNTS]
+        sums = pa.Table.from_batches(rows).group_by(keys, use_threads=False).aggregate([(c, "sum") for c in _COUNTS])
+        return sums.rename_columns([*keys, *_COUNTS]).select(names).combine_chunks().to_batches()
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= COMBINED_ROWS:
+            held = combined(held)
+            if sum(b.num_rows for b in held) >= COMBINED_ROWS // 2:
+                yield from held
+                held = []
+    if held:
+        yield from combined(held)
+
+
 def running_counts_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Running sent/received counts of one address.
 
-    Input rows: one per (transaction, address) touch with ``time_us`` (event time in epoch
-    microseconds), ``is_sender`` and ``is_recipient``. Output rows: one per changed
+    Input rows: ``sent``, ``received`` and ``touches`` at ``time_us`` (event time in epoch
+    microseconds), as :func:`combine_touches` counts them. Output rows: one per changed
     (address, time) with the counts up to and including that time and ``touches``, the
     number of touches at that time. A row is ``final`` once the watermark has passed its
     time (no touch at or before it can still arrive); each (address, time) is emitted final
@@ -59,10 +90,11 @@ def running_counts_state(key: tuple, batches: Iterator[pd.DataFrame], state: Gro
                 continue
             frame = pd.DataFrame({
                 "us": pdf["time_us"].astype("int64"),
-                "s": pdf["is_sender"].astype("int64"),
-                "r": pdf["is_recipient"].astype("int64"),
+                "s": pdf["sent"].astype("int64"),
+                "r": pdf["received"].astype("int64"),
+                "n": pdf["touches"].astype("int64"),
             })
-            grouped = frame.groupby("us").agg(s=("s", "sum"), r=("r", "sum"), n=("s", "size"))
+            grouped = frame.groupby("us").sum()
             for t, row in grouped.iterrows():
                 t = int(t)
                 entry = pending.setdefault(t, [0, 0, 0])

@@ -9,6 +9,7 @@ import json
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from ledgerflow.plans.flows import trace_token_flow
@@ -18,6 +19,7 @@ from ledgerflow.session import work_dir
 from ledgerflow.sources.messages import TopicStream
 from ledgerflow.streaming.completeness import read_block_completeness, start_block_completeness
 from ledgerflow.streaming.queries import StreamSettings
+from ledgerflow.streaming.state import combine_touches
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 BIG = str(9 * 10**37)
@@ -108,3 +110,13 @@ def test_a_position_counts_only_for_a_fresh_start(spark, position, expected):
     run()  # a message that came while the job was stopped is not missed
     read = spark.read.schema(TOPIC_MESSAGES).parquet(f"{root}/out")
     assert sorted(r["offset"] for r in read.collect()) == expected
+
+
+def test_a_busy_address_sends_one_row_per_time_and_task():
+    names = ["address", "time_us", "sent", "received", "touches"]
+    batch = lambda n: pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (["busy"] * n, [i % 3 for i in range(n)], [1] * n, [0] * n, [1] * n)], names
+    )
+    rows = [r for b in combine_touches(iter([batch(150_000), batch(150_000), batch(9)])) for r in b.to_pylist()]
+    assert sorted(tuple(r.values()) for r in rows) == [("busy", t, 100_003, 0, 100_003) for t in range(3)]
+    assert list(combine_touches(iter([]))) == []
