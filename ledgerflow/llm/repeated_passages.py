@@ -1,15 +1,18 @@
 """Removal of passages that repeat within or across documents, keeping the first of each.
 
 Lines are cut further at punctuation, since a copied passage rarely begins and ends with a
-line. Each unit is normalised and hashed, the hashes are grouped over all documents, and
-the earliest occurrence of a unit keeps it. A document loses the others where enough of
-them follow each other to make a passage; short phrases that recur by chance stay.
+line. Pieces of a word or two, as in lists, are taken together with their neighbours. Each
+unit is normalised and hashed, the hashes are grouped over all documents, and the earliest
+occurrence of a unit keeps it. A document loses the others where enough of them follow each
+other to make a passage; short phrases that recur by chance stay.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,30 +28,57 @@ BREAK = re.compile(r"[.,;:!?]+\s+|\n+")
 WORD = re.compile(r"\w+")
 
 
-def text_units(text: str, min_words: int) -> list[tuple[int, int, int, bytes]]:
-    """(start, end, words, digest) of each unit with enough words, in code points of the text."""
-    units, start, folded = [], 0, text.lower()
+@dataclass(frozen=True)
+class Units:
+    """A text's pieces, and which of them each unit consists of."""
+
+    edges: list[int]  # where the pieces start, in code points, and the end of the text
+    before: list[int]  # words before each edge
+    ranges: list[tuple[int, int]]  # first piece of each unit and the one after its last, in order
+    digests: list[bytes]
+
+
+def text_units(text: str, min_words: int, passage_words: int) -> Units:
+    """Units such that any ``passage_words`` words of whole pieces are made up of some.
+
+    A piece of ``min_words`` words is a unit. A shorter one says too little by itself, so the
+    units that it belongs to also take in the pieces after it, or before it, up to half a
+    passage: on one side of it, a passage has that many words.
+    """
+    folded = text.lower()
     if len(folded) != len(text):  # a few letters change their length
         folded = "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
+    edges, before, words = [0], [0], []
     for end in [*(m.end() for m in BREAK.finditer(folded)), len(folded)]:
-        words = WORD.findall(folded, start, end)
-        if len(words) >= min_words:
-            units.append((start, end, len(words), xxhash.xxh3_128_digest(" ".join(words).encode())))
-        start = end
-    return units
-
-
-def passages(units: list[tuple[int, int, int, bytes]], repeats: set[int], min_words: int) -> list[tuple[int, int]]:
-    """Spans of the runs of repeated units that have at least ``min_words`` words together."""
-    spans, run = [], []
-    for at in range(len(units) + 1):
-        if at in repeats:
-            run.append(units[at])
-        elif run:
-            if sum(words for _, _, words, _ in run) >= min_words:
-                spans.append((run[0][0], run[-1][1]))
-            run = []
-    return spans
+        words += WORD.findall(folded, edges[-1], end)
+        edges.append(end)
+        before.append(len(words))
+    half, ranges = max(min_words, (passage_words + 1) // 2), set()
+    for at in range(len(edges) - 1):
+        count = before[at + 1] - before[at]
+        if count >= min_words:
+            ranges.add((at, at + 1))
+        elif count:
+            if before[at] + half <= len(words):
+                ranges.add((at, bisect_left(before, before[at] + half)))
+            if before[at + 1] >= half:
+                ranges.add((bisect_right(before, before[at + 1] - half) - 1, at + 1))
+    found = sorted(ranges)
+    digests = [xxhash.xxh3_128_digest(" ".join(words[before[a] : before[b]]).encode()) for a, b in found]
+    return Units(edges, before, found, digests)
+
+
+def passages(units: Units, repeats: set[int], min_words: int, gap_words: int) -> list[tuple[int, int]]:
+    """Spans of repeated units with fewer than ``gap_words`` words between them, and ``min_words`` in them."""
+    runs: list[list[int]] = []  # first piece, the one after the last, words in units
+    for start, end in (units.ranges[at] for at in sorted(repeats)):
+        if not runs or units.before[start] - units.before[runs[-1][1]] >= gap_words:
+            runs.append([start, start, 0])
+        run = runs[-1]
+        if end > run[1]:
+            run[2] += units.before[end] - units.before[max(start, run[1])]
+            run[1] = end
+    return [(units.edges[start], units.edges[end]) for start, end, words in runs if words >= min_words]
 
 
 def drop_repeated_passages(
@@ -57,8 +87,9 @@ def drop_repeated_passages(
     """Documents without repeated passages; ``removed`` has their spans in the original text.
 
     Occurrences rank by ``key``, then by position; a NULL key ranks last. A passage is a run
-    of units that all occurred before, of ``passage_words`` words or more; units have at
-    least ``unit_words`` words, and shorter ones go with their neighbours. Rows that repeat
+    of units that all occurred before, of ``passage_words`` words or more. Pieces of fewer
+    than ``unit_words`` words count together with their neighbours; so few words between two
+    repeated units go with them. Rows that repeat
     a key and text keep and lose the same. NULL texts stay NULL, and all rows stay. A column
     named ``removed`` is replaced.
     """
@@ -68,10 +99,10 @@ def drop_repeated_passages(
         for batch in slices(batches):
             owners, places, digests = [], [], []
             for owner, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = text_units(content or "", unit_words)
+                found = text_units(content or "", unit_words, passage_words).digests
                 owners += [owner] * len(found)
                 places += range(len(found))
-                digests += [digest for *_, digest in found]
+                digests += found
             halves = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2)
             columns = [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners, pa.int64()), pa.array(places, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, ["high", "low", "owner", "place"])
@@ -98,11 +129,11 @@ def drop_repeated_passages(
             for content, repeats in zip(batch.column(text).to_pylist(), batch.column("_repeats").to_pylist()):
                 spans = []
                 if content and repeats:
-                    units = text_units(content, unit_words)
-                    high = [int.from_bytes(digest[:8], "big", signed=True) for *_, digest in units]
+                    units = text_units(content, unit_words, passage_words)
+                    high = [int.from_bytes(digest[:8], "big", signed=True) for digest in units.digests]
                     # Rows of one key may differ in text, so the unit must be the one meant.
                     here = {x["place"] for x in repeats if x["place"] < len(high) and high[x["place"]] == x["high"]}
-                    spans = passages(units, here, passage_words)
+                    spans = passages(units, here, passage_words, unit_words)
                 if spans:
                     edges = [0, *(edge for span in spans for edge in span), len(content)]
                     content = "".join(content[a:b] for a, b in zip(edges[::2], edges[1::2]))

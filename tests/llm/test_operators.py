@@ -172,6 +172,18 @@ def test_repeated_passages_stay_once_with_their_offsets(docs, rows, none):
     assert repeated_passages.drop_repeated_passages(none).count() == 0
 
 
+@pytest.mark.parametrize("sign", [", ", "\n", "!! "])
+def test_passages_of_one_word_pieces_are_found(spark, sign):
+    # Made-up lists: the second document is a copy, the third has the list between other words.
+    items = sign.join(_words(700, 25).split()) + sign
+    own, ends = sign.join(_words(701, 25).split()) + sign, (_words(702, 12) + sign, _words(703, 12) + sign)
+    texts = [items + ends[0] + ends[1], items, f"one{sign}two{sign}{items}three{sign}four{sign}", ends[0] + own + ends[1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {row["doc_id"]: row["text"] for row in repeated_passages.drop_repeated_passages(docs).collect()}
+    # The last document's own list stays, though what stands around it occurred before.
+    assert left == {0: texts[0], 1: "", 2: f"one{sign}two{sign}three{sign}four{sign}", 3: texts[3]}
+
+
 def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, docs, rows, none):
     result = sharding.shard_records(docs, [1.0] * 5).collect()
     slots = defaultdict(list)
