@@ -89,7 +89,7 @@ def drop_repeated_passages(
     Occurrences rank by ``key``, then by position; a NULL key ranks last. A passage is a run
     of units that all occurred before, of ``passage_words`` words or more. Pieces of fewer
     than ``unit_words`` words count together with their neighbours; so few words between two
-    repeated units go with them. Rows that repeat
+    repeated units go with them. Rows without a key are documents of their own; rows that repeat
     a key and text keep and lose the same. NULL texts stay NULL, and all rows stay. A column
     named ``removed`` is replaced.
     """
@@ -97,31 +97,43 @@ def drop_repeated_passages(
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            owners, places, digests = [], [], []
-            for owner, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            owners, numbers, places, digests = [], [], [], []
+            for owner, number, content in zip(*(column.to_pylist() for column in batch.columns)):
                 found = text_units(content or "", unit_words, passage_words).digests
                 owners += [owner] * len(found)
+                numbers += [number] * len(found)
                 places += range(len(found))
                 digests += found
             halves = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2)
-            columns = [pa.array(halves[:, 0]), pa.array(halves[:, 1]), pa.array(owners, pa.int64()), pa.array(places, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["high", "low", "owner", "place"])
+            whose = [pa.array(owners, pa.int64()), pa.array(numbers, pa.int64()), pa.array(places, pa.int32())]
+            columns = [pa.array(halves[:, 0]), pa.array(halves[:, 1]), *whose]
+            yield pa.RecordBatch.from_arrays(columns, ["high", "low", "owner", "number", "place"])
 
-    owner = F.coalesce(F.col(key).cast("long"), F.lit(last))
+    own = [c for c in docs.columns if c != "removed"]
+    owner = F.col(key).cast("long")
+    # Only a stored number tells rows without a key apart each time they are read.
+    keyless = stored(
+        docs.where(owner.isNull()).select(*own, F.lit(last).alias("_owner"), (F.monotonically_increasing_id() + 1).alias("_number")),
+        "rows-without-key",
+    )
+    keyed = docs.where(owner.isNotNull()).select(*own, owner.alias("_owner"), F.lit(0).cast("long").alias("_number"))
+    rows = keyed.unionByName(keyless)
     units = stored(
-        docs.select(owner, text).mapInArrow(split, "high long, low long, owner long, place int"), "passage-units"
+        rows.select("_owner", "_number", text).mapInArrow(split, "high long, low long, owner long, number long, place int"),
+        "passage-units",
     )
+    occurrence = F.struct("owner", "number", "place")
     repeated = stored(
-        units.groupBy("high", "low").agg(F.min(F.struct("owner", "place")).alias("first"), F.count(F.lit(1)).alias("group_size"))
+        units.groupBy("high", "low").agg(F.min(occurrence).alias("first"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1").withColumnRenamed("low", "first_low"),
         "repeated-units",
     )
     later = (
         join_groups(units, repeated, "high", units.count())
-        .where((F.col("low") == F.col("first_low")) & (F.struct("owner", "place") != F.col("first")))
-        .groupBy(F.col("owner").alias("_owner")).agg(F.collect_list(F.struct("place", "high")).alias("_repeats"))
+        .where((F.col("low") == F.col("first_low")) & (occurrence != F.col("first")))
+        .groupBy(F.col("owner").alias("_owner"), F.col("number").alias("_number"))
+        .agg(F.collect_list(F.struct("place", "high")).alias("_repeats"))
     )
-    own = [c for c in docs.columns if c != "removed"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -145,7 +157,7 @@ def drop_repeated_passages(
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*(docs.schema[c] for c in own), T.StructField("removed", T.ArrayType(span))])
-    return docs.select(*own, owner.alias("_owner")).join(later, "_owner", "left").mapInArrow(cut, schema)
+    return rows.join(later, ["_owner", "_number"], "left").mapInArrow(cut, schema)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:

@@ -184,6 +184,14 @@ def test_passages_of_one_word_pieces_are_found(spark, sign):
     assert left == {0: texts[0], 1: "", 2: f"one{sign}two{sign}three{sign}four{sign}", 3: texts[3]}
 
 
+def test_one_of_the_rows_without_an_id_keeps_a_passage(spark):
+    passage, other = f"{_words(710, 30)}.", f"{_words(711, 30)}."
+    texts = [(None, passage)] * 3 + [(None, other), (7, other), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    left = Counter(map(tuple, repeated_passages.drop_repeated_passages(docs).select("doc_id", "text").collect()))
+    assert left == Counter({(None, passage): 1, (None, ""): 3, (7, other): 1, (None, None): 1})
+
+
 def test_shards_are_gapless_and_grow_only_into_the_new_one(spark, docs, rows, none):
     result = sharding.shard_records(docs, [1.0] * 5).collect()
     slots = defaultdict(list)
