@@ -2,8 +2,8 @@
 
 The chance that one document beats another is a logistic function of the difference of
 their scores, and a score is a weighted sum of measures of the text. The weights are fitted
-on differences between a good and a bad document. A quantile of the scores of all documents
-then separates the two.
+on differences between a good and a bad document. The best cut between the labelled ones
+then separates the two; a quantile of all scores only places it within the gap there.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def fit_quality(sample: DataFrame, pairs: int = 100_000, ridge: float = 1e-3, se
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, threshold: float, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, which reaches ``threshold`` above the model's quantile of all scores.
+    """Add ``score``, from 0 to 1, which reaches ``threshold`` above the model's cut.
 
     NULL and empty texts are measured like any other. All rows and columns stay; a column
     named ``score`` is replaced. The scores are stored once, since the quantile needs them all.
