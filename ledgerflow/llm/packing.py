@@ -22,54 +22,55 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.shared import numbered, slices, stored
 
-#: No token reaches across a space that a visible character follows.
-WORD_START = re.compile(r"(?= \S)")
+#: Contractions, letters, numbers and other signs, each with one space before it, then white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
-
-#: Signs that are tokens apart from a letter before them.
-ENDINGS = frozenset(".,;:!?")
+#: The faster library gives up on runs of about a million blanks; the other one has no limit.
+LONG_BLANK = re.compile(r"\s{100000}")
 
 #: Ranks of a length lie below this.
 RANKS = 1 << 44
 
 
-class WordTokens:
-    """Token ids of texts, remembering the ids of words, which depend on no other word."""
+def token_ranks(model) -> dict[bytes, int]:
+    """The id of each token's bytes, for a byte-level vocabulary whose ids follow its merges."""
+    from tokenizers import pre_tokenizers
+
+    signs = sorted(pre_tokenizers.ByteLevel.alphabet())  # printable bytes stand for themselves
+    plain = {c: ord(c) for c in signs if ord(c) < 256}
+    other = dict(zip(signs[len(plain) :], sorted(set(range(256)) - set(plain.values()))))
+    byte_of, special = plain | other, {t.content for t in model.get_added_tokens_decoder().values()}
+    return {bytes(map(byte_of.get, t)): i for t, i in model.get_vocab(False).items() if t not in special}
+
+
+class TokenIds:
+    """Token ids of whole texts; the names of special tokens in a text are ordinary text."""
 
     def __init__(self, vocabulary: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(vocabulary)
-        self.model.encode_special_tokens = True  # the names of special tokens in a text are ordinary text
-        self.ids: dict[str, bytes] = {}
+        self.model.encode_special_tokens = True
+        self.fast = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=token_ranks(self.model), special_tokens={})
 
-    def packed(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.ids) > REMEMBERED:
-            self.ids = {}
-        split, known = [WORD_START.split(text) for text in texts], self.ids
-        new = {word for words in split for word in words if word not in known}
-        ended = {word for word in new if word[-1:] in ENDINGS and word[-2:-1].isalpha()}
-        alone = [x for x in (new - ended) | {word[:-1] for word in ended} | ENDINGS if x not in known]
-        for word, found in zip(alone, self.model.encode_batch_fast(alone, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        for word in ended:
-            known[word] = known[word[:-1]] + known[word[-1]]
-        return [b"".join([known[word] for word in words]) for words in split]
+    def packed(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit integers."""
+        if LONG_BLANK.search(text):
+            return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
-_TOKENS: dict[int, WordTokens] = {}
+_TOKENS: dict[int, TokenIds] = {}
 
 
-def word_tokens(vocabulary: str) -> WordTokens:
+def token_ids(vocabulary: str) -> TokenIds:
     """This process's tokeniser for a vocabulary; built once and kept for later tasks."""
     key = xxhash.xxh3_64_intdigest(vocabulary)
     if key not in _TOKENS:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         _TOKENS.clear()
-        _TOKENS[key] = WordTokens(vocabulary)
+        _TOKENS[key] = TokenIds(vocabulary)
     return _TOKENS[key]
 
 
@@ -121,12 +122,11 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(shared.value)
+        tokens = token_ids(shared.value)
         for batch in slices(batches):
             rows = []
-            packed = tokens.packed([x or "" for x in batch.column(1).to_pylist()])
-            for owner, ids in zip(batch.column(0).to_pylist(), packed):
-                ids += end
+            for owner, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = tokens.packed(content or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, room):
                     piece = ids[4 * start : 4 * (start + room)]
