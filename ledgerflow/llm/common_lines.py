@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.perfect_hash import PerfectHash
-from ledgerflow.llm.shared import slices, stored
+from ledgerflow.llm.shared import slices, stored, unused
 
 BLANK = b" \t\n\x0b\x0c\r"
 
@@ -68,6 +68,7 @@ def drop_common_lines(
     """
     spark = docs.sparkSession
     smallest = -(1 << 63)
+    whose, gone_lines = unused(docs, "owner"), unused(docs, "dropped_lines")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -126,7 +127,7 @@ def drop_common_lines(
     dropped = (
         probes.repartition("shard", "copy").sortWithinPartitions("shard", "copy", F.col("prints").isNull())
         .mapInArrow(probe, "owner long, high long, low long")
-        .groupBy("owner").agg(F.collect_set(F.struct("high", "low")).alias("_dropped"))
+        .groupBy(F.col("owner").alias(whose)).agg(F.collect_set(F.struct("high", "low")).alias(gone_lines))
     )
 
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
@@ -134,10 +135,10 @@ def drop_common_lines(
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, before, gone = [], [], []
-            for content, drops in zip(batch.column(text).to_pylist(), batch.column("_dropped").to_pylist()):
+            for content, drops in zip(batch.column(text).to_pylist(), batch.column(gone_lines).to_pylist()):
                 drop = {x["high"].to_bytes(8, "big", signed=True) + x["low"].to_bytes(8, "big", signed=True) for x in drops or ()}
                 held = (content or "").split("\n")
-                stay = [a for a, b in zip(held, line_digests(content, min_chars)) if b not in drop] if drop else held
+                stay = [a for a, b in zip(held, line_digests(content or "", min_chars)) if b not in drop] if drop else held
                 texts.append(content if len(stay) == len(held) else "\n".join(stay))
                 before.append(len(held))
                 gone.append(len(held) - len(stay))
@@ -145,8 +146,7 @@ def drop_common_lines(
             yield pa.RecordBatch.from_arrays([*columns, pa.array(before), pa.array(gone)], [*own, "n_lines", "n_dropped"])
 
     schema = T.StructType([*(docs.schema[c] for c in own), *(T.StructField(c, T.LongType()) for c in ("n_lines", "n_dropped"))])
-    owned = docs.select(*own, owner.alias("_owner"))
-    return owned.join(dropped.withColumnRenamed("owner", "_owner"), "_owner", "left").mapInArrow(rebuild, schema)
+    return docs.select(*own, owner.alias(whose)).join(dropped, whose, "left").mapInArrow(rebuild, schema)
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.shared import slices, stored
+from ledgerflow.llm.shared import slices, stored, unused
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.skew import join_groups
 
@@ -232,10 +232,11 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", *
     """
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     kept = near_copies(docs, key=key, text=text, **limits).groupBy("component").agg(F.min(rank).alias("kept"))
-    kept = kept.select(F.col("kept.doc_id").alias("_key"), F.col("kept.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_hash", F.xxhash64(text))
-    same = (hashed["_hash"] == kept["_hash"]) & hashed[key].eqNullSafe(kept["_key"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates([key, "_hash"]).drop("_hash")
+    kept = kept.select(F.col("kept.doc_id").alias("kept_key"), F.col("kept.text_hash").alias("kept_hash"))
+    own_hash = unused(docs, "text_hash")
+    hashed = docs.withColumn(own_hash, F.xxhash64(text))
+    same = (hashed[own_hash] == kept["kept_hash"]) & hashed[key].eqNullSafe(kept["kept_key"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([key, own_hash]).drop(own_hash)
 
 
 def near_copy_report(docs: DataFrame) -> DataFrame:

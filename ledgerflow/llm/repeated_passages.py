@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.shared import slices, stored
+from ledgerflow.llm.shared import slices, stored, unused
 from ledgerflow.operators.skew import join_groups
 
 BREAK = re.compile(r"[.,;:!?]+\s+|\n+")
@@ -94,6 +94,7 @@ def drop_repeated_passages(
     named ``removed`` is replaced.
     """
     last = (1 << 63) - 1
+    whose_key, row_number, repeated_places = (unused(docs, name) for name in ("owner_key", "row_number", "repeats"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -113,13 +114,13 @@ def drop_repeated_passages(
     owner = F.col(key).cast("long")
     # Only a stored number tells rows without a key apart each time they are read.
     keyless = stored(
-        docs.where(owner.isNull()).select(*own, F.lit(last).alias("_owner"), (F.monotonically_increasing_id() + 1).alias("_number")),
+        docs.where(owner.isNull()).select(*own, F.lit(last).alias(whose_key), (F.monotonically_increasing_id() + 1).alias(row_number)),
         "rows-without-key",
     )
-    keyed = docs.where(owner.isNotNull()).select(*own, owner.alias("_owner"), F.lit(0).cast("long").alias("_number"))
+    keyed = docs.where(owner.isNotNull()).select(*own, owner.alias(whose_key), F.lit(0).cast("long").alias(row_number))
     rows = keyed.unionByName(keyless)
     units = stored(
-        rows.select("_owner", "_number", text).mapInArrow(split, "high long, low long, owner long, number long, place int"),
+        rows.select(whose_key, row_number, text).mapInArrow(split, "high long, low long, owner long, number long, place int"),
         "passage-units",
     )
     occurrence = F.struct("owner", "number", "place")
@@ -131,14 +132,14 @@ def drop_repeated_passages(
     later = (
         join_groups(units, repeated, "high", units.count())
         .where((F.col("low") == F.col("first_low")) & (occurrence != F.col("first")))
-        .groupBy(F.col("owner").alias("_owner"), F.col("number").alias("_number"))
-        .agg(F.collect_list(F.struct("place", "high")).alias("_repeats"))
+        .groupBy(F.col("owner").alias(whose_key), F.col("number").alias(row_number))
+        .agg(F.collect_list(F.struct("place", "high")).alias(repeated_places))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, removed = [], []
-            for content, repeats in zip(batch.column(text).to_pylist(), batch.column("_repeats").to_pylist()):
+            for content, repeats in zip(batch.column(text).to_pylist(), batch.column(repeated_places).to_pylist()):
                 spans = []
                 if content and repeats:
                     units = text_units(content, unit_words, passage_words)
@@ -157,7 +158,7 @@ def drop_repeated_passages(
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([*(docs.schema[c] for c in own), T.StructField("removed", T.ArrayType(span))])
-    return rows.join(later, ["_owner", "_number"], "left").mapInArrow(cut, schema)
+    return rows.join(later, [whose_key, row_number], "left").mapInArrow(cut, schema)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:

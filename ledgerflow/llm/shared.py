@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import work_dir
 
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
