@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.shared import slices
+from ledgerflow.llm.shared import text_slices
 
 #: Modulus of the transform, a prime with roots of unity of every order up to 65,536.
 PRIME = 65_537
@@ -31,9 +31,6 @@ BLOCK = 32
 #: Blocks that are transformed at once.
 ROWS = 1 << 14
 
-#: Text bytes that are handled at once.
-BATCH_BYTES = 16 << 20
-
 RUNS = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("start", "length", "period")]))
 
 
@@ -176,15 +173,6 @@ def text_runs(numbers: np.ndarray, edges: np.ndarray, **limits: int) -> list[lis
     return found
 
 
-def _small(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Batches of up to 512 rows that end once they hold ``BATCH_BYTES`` of text."""
-    for batch in slices(batches):
-        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
-        edges = [0, *(np.flatnonzero(np.diff(total // BATCH_BYTES)) + 1).tolist(), batch.num_rows]
-        for start, stop in zip(edges, edges[1:]):
-            yield batch.slice(start, stop - start)
-
-
 def collapse_runs(docs: DataFrame, repeats: int = 4, min_words: int = 6, text: str = "text") -> DataFrame:
     """Documents with ``runs``, sorted by start and period, and the text ``collapsed`` without repetition.
 
@@ -196,7 +184,7 @@ def collapse_runs(docs: DataFrame, repeats: int = 4, min_words: int = 6, text: s
     own = [c for c in docs.columns if c.lower() not in ("runs", "collapsed")]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches, text):
+        for batch in text_slices(batches, text):
             words, numbers, edges = numbered_words(batch.column(text))
             runs = text_runs(numbers, edges, repeats=repeats, min_words=min_words)
             stay = np.ones(len(words), bool)

@@ -18,9 +18,11 @@ from ledgerflow.llm import (
     near_copies,
     packing,
     quality,
+    ranked_search,
     repeated_passages,
     sharding,
     toxicity,
+    url_filter,
 )
 
 SHARDS = 24
@@ -82,3 +84,25 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """How alike each document is to an edited version of itself and to the next document."""
     return fingerprints.version_report(read(spark, source_dir))
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to find leaked test texts."""
+    index = ranked_search.index_documents(read(spark, source_dir))
+    return ranked_search.search(index, read(spark, source_dir, "benchmark"))
+
+
+#: Parts of the web that are kept or left out by hand.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages to keep, by their addresses."""
+    pages = read(spark, source_dir, "pages").select("page_id", "url")
+    return url_filter.judge_pages(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

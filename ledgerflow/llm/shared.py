@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str, rows: int = 512, most_bytes: int = 16 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Like :func:`slices`, but a batch also ends about where its texts reach ``most_bytes``."""
+    for batch in slices(batches, rows):
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
+        edges = [0, *(np.flatnonzero(np.diff(total // most_bytes)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(edges, edges[1:]):
+            yield batch.slice(start, stop - start)
+
+
 def numbered(table: DataFrame, group: str, name: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in the new column ``name``.
 
