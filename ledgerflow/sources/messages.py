@@ -13,6 +13,7 @@ what a landing job writes and what tests use; both give the same DataFrame shape
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -23,6 +24,10 @@ from pyspark.sql import types as T
 
 from ledgerflow.functions.hexwords import HASH_PATTERN
 from ledgerflow.schemas import TOPIC_MESSAGES
+from ledgerflow.sources.folders import folder_names, write_whole
+
+#: More rows than one task publishes at once.
+TASK_ROWS = 1 << 33
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -91,11 +96,14 @@ class Topics:
         if (self.kafka_servers is None) == (self.folder is None):
             raise ValueError("give exactly one of kafka_servers or folder")
 
-    def publish(self, messages: DataFrame, topic: str) -> None:
+    def publish(self, messages: DataFrame, topic: str, once: str | None = None) -> None:
         """Append ``(key, value)`` messages to ``topic`` (batch write).
 
-        In a message folder, ``partition`` is the writing task, and offsets go on from the
-        highest one stored, so a later call has larger offsets. Kafka assigns both itself.
+        In a message folder, each call adds one folder, which readers see whole or not at all.
+        A call with the same ``once`` as an earlier one adds nothing, so a repeated micro-batch
+        leaves no second copy. ``partition`` is the writing task, and a later call has larger
+        offsets; a topic has one writer at a time. Kafka assigns partitions and offsets itself,
+        and may hold messages twice after a failure; readers keep the latest per key.
         """
         if self.kafka_servers:
             (
@@ -107,16 +115,22 @@ class Topics:
                 .save()
             )
         else:
-            folder = f"{self.folder.rstrip('/')}/{topic}"
+            spark, folder = messages.sparkSession, f"{self.folder.rstrip('/')}/{topic}"
+            earlier = [name.split("-", 1) for name in folder_names(spark, folder) if "-" in name]
+            once = once or uuid.uuid4().hex
+            if any(name == once for _, name in earlier):
+                return
+            number = max((int(count) for count, _ in earlier), default=-1) + 1
             landed = messages.select(
                 F.lit(topic).alias("topic"),
                 F.spark_partition_id().alias("partition"),
-                (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, folder)).alias("offset"),
+                # The lower bits count the rows of a task.
+                (F.monotonically_increasing_id().bitwiseAND(TASK_ROWS - 1) + number * TASK_ROWS).alias("offset"),
                 "key",
                 "value",
                 F.current_timestamp().alias("publish_time"),
             )
-            landed.write.mode("append").parquet(folder)
+            write_whole(landed, folder, f"{number}-{once}")
 
     def read(self, spark: SparkSession, topics: list[str]) -> DataFrame:
         """All retained messages of ``topics`` as a batch DataFrame."""
@@ -131,17 +145,7 @@ class Topics:
             )
             return _from_kafka(raw)
         paths = [f"{self.folder.rstrip('/')}/{t}" for t in topics]
-        return spark.read.schema(TOPIC_MESSAGES).parquet(*paths)
-
-
-def _next_offset(spark: SparkSession, folder: str) -> int:
-    try:
-        last = spark.read.schema(TOPIC_MESSAGES).parquet(folder).agg(F.max("offset")).first()[0]
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
-    return 0 if last is None else last + 1
+        return spark.read.schema(TOPIC_MESSAGES).option("recursiveFileLookup", True).parquet(*paths)
 
 
 def _from_kafka(raw: DataFrame) -> DataFrame:
@@ -183,7 +187,7 @@ class TopicStream:
                 .load()
             )
             return _from_kafka(raw)
-        reader = spark.readStream.schema(TOPIC_MESSAGES)
+        reader = spark.readStream.schema(TOPIC_MESSAGES).option("recursiveFileLookup", True)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         stream = reader.parquet(self.path)

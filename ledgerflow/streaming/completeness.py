@@ -16,9 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.sources.messages import TopicStream, decode_messages
+from ledgerflow.streaming.batches import BatchTable
 from ledgerflow.streaming.queries import StreamSettings, start_sink
 from ledgerflow.streaming.sinks import Changelog, latest_rows
 
+ARRIVALS = "block_hash string, tx_hash string, block_number bigint, declared_count bigint, arrived_at timestamp"
 _FIELDS = "hash string, number bigint, transaction_count bigint, block_hash string, block_number bigint"
 
 
@@ -57,14 +59,15 @@ def block_completeness(arrived: DataFrame) -> DataFrame:
 
 @dataclass
 class CompletenessSink:
-    """Keeps arrivals and the current state of their blocks under ``path``, a folder per micro-batch."""
+    """Keeps arrivals and the current state of their blocks under ``path``."""
 
     path: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, folder = batch.sparkSession, f"{self.path.rstrip('/')}/arrivals"
-        Changelog(folder, ("block_hash",))(batch, batch_id)
-        every = spark.read.schema(T.StructType([*batch.schema, T.StructField("batch", T.LongType())])).parquet(folder).where(F.col("batch") <= batch_id)
+        spark = batch.sparkSession
+        table = BatchTable(f"{self.path.rstrip('/')}/arrivals", ARRIVALS)
+        table.write(batch, batch_id)
+        every = table.read(spark, batch_id + 1)
         own = every.where(F.col("batch") == batch_id)
         low, high, unnumbered = own.agg(
             F.min("block_number"), F.max("block_number"), F.count_if(F.col("block_number").isNull())

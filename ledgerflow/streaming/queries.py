@@ -21,7 +21,7 @@ from ledgerflow.operators.running import expand_counts
 from ledgerflow.schemas import stored_schema
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming.decode import ALLOWED_LATENESS, ledger_stream, malformed_messages
-from ledgerflow.streaming.sinks import Changelog, latest_rows
+from ledgerflow.streaming.sinks import Changelog, batch_name, latest_rows
 from ledgerflow.streaming.state import (
     MOVING_OUTPUT,
     MOVING_STATE,
@@ -157,9 +157,9 @@ def start_publish(df: DataFrame, name: str, keys: list[str], topic: str, topics:
                   settings: StreamSettings, mode: str = "update", amount_columns: tuple[str, ...] = ()) -> StreamingQuery:
     """Publish a streaming result to ``topic`` as keyed JSON messages.
 
-    With Kafka the native Kafka sink is used; with a message folder each micro-batch is
-    appended through ``foreachBatch``. Delivery is at least once: a retried micro-batch may
-    publish its rows again, so consumers keep the latest message per key.
+    With Kafka the native Kafka sink is used, which may publish a retried micro-batch again,
+    so consumers keep the latest message per key. With a message folder each micro-batch is
+    appended through ``foreachBatch``, exactly once even if it is retried.
     """
     messages = encode_messages(df, keys, amount_columns)
     if topics.kafka_servers:
@@ -173,7 +173,8 @@ def start_publish(df: DataFrame, name: str, keys: list[str], topic: str, topics:
             .option("topic", topic)
         )
         return writer.start()
-    return start_sink(messages, name, settings, mode, lambda batch, _id: topics.publish(batch, topic))
+    place = settings.checkpoint(name)
+    return start_sink(messages, name, settings, mode, lambda batch, i: topics.publish(batch, topic, once=batch_name(place, i)))
 
 
 def start_ingest(spark: SparkSession, source: TopicStream, table: str, out_dir: str,

@@ -8,6 +8,7 @@ counts anything twice. The current result is the latest row per key.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,13 @@ class Changelog:
             written = batch.sparkSession.read.parquet(f"{self.path.rstrip('/')}/batch={batch_id}")
             if self.final_column:
                 written = written.where(F.col(self.final_column)).drop(self.final_column)
-            self.topics.publish(encode_messages(written, list(self.keys), self.amount_columns), self.topic)
+            messages = encode_messages(written, list(self.keys), self.amount_columns)
+            self.topics.publish(messages, self.topic, once=batch_name(self.path, batch_id))
+
+
+def batch_name(place: str, batch_id: int) -> str:
+    """A name for one micro-batch of the query that writes to ``place`` or has its checkpoint there."""
+    return f"{uuid.uuid5(uuid.NAMESPACE_URL, place.rstrip('/')).hex}-{batch_id}"
 
 
 def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
