@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, flows, ingest, jobs, quality, sketches, tokens
+from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, flows, ingest, jobs, lots, quality, sketches, supply, tokens
 from ledgerflow.session import work_dir
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming import completeness, replay
@@ -234,6 +234,23 @@ def token_balance_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return tokens.token_balance_history(*_tc(spark, source_dir))
 
 
+def token_balance_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the sender of each call to a valid token held of it just before the call's block."""
+    return tokens.token_balance_lookup(
+        _t(spark, source_dir, "token_transfers"), _t(spark, source_dir, "contracts"), _t(spark, source_dir, "txs")
+    )
+
+
+def match_token_lots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which receipts paid for which payments of every holder, first in, first out."""
+    return lots.match_token_lots(_t(spark, source_dir, "token_transfers"), _t(spark, source_dir, "contracts"))
+
+
+def token_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minted, burned and remaining supply and largest holder of every token, as exact text."""
+    return supply.token_supply(_t(spark, source_dir, "token_transfers"))
+
+
 def token_transfer_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transfers, senders, recipients, total and oversized count per token."""
     return tokens.token_transfer_stats(_t(spark, source_dir, "token_transfers"))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import exact_sum, negate
+from ledgerflow.functions.bigints import AMOUNT_PARTS, carried, parts, to_decimal38
 from ledgerflow.functions.timefmt import utc_date
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.endpoints import address_touches, signed_legs
 from ledgerflow.operators.normalize import canonical_transfers, canonical_txs
 from ledgerflow.operators.ranking import top_n_per_group
 from ledgerflow.operators.running import bucketed_running_sum
+from ledgerflow.operators.scan import in_ranges, running
 from ledgerflow.operators.validity import flag_valid, keep_valid
 from ledgerflow.schemas import DECIMAL38
 
@@ -189,19 +191,23 @@ def token_balance_history(transfers: DataFrame, contracts: DataFrame) -> DataFra
     """Each holder's running balance of each valid token after every block where it moved.
 
     Legs are netted per (token, holder, block) first; the running sum is split by block
-    ranges so that a very active holder never puts its whole history into one task.
+    ranges so that a very active holder never puts its whole history into one task. Sums are
+    kept in parts, so only the balances themselves must fit 38 digits.
     """
-    legs = signed_legs(counted_transfers(transfers, contracts), keep=["token_address", "block_number"])
+    legs = signed_legs(counted_transfers(transfers, contracts), keep=["token_address", "block_number", "amount"])
+    amounts = parts(F.col("amount").cast("string"), AMOUNT_PARTS)
+    signed = [F.sum(F.when(F.col("role") == "recipient", part).otherwise(-part)).alias(f"part_{i}") for i, part in enumerate(amounts)]
     per_block = (
         legs.where(F.col("address").isNotNull())
-        .groupBy("token_address", F.col("address").alias("holder_address"), "block_number")
-        .agg(exact_sum(F.col("signed_value"), "delta").alias("delta"))
+        .groupBy("token_address", F.col("address").alias("holder_address"), "block_number").agg(*signed)
     )
     bucket = F.floor(F.col("block_number") / F.lit(HISTORY_BUCKET_BLOCKS))
-    running = bucketed_running_sum(per_block, ["token_address", "holder_address"], "block_number", bucket, ["delta"])
-    return running.select(
-        "token_address", "holder_address", "block_number", F.col("delta_running").cast(DECIMAL38).alias("balance")
-    )
+    names = [f"part_{i}" for i in range(AMOUNT_PARTS)]
+    summed = bucketed_running_sum(per_block, ["token_address", "holder_address"], "block_number", bucket, names)
+    total = carried([F.col(f"{name}_running") for name in names])
+    return summed.select(
+        "token_address", "holder_address", "block_number", total.alias("total")
+    ).select("token_address", "holder_address", "block_number", to_decimal38(F.col("total"), AMOUNT_PARTS, "balance").alias("balance"))
 
 
 TOKEN_BALANCE_HISTORY_SQL = "WITH " + _TRANSFERS_SQL + f""",
@@ -219,6 +225,43 @@ FROM d
 """
 
 
+def token_balance_lookup(transfers: DataFrame, contracts: DataFrame, txs: DataFrame) -> DataFrame:
+    """What the sender of each call to a valid token held of it at the end of the block before.
+
+    Balances and calls are put in one order, calls before the balance of their own block, and
+    each call takes the last balance before it. ``moved_block`` is the block of that balance;
+    without any the balance is 0.
+    """
+    calls = keep_valid(
+        canonical_txs(txs, ["from_address", "to_address", "block_number"]).withColumnRenamed("to_address", "token_address"), contracts
+    ).select(
+        "token_address", F.coalesce("from_address", F.lit("")).alias("holder_address"), "block_number",
+        F.lit(0).alias("after"), F.col("hash").alias("transaction_hash"), F.lit(None).alias("held"),
+    )
+    held = F.struct("balance", F.col("block_number").alias("moved_block"))
+    balances = token_balance_history(transfers, contracts).select(
+        "token_address", "holder_address", "block_number",
+        F.lit(1).alias("after"), F.lit(None).cast("string").alias("transaction_hash"), held.alias("held"),
+    )
+    keys, order = ["token_address", "holder_address"], ["block_number", "after"]
+    found = running(in_ranges(balances.unionByName(calls), keys, order), keys, order, {"last": ("last", "held")})
+    return found.where("after = 0").select(
+        "transaction_hash", "token_address", F.nullif("holder_address", F.lit("")).alias("holder_address"), "block_number",
+        F.coalesce("last.balance", F.lit(0).cast(DECIMAL38)).alias("balance"), "last.moved_block",
+    )
+
+
+TOKEN_BALANCE_LOOKUP_SQL = "WITH h AS (" + TOKEN_BALANCE_HISTORY_SQL + """),
+calls AS (
+  SELECT DISTINCT lower(hash) AS transaction_hash, lower(to_address) AS token_address, lower(from_address) AS holder_address, block_number
+  FROM txs WHERE lower(to_address) IN (SELECT lower(address) FROM contracts WHERE bytecode <> '0x'))
+SELECT transaction_hash, c.token_address, c.holder_address, c.block_number,
+       coalesce(arg_max(h.balance, h.block_number), 0) AS balance, max(h.block_number) AS moved_block
+FROM calls c LEFT JOIN h ON h.token_address = c.token_address AND h.holder_address = c.holder_address AND h.block_number < c.block_number
+GROUP BY 1, 2, 3, 4
+"""
+
+
 def token_transfer_stats(transfers: DataFrame) -> DataFrame:
     """Per token (every token): transfers, distinct senders and recipients, exact total of
     the amounts that fit 38 digits (0 if none) and the number that do not."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import RAW_SCHEMAS
+from ledgerflow.session import work_dir
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -33,3 +34,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partitions:
     """
     out = df.repartition(partitions) if partitions else df.hint("rebalance")
     out.write.mode(mode).parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back, so that later steps don't repeat its work."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
