@@ -89,7 +89,7 @@ def index_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """An index of whole texts for any later queries. NULL texts have no terms."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", 4096):
+        for batch in text_slices(batches, "text", 2048):
             dictionary, owner, term, counts = term_counts(batch.column("text"))
             lengths = np.bincount(owner, counts, batch.num_rows).astype(np.int64)
             entries = sum(np.bincount(owner[counts >= often], minlength=batch.num_rows) for often in OFTEN)
