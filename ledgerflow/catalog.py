@@ -11,13 +11,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, flows, ingest, jobs, lots, quality, sketches, supply, tokens
-from ledgerflow.session import work_dir
+from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, flows, ingest, jobs, lots, quality, recovery, sketches, statements, supply, tokens
+from ledgerflow.session import ROCKSDB_PROVIDER, work_dir
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
-from ledgerflow.streaming import completeness, replay
+from ledgerflow.streaming import alerts, completeness, replay, sessions
 from ledgerflow.streaming import queries as streams
 from ledgerflow.streaming.queries import StreamSettings
-from ledgerflow.sources.tables import read_table, write_parquet
+from ledgerflow.sources.tables import read_table, stored, write_parquet
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -29,9 +29,9 @@ def _publish_and_return(spark: SparkSession, result: DataFrame, name: str, topic
     """Store a result, publish each row as a keyed message to ``topic``, return the stored rows."""
     out = work_dir(spark, name)
     write_parquet(result, f"{out}/result")
-    stored = spark.read.parquet(f"{out}/result")
-    Topics(folder=f"{out}/topics").publish(encode_messages(stored, keys, amounts), topic)
-    return stored
+    written = spark.read.parquet(f"{out}/result")
+    Topics(folder=f"{out}/topics").publish(encode_messages(written, keys, amounts), topic)
+    return written
 
 
 def _write_and_return(spark: SparkSession, result: DataFrame, name: str, folder: str) -> DataFrame:
@@ -495,6 +495,44 @@ def replay_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay.replay_report(spark, _topic_stream(source_dir), positions, work_dir(spark, "replay_stream_job"))
 
 
+def stream_outflow_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Addresses that sent away an unusually large sum within an hour; each is published once."""
+    src = _topic_stream(source_dir)
+    out = _drain(spark, "stream_outflow_alerts", lambda o, s: alerts.start_outflow_alerts(
+        spark, src, f"{o}/result", s, Topics(folder=f"{o}/topics")))
+    return alerts.read_large_outflows(spark, f"{out}/result")
+
+
+def stream_address_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bursts of activity of each address on ledger.txs."""
+    src = _topic_stream(source_dir)
+    own = spark.newSession()  # the given session may keep its streams' state elsewhere
+    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    out = _drain(spark, "stream_address_sessions", lambda o, s: sessions.start_address_sessions(own, src, f"{o}/result", s))
+    return sessions.read_address_sessions(spark, f"{out}/result")
+
+
+# Statements and recovery ----------------------------------------------------------------
+
+def address_statement(spark: SparkSession, source_dir: str, address: str | None = None) -> DataFrame:
+    """Every coin and token movement of an address, by default of the busiest sender."""
+    txs = _t(spark, source_dir, "txs")
+    path = work_dir(spark, "movements")
+    statements.store_movements(statements.movements(txs, _t(spark, source_dir, "token_transfers")), path)
+    return statements.address_statement(spark, path, address or statements.busiest_sender(txs) or "")
+
+
+def recover_missing_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks that the export lacks; they are added to the stored blocks."""
+    exported = _t(spark, source_dir, "blocks")
+    out = f"{work_dir(spark, 'recover_missing_blocks')}/blocks"
+    write_parquet(exported, out)
+    found = stored(recovery.recover_missing_blocks(
+        exported, _t(spark, source_dir, "txs"), _t(spark, source_dir, "topic_messages")), "missing-blocks")
+    recovery.add_recovered(spark, out, found)
+    return found
+
+
 # Fees and contract creations ------------------------------------------------------------
 
 def hourly_fee_caps(spark: SparkSession, source_dir: str) -> DataFrame:

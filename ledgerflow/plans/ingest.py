@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import fits_decimal38
@@ -104,12 +104,13 @@ def ingest_table(
 ) -> IngestResult:
     """Validate, store and publish one export.
 
-    The raw input is scanned twice (rejects, then stored rows); publishing and the counts
-    read the written tables, never the raw input again.
+    The raw input is scanned twice (rejects, then stored rows) and counted on the way;
+    publishing and the other counts read the written tables.
     """
     stored_path = f"{out_dir.rstrip('/')}/{table}"
     rejects_path = f"{out_dir.rstrip('/')}/rejects/{table}"
-    write_parquet(rejected_rows(raw, table), rejects_path)
+    counted = Observation()
+    write_parquet(rejected_rows(raw.observe(counted, F.count(F.lit(1)).alias("rows")), table), rejects_path)
     write_parquet(stored_rows(raw, table), stored_path)
     stored = spark.read.parquet(stored_path)
     if topics is not None:
@@ -117,7 +118,7 @@ def ingest_table(
         topics.publish(messages, TOPIC_PREFIX + table)
     return IngestResult(
         table=table,
-        rows_read=raw.count(),
+        rows_read=counted.get["rows"],
         rows_stored=stored.count(),
         rows_rejected=spark.read.parquet(rejects_path).count(),
         stored_path=stored_path,

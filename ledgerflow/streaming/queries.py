@@ -320,7 +320,7 @@ def stored_stream_table(spark: SparkSession, path: str, table: str) -> DataFrame
 
 # DuckDB statements of the final results, decoding the retained messages independently ------
 
-def _decoded_sql(table: str) -> str:
+def decoded_sql(table: str) -> str:
     schema = stored_schema(table)
     from ledgerflow.schemas import HEX_COLUMNS
     from ledgerflow.streaming.decode import TIME_FIELDS
@@ -351,10 +351,10 @@ d_{table} AS (SELECT DISTINCT ON (hash) * FROM (SELECT {', '.join(cols)} FROM m_
 """
 
 
-STREAM_INGEST_TXS_SQL = "WITH " + _decoded_sql("txs") + "SELECT * FROM d_txs"
-STREAM_INGEST_BLOCKS_SQL = "WITH " + _decoded_sql("blocks") + "SELECT * FROM d_blocks"
+STREAM_INGEST_TXS_SQL = "WITH " + decoded_sql("txs") + "SELECT * FROM d_txs"
+STREAM_INGEST_BLOCKS_SQL = "WITH " + decoded_sql("blocks") + "SELECT * FROM d_blocks"
 
-STREAM_GAS_PER_HOUR_SQL = "WITH " + _decoded_sql("txs") + """
+STREAM_GAS_PER_HOUR_SQL = "WITH " + decoded_sql("txs") + """
 SELECT strftime(timezone('UTC', block_timestamp), '%Y-%m-%d %H:00:00') AS date_hour,
        CAST(sum(gas) AS BIGINT) AS total_gas_used
 FROM d_txs WHERE block_timestamp IS NOT NULL GROUP BY 1
@@ -370,16 +370,16 @@ e AS (
   WHERE to_address IS NOT NULL AND (from_address IS NULL OR from_address <> to_address))
 """
 
-STREAM_ADDRESS_TOTAL_COUNTS_SQL = "WITH " + _decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
+STREAM_ADDRESS_TOTAL_COUNTS_SQL = "WITH " + decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
 SELECT address, CAST(sum(s) AS BIGINT) AS sent_count, CAST(sum(rc) AS BIGINT) AS received_count
 FROM e GROUP BY address
 """
 
-STREAM_DISTINCT_ADDRESSES_SQL = "WITH " + _decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
+STREAM_DISTINCT_ADDRESSES_SQL = "WITH " + decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
 SELECT DISTINCT address FROM e
 """
 
-STREAM_ADDRESS_RUNNING_COUNTS_SQL = "WITH " + _decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
+STREAM_ADDRESS_RUNNING_COUNTS_SQL = "WITH " + decoded_sql("txs") + _STREAM_TOUCHES_SQL + """
 SELECT address, block_timestamp,
        CAST(sum(s) OVER w AS BIGINT) AS sent_count, CAST(sum(rc) OVER w AS BIGINT) AS received_count
 FROM e
@@ -387,7 +387,7 @@ WINDOW w AS (PARTITION BY address ORDER BY block_timestamp ASC NULLS FIRST
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-STREAM_BLOCK_MOVING_AVERAGE_SQL = "WITH " + _decoded_sql("blocks") + """,
+STREAM_BLOCK_MOVING_AVERAGE_SQL = "WITH " + decoded_sql("blocks") + """,
 b AS (SELECT DISTINCT ON (number) number, "timestamp", transaction_count FROM d_blocks),
 f AS (
   SELECT number, "timestamp", sum(transaction_count) OVER w AS s, count(transaction_count) OVER w AS c
