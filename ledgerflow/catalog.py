@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import addresses, blocks, calls, contracts, extract, fees, flows, ingest, jobs, lots, quality, recovery, sketches, statements, supply, tokens
-from ledgerflow.session import ROCKSDB_PROVIDER, work_dir
+from ledgerflow.session import work_dir
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming import alerts, completeness, replay, sessions
 from ledgerflow.streaming import queries as streams
@@ -506,9 +506,7 @@ def stream_outflow_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_address_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bursts of activity of each address on ledger.txs."""
     src = _topic_stream(source_dir)
-    own = spark.newSession()  # the given session may keep its streams' state elsewhere
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    out = _drain(spark, "stream_address_sessions", lambda o, s: sessions.start_address_sessions(own, src, f"{o}/result", s))
+    out = _drain(spark, "stream_address_sessions", lambda o, s: sessions.start_address_sessions(spark, src, f"{o}/result", s))
     return sessions.read_address_sessions(spark, f"{out}/result")
 
 

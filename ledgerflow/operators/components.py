@@ -41,8 +41,8 @@ def _small_star(edges: DataFrame, total: int) -> DataFrame:
     return _canonical(out)
 
 
-def _settled(edges: DataFrame) -> bool:
-    """Whether every edge joins a vertex to the smallest of its component.
+def _unsettled_edges(edges: DataFrame) -> int:
+    """The number of edges, or 0 once every edge joins a vertex to the smallest of its component.
 
     Edges point to the smaller end. They form such stars when no vertex has two edges out,
     or one out and one in.
@@ -51,7 +51,8 @@ def _settled(edges: DataFrame) -> bool:
         edges.select(F.col("dst").alias("vertex"), F.lit(0).alias("out"), F.lit(1).alias("into"))
     )
     roles = ends.groupBy("vertex").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
-    return roles.where("out > 1 or (out = 1 and into = 1)").isEmpty()
+    unsettled, total = roles.agg(F.count_if((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("into") == 1))), F.sum("out")).first()
+    return total if unsettled else 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,8 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
         )
     ).checkpoint()
-    while not _settled(current):
-        total = current.count()
+    while total := _unsettled_edges(current):
         current = _small_star(_large_star(current, total), total).checkpoint()
     # In the converged star every edge joins a vertex to its component's minimum.
     oriented = current.select(F.greatest("src", "dst").alias("vertex"), F.least("src", "dst").alias("component"))

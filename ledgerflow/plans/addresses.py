@@ -264,8 +264,8 @@ def address_counterparties(txs: DataFrame) -> DataFrame:
     """Per address: the distinct other addresses it sent to and received from.
 
     Each distinct transaction with both endpoints gives the pair in both directions; a
-    self-transfer has no counterparty. Counting distinct pairs is a two-level aggregate, so
-    an address with millions of counterparties is spread over many tasks first.
+    self-transfer has no counterparty. Pairs are combined first, so an address with millions
+    of counterparties is spread over many tasks.
     """
     t = canonical_txs(txs, _ENDS).where(
         F.col("from_address").isNotNull() & F.col("to_address").isNotNull()
@@ -279,10 +279,9 @@ def address_counterparties(txs: DataFrame) -> DataFrame:
                      F.lit(False).alias("as_sender")),
         ))
     )
-    return pairs.groupBy("address").agg(
-        F.count_distinct(F.when(F.col("as_sender"), F.col("counterparty"))).alias("sent_to"),
-        F.count_distinct(F.when(~F.col("as_sender"), F.col("counterparty"))).alias("received_from"),
-        F.count_distinct("counterparty").alias("counterparties"),
+    once = pairs.groupBy("address", "counterparty").agg(F.max("as_sender").alias("sent"), F.max(~F.col("as_sender")).alias("received"))
+    return once.groupBy("address").agg(
+        F.count_if("sent").alias("sent_to"), F.count_if("received").alias("received_from"), F.count(F.lit(1)).alias("counterparties")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.normalize import canonical_transfers
+from ledgerflow.operators.skew import join_groups
 from ledgerflow.plans.tokens import ZERO_ADDRESS
 from ledgerflow.session import checkpoint_root
 
@@ -25,16 +26,20 @@ def trace_token_flow(transfers: DataFrame, source: str | None = None) -> DataFra
     the source is the busiest sender.
 
     Each round follows only the addresses that the round before reached, or reached earlier
-    than known, so a transfer is looked at again only if its sender's time has moved. Rounds
-    end when nothing changes; each is checkpointed, so a lost executor costs one round.
+    than known, so a transfer is looked at again only if its sender's time has moved. The
+    transfers of a busy sender are joined where they are. Rounds end when nothing changes;
+    each is checkpointed, so a lost executor costs one round.
     """
     checkpoint_root(transfers.sparkSession)
     columns = ["token_address", "from_address", "to_address", "block_number"]
     every = canonical_transfers(transfers, columns).checkpoint()
     source = source.lower() if source else busiest_sender(every)
     moves = every.where(~F.col("to_address").isin(source or "", ZERO_ADDRESS)).select(
-        "token_address", "from_address", F.col("to_address").alias("address"), F.struct("block_number", "log_index").alias("at")
+        F.concat("token_address", "from_address").alias("sender"), "token_address", "from_address",
+        F.col("to_address").alias("address"), F.struct("block_number", "log_index").alias("at"),
     )
+    sizes = moves.groupBy("sender").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
+    total = sizes.agg(F.sum("group_size")).first()[0] or 0
 
     def earliest(arrivals: DataFrame) -> DataFrame:
         # Of equal times the known one, which is not new, is the smaller.
@@ -44,8 +49,8 @@ def trace_token_flow(transfers: DataFrame, source: str | None = None) -> DataFra
     new, known = F.lit(True).alias("new"), F.lit(False).alias("new")
     reached = earliest(moves.where(F.col("from_address") == source).select("token_address", "address", "at", new))
     while not reached.where("new").isEmpty():
-        senders = reached.where("new").select("token_address", F.col("address").alias("from_address"), F.col("at").alias("since"))
-        onward = moves.join(senders, ["token_address", "from_address"]).where(F.col("at") > F.col("since"))
+        senders = reached.where("new").select(F.concat("token_address", "address").alias("sender"), F.col("at").alias("since"))
+        onward = join_groups(moves, senders.join(sizes, "sender"), "sender", total).where(F.col("at") > F.col("since"))
         reached = earliest(
             reached.select("token_address", "address", "at", known)
             .unionByName(onward.select("token_address", "address", "at", new))

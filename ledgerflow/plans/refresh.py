@@ -15,20 +15,35 @@ from ledgerflow.operators.endpoints import signed_legs
 from ledgerflow.plans.tokens import counted_transfers
 from ledgerflow.schemas import DECIMAL38
 from ledgerflow.session import checkpoint_root
+from ledgerflow.sources.folders import folder_names, write_whole
 from ledgerflow.streaming.queries import read_table_or_empty
 
 HOLDER = ["token_address", "holder_address"]
 TRANSFER = ["transaction_hash", "log_index"]
 
+#: Batches after which all balances are stored together, beside the given folder.
+SNAPSHOT_EVERY = 20
+
 STORED = (
     "token_address string, holder_address string, previous_balance decimal(38,0), balance decimal(38,0), "
     "transaction_hash string, log_index bigint, block_number bigint, kind string, batch bigint"
 )
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}-snapshots"
+
+
 def stored_balances(spark: SparkSession, path: str) -> DataFrame:
-    """The current balance of every holder of every token."""
-    changes = read_table_or_empty(spark, path, STORED).where("kind = 'balance'")
+    """The current balance of every holder of every token.
+
+    Reads the newest snapshot and the batches after it.
+    """
+    changes = read_table_or_empty(spark, path, STORED).where("kind = 'balance'").select(*HOLDER, "balance", "batch")
+    upto = max((int(name.removeprefix("upto=")) for name in folder_names(spark, _snapshots(path)) if "=" in name), default=None)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshots(path)}/upto={upto}").withColumn("batch", F.lit(upto).cast("long"))
+        changes = snapshot.unionByName(changes.where(F.col("batch") > upto))
     return changes.groupBy(*HOLDER).agg(F.max_by("balance", "batch").alias("balance"))
 
 
@@ -63,5 +78,7 @@ def refresh_token_balances(spark: SparkSession, path: str, transfers: DataFrame,
         new.select(*TRANSFER, "block_number", F.lit("transfer").alias("kind")), allowMissingColumns=True
     )
     rows.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("kind", "batch").parquet(path)
+    if batch % SNAPSHOT_EVERY == 0:
+        write_whole(stored_balances(spark, path), _snapshots(path), f"upto={batch}")
     written = read_table_or_empty(spark, path, STORED)
     return written.where((F.col("kind") == "balance") & (F.col("batch") == batch)).select(*HOLDER, "previous_balance", "balance")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def map_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, which states made of maps need."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def sized_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
 

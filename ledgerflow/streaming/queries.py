@@ -12,24 +12,22 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.functions.timefmt import hour_label_from_start
 from ledgerflow.operators.endpoints import address_touches
 from ledgerflow.operators.running import expand_counts
 from ledgerflow.schemas import stored_schema
+from ledgerflow.session import map_state
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming.decode import ALLOWED_LATENESS, ledger_stream, malformed_messages
 from ledgerflow.streaming.sinks import Changelog, batch_name, latest_rows
 from ledgerflow.streaming.state import (
     MOVING_OUTPUT,
-    MOVING_STATE,
     RUNNING_OUTPUT,
-    RUNNING_STATE,
+    MovingAverages,
+    RunningCounts,
     combine_touches,
-    make_moving_average_state,
-    running_counts_state,
 )
 
 MOVING_AVERAGE_PRECEDING = 5
@@ -91,7 +89,7 @@ def distinct_addresses_stream(txs: DataFrame) -> DataFrame:
 
 
 def running_counts_stream(txs: DataFrame) -> DataFrame:
-    """Upserts of (address, time) running counts; see :func:`running_counts_state`."""
+    """Upserts of (address, time) running counts; see :class:`RunningCounts`."""
     touches = address_touches(txs, keep=["block_timestamp"]).select(
         "address", _time_us("block_timestamp"), "block_timestamp",
         F.col("is_sender").cast("long").alias("sent"), F.col("is_recipient").cast("long").alias("received"),
@@ -99,9 +97,7 @@ def running_counts_stream(txs: DataFrame) -> DataFrame:
     )
     # The schema of the touches also carries the watermark of their time.
     combined = touches.mapInArrow(combine_touches, touches.schema)
-    counted = combined.groupBy("address").applyInPandasWithState(
-        running_counts_state, RUNNING_OUTPUT, RUNNING_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    counted = combined.groupBy("address").transformWithStateInPandas(RunningCounts(), RUNNING_OUTPUT, "Update", "EventTime")
     return counted.select(
         "address", _time_from_us().alias("block_timestamp"), "sent_count", "received_count", "touches", "final"
     )
@@ -136,10 +132,8 @@ def moving_average_stream(
         "transaction_count",
         "timestamp",
     ).where(F.col("block_number").isNotNull())
-    fn = make_moving_average_state(preceding, bucket_size, idle_us)
-    means = routed.groupBy("bucket").applyInPandasWithState(
-        fn, MOVING_OUTPUT, MOVING_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    averages = MovingAverages(preceding, bucket_size, idle_us)
+    means = routed.groupBy("bucket").transformWithStateInPandas(averages, MOVING_OUTPUT, "Update", "EventTime")
     return means.select("block_number", _time_from_us().alias("timestamp"), "moving_avg", "final")
 
 
@@ -226,7 +220,8 @@ def start_running_counts(spark: SparkSession, source: TopicStream, out_path: str
     df = running_counts_stream(ledger_stream(source.read(spark), "txs", lateness=settings.lateness))
     sink = Changelog(out_path, ("address", "block_timestamp"), topics, RESULT_TOPICS["running_counts"],
                      final_column="final")
-    return start_sink(df, "running_counts", settings, "update", sink)
+    with map_state(spark):
+        return start_sink(df, "running_counts", settings, "update", sink)
 
 
 def start_moving_average(spark: SparkSession, source: TopicStream, out_path: str, settings: StreamSettings,
@@ -234,7 +229,8 @@ def start_moving_average(spark: SparkSession, source: TopicStream, out_path: str
     df = moving_average_stream(ledger_stream(source.read(spark), "blocks", lateness=settings.lateness))
     sink = Changelog(out_path, ("block_number",), topics, RESULT_TOPICS["moving_average"],
                      final_column="final")
-    return start_sink(df, "moving_average", settings, "update", sink)
+    with map_state(spark):
+        return start_sink(df, "moving_average", settings, "update", sink)
 
 
 def start_stream_analytics(spark: SparkSession, source: TopicStream, out_dir: str, settings: StreamSettings,

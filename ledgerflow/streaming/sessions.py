@@ -18,7 +18,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from ledgerflow.operators.endpoints import address_touches
 from ledgerflow.plans.sqltext import plain_utc
-from ledgerflow.session import ROCKSDB_PROVIDER
+from ledgerflow.session import map_state
 from ledgerflow.sources.messages import TopicStream
 from ledgerflow.streaming.decode import ledger_stream
 from ledgerflow.streaming.queries import StreamSettings, decoded_sql, start_sink
@@ -83,9 +83,7 @@ class Sessions(StatefulProcessor):
 
 
 def start_address_sessions(spark: SparkSession, source: TopicStream, path: str, settings: StreamSettings) -> StreamingQuery:
-    """Keep the sessions of every address up to date; the session must keep its state in RocksDB."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass") != ROCKSDB_PROVIDER:
-        raise ValueError("sessions need build_session(rocksdb_state=True)")
+    """Keep the sessions of every address up to date."""
     txs = ledger_stream(source.read(spark), "txs", lateness=settings.lateness).where("block_timestamp is not null")
     zero = F.lit(0).cast("long")
     touches = address_touches(txs, keep=["block_timestamp"]).select(
@@ -95,7 +93,8 @@ def start_address_sessions(spark: SparkSession, source: TopicStream, path: str,
     # A busy address sends its group one row for each time and task.
     combined = touches.mapInArrow(combine_touches, touches.schema)
     sessions = combined.groupBy("address").transformWithStateInPandas(Sessions(), OUTPUT, "Update", "EventTime")
-    return start_sink(sessions, "address_sessions", settings, "update", Changelog(path, ("address", "start_us")))
+    with map_state(spark):
+        return start_sink(sessions, "address_sessions", settings, "update", Changelog(path, ("address", "start_us")))
 
 
 def read_address_sessions(spark: SparkSession, path: str) -> DataFrame:

@@ -1,21 +1,19 @@
-"""Per-key state for ``applyInPandasWithState``.
+"""Per-key state of the ordered stream results.
 
-Both functions keep only what future rows can still change: rows newer than the watermark
-stay pending and are re-emitted (as upserts) when something arrives before them; rows at
-or behind the watermark are folded into compact totals and dropped from state.
+Both processors keep only what future rows can still change: rows newer than the watermark
+stay pending and are emitted again (as upserts) when something arrives before them; rows at
+or behind it are folded or marked final. State is a map with an entry for each time or
+block, so a micro-batch writes the entries it touches, however many a key has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
-
-_US = 1_000_000
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 RUNNING_OUTPUT = T.StructType([
     T.StructField("address", T.StringType()),
@@ -26,16 +24,6 @@ RUNNING_OUTPUT = T.StructType([
     T.StructField("final", T.BooleanType()),
 ])
 
-RUNNING_STATE = T.StructType([
-    T.StructField("final_sent", T.LongType()),
-    T.StructField("final_received", T.LongType()),
-    T.StructField("final_until_us", T.LongType()),
-    T.StructField("pending_us", T.ArrayType(T.LongType())),
-    T.StructField("pending_sent", T.ArrayType(T.LongType())),
-    T.StructField("pending_received", T.ArrayType(T.LongType())),
-    T.StructField("pending_touches", T.ArrayType(T.LongType())),
-])
-
 
 #: Rows that a task collects before it combines them.
 COMBINED_ROWS = 200_000
@@ -67,8 +55,13 @@ def combine_touches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from combined(held)
 
 
-def running_counts_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Running sent/received counts of one address.
+def _next_timer(wanted_us: int, watermark_us: int) -> int:
+    """The first millisecond after both times."""
+    return max(wanted_us, watermark_us) // 1000 + 1
+
+
+class RunningCounts(StatefulProcessor):
+    """Running sent and received counts of one address.
 
     Input rows: ``sent``, ``received`` and ``touches`` at ``time_us`` (event time in epoch
     microseconds), as :func:`combine_touches` counts them. Output rows: one per changed
@@ -77,55 +70,50 @@ def running_counts_state(key: tuple, batches: Iterator[pd.DataFrame], state: Gro
     time (no touch at or before it can still arrive); each (address, time) is emitted final
     exactly once, after any provisional versions.
     """
-    address = key[0]
-    if state.exists:
-        fs, fr, until, p_us, p_s, p_r, p_n = state.get
-        pending = {int(t): [int(s), int(r), int(n)] for t, s, r, n in zip(p_us, p_s, p_r, p_n)}
-    else:
-        fs, fr, until, pending = 0, 0, None, {}
-    earliest_change = None
-    if not state.hasTimedOut:
-        for pdf in batches:
-            if pdf.empty:
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.folded = handle.getValueState("folded", "sent long, received long")
+        self.pending = handle.getMapState("pending", "time_us long", "sent long, received long, touches long")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new: dict[int, tuple[int, int, int]] = {}
+        for frame in rows:
+            for t, *counts in frame[["time_us", *_COUNTS]].astype("int64").itertuples(index=False):
+                new[t] = tuple(a + b for a, b in zip(new.get(t, (0, 0, 0)), counts))
+        yield self._emit(key[0], new, timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self._emit(key[0], {}, timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def _emit(self, address: str, new: dict[int, tuple[int, int, int]], watermark_us: int) -> pd.DataFrame:
+        pending = {int(t[0]): tuple(map(int, counts)) for t, counts in self.pending.iterator()}
+        stored = set(pending)
+        for t, counts in new.items():
+            pending[t] = tuple(a + b for a, b in zip(pending.get(t, (0, 0, 0)), counts))
+        folded = self.folded.get() if self.folded.exists() else (0, 0)
+        sent, received = map(int, folded)
+        out, passed = [], False
+        for t in sorted(pending):
+            s, r, n = pending[t]
+            sent, received = sent + s, received + r
+            if t <= watermark_us:
+                out.append((address, t, sent, received, n, True))
+                self.folded.update((sent, received))
+                if t in stored:
+                    self.pending.removeKey((t,))
                 continue
-            frame = pd.DataFrame({
-                "us": pdf["time_us"].astype("int64"),
-                "s": pdf["sent"].astype("int64"),
-                "r": pdf["received"].astype("int64"),
-                "n": pdf["touches"].astype("int64"),
-            })
-            grouped = frame.groupby("us").sum()
-            for t, row in grouped.iterrows():
-                t = int(t)
-                entry = pending.setdefault(t, [0, 0, 0])
-                entry[0] += int(row["s"])
-                entry[1] += int(row["r"])
-                entry[2] += int(row["n"])
-                earliest_change = t if earliest_change is None else min(earliest_change, t)
-    out = []
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    s_run, r_run = fs, fr
-    for t in sorted(pending):
-        s, r, n = pending[t]
-        s_run += s
-        r_run += r
-        if t <= watermark_us:
-            out.append((address, t, s_run, r_run, n, True))
-        elif earliest_change is not None and t >= earliest_change:
-            out.append((address, t, s_run, r_run, n, False))
-    for t in sorted(pending):
-        if t <= watermark_us:
-            s, r, _ = pending.pop(t)
-            fs, fr, until = fs + s, fr + r, t
-    times = sorted(pending)
-    state.update((
-        fs, fr, until, times,
-        [pending[t][0] for t in times], [pending[t][1] for t in times], [pending[t][2] for t in times],
-    ))
-    if times:
-        state.setTimeoutTimestamp(max(times[-1] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in RUNNING_OUTPUT.fields])
+            passed = passed or t in new
+            if passed:
+                out.append((address, t, sent, received, n, False))
+            if t in new:
+                self.pending.updateValue((t,), (s, r, n))
+        if new and max(pending) > watermark_us:
+            self.handle.registerTimer(_next_timer(max(pending), watermark_us))
+        return pd.DataFrame(out, columns=RUNNING_OUTPUT.names)
+
+    def close(self) -> None:
+        pass
 
 
 MOVING_OUTPUT = T.StructType([
@@ -135,21 +123,13 @@ MOVING_OUTPUT = T.StructType([
     T.StructField("final", T.BooleanType()),
 ])
 
-MOVING_STATE = T.StructType([
-    T.StructField("numbers", T.ArrayType(T.LongType())),
-    T.StructField("times_us", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.DoubleType())),
-    T.StructField("finals", T.ArrayType(T.LongType())),
-    T.StructField("max_us", T.LongType()),
-])
-
 
 def _half_up_mean(total: int, count: int) -> float:
     return float((200 * total + count) // (2 * count)) / 100.0
 
 
-def make_moving_average_state(preceding: int, bucket_size: int, idle_us: int):
-    """State function for the moving average of one bucket of block numbers.
+class MovingAverages(StatefulProcessor):
+    """The moving averages of one bucket of block numbers.
 
     Input rows: blocks of the bucket and copies of the last ``preceding`` blocks of the
     bucket before it (``block_number``, ``time_us`` in epoch microseconds, ``transaction_count``).
@@ -160,54 +140,51 @@ def make_moving_average_state(preceding: int, bucket_size: int, idle_us: int):
     the bucket's blocks are final and the watermark is ``idle_us`` past its newest block.
     """
 
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bucket = int(key[0])
-        blocks: dict[int, tuple[int, float]] = {}
-        finals: set[int] = set()
-        max_us = None
-        if state.exists:
-            numbers, times, counts, done, max_us = state.get
-            blocks = {int(n): (int(t), float(c)) for n, t, c in zip(numbers, times, counts)}
-            finals = {int(n) for n in done}
-        changed: set[int] = set()
-        if not state.hasTimedOut:
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                us = pdf["time_us"].astype("int64")
-                counts = pdf["transaction_count"].astype("float64")
-                for n, t, c in zip(pdf["block_number"].astype("int64"), us, counts):
-                    n = int(n)
-                    if n in blocks:
-                        continue
-                    blocks[n] = (int(t), float(c))
-                    max_us = int(t) if max_us is None else max(max_us, int(t))
-                    changed.update(range(n, n + preceding + 1))
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        out = []
-        own = [n for n in sorted(blocks) if n // bucket_size == bucket and n not in finals]
-        for n in own:
-            becomes_final = blocks[n][0] <= watermark_us
-            if n not in changed and not becomes_final:
+    def __init__(self, preceding: int, bucket_size: int, idle_us: int):
+        self.preceding, self.bucket_size, self.idle_us = preceding, bucket_size, idle_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.blocks = handle.getMapState("blocks", "number long", "time_us long, transaction_count long, final boolean")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = {}
+        for frame in rows:
+            for number, t, count in zip(frame["block_number"], frame["time_us"], frame["transaction_count"]):
+                new.setdefault(int(number), (int(t), None if pd.isna(count) else int(count), False))
+        yield self._emit(int(key[0]), new, timerValues.getCurrentWatermarkInMs() * 1000, expired=False)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self._emit(int(key[0]), {}, timerValues.getCurrentWatermarkInMs() * 1000, expired=True)
+
+    def _emit(self, bucket: int, new: dict[int, tuple], watermark_us: int, expired: bool) -> pd.DataFrame:
+        blocks = {int(number[0]): tuple(value) for number, value in self.blocks.iterator()}
+        new = {number: value for number, value in new.items() if number not in blocks}
+        blocks |= new
+        changed = {n for number in new for n in range(number, number + self.preceding + 1)}
+        out, touched, waiting = [], set(new), []
+        for n in sorted(blocks):
+            t, count, final = blocks[n]
+            if final or n // self.bucket_size != bucket:
                 continue
-            frame_counts = [blocks[m][1] for m in range(n - preceding, n + 1) if m in blocks]
-            present = [c for c in frame_counts if not np.isnan(c)]
-            mean = _half_up_mean(int(sum(present)), len(present)) if present else None
-            out.append((n, blocks[n][0], mean, becomes_final))
-            if becomes_final:
-                finals.add(n)
-        waiting = [blocks[n][0] for n in own if n not in finals]
-        if state.hasTimedOut and not waiting and max_us is not None and watermark_us > max_us + idle_us:
-            state.remove()
+            final = t <= watermark_us
+            if final or n in changed:
+                frame = [blocks[m][1] for m in range(n - self.preceding, n + 1) if m in blocks]
+                present = [c for c in frame if c is not None]
+                out.append((n, t, _half_up_mean(sum(present), len(present)) if present else None, final))
+            if final:
+                blocks[n] = (t, count, True)
+                touched.add(n)
+            else:
+                waiting.append(t)
+        newest = max((value[0] for value in blocks.values()), default=watermark_us)
+        if expired and not waiting and watermark_us > newest + self.idle_us:
+            self.blocks.clear()
         else:
-            numbers = sorted(blocks)
-            state.update((numbers, [blocks[n][0] for n in numbers], [blocks[n][1] for n in numbers],
-                          sorted(finals), max_us))
-            if waiting:
-                state.setTimeoutTimestamp(max(min(waiting) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-            elif max_us is not None:
-                state.setTimeoutTimestamp(max((max_us + idle_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in MOVING_OUTPUT.fields])
-
-    return fn
+            for n in touched:
+                self.blocks.updateValue((n,), blocks[n])
+            self.handle.registerTimer(_next_timer(min(waiting) if waiting else newest + self.idle_us, watermark_us))
+        return pd.DataFrame(out, columns=MOVING_OUTPUT.names)
+
+    def close(self) -> None:
+        pass

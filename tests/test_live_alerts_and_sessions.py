@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerflow.session import ROCKSDB_PROVIDER
 from ledgerflow.sources.messages import Topics, TopicStream
 from ledgerflow.streaming import alerts, sessions
 from ledgerflow.streaming.queries import StreamSettings
@@ -97,19 +96,11 @@ def test_an_alert_goes_out_once_even_after_a_crash(spark, tmp_path, monkeypatch)
     assert sorted((alert["address"], alert["date_hour"]) for alert in published) == sorted(expected)
 
 
-@pytest.fixture()
-def rocksdb(spark):
-    own = spark.newSession()
-    own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    own.conf.set("spark.sql.shuffle.partitions", "2")
-    return own
-
-
-def test_sessions_equal_those_of_all_transactions_in_order(rocksdb, tmp_path):
+def test_sessions_equal_those_of_all_transactions_in_order(spark, tmp_path):
     txs = _txs(3, 150)
     source = TopicStream(path=str(tmp_path / "landing"), max_files_per_trigger=1)
     settings, out = StreamSettings(str(tmp_path / "checkpoints"), {"availableNow": True}), str(tmp_path / "out")
-    _feed(tmp_path, txs, lambda: sessions.start_address_sessions(rocksdb, source, out, settings).awaitTermination())
+    _feed(tmp_path, txs, lambda: sessions.start_address_sessions(spark, source, out, settings).awaitTermination())
     times, expected = defaultdict(list), []
     for tx in txs:
         for address in {tx["from_address"], tx["to_address"]}:
@@ -121,12 +112,7 @@ def test_sessions_equal_those_of_all_transactions_in_order(rocksdb, tmp_path):
             if i == len(found) or found[i] - found[i - 1] >= dt.timedelta(minutes=5):
                 expected.append((address, found[begin], found[i - 1], i - begin))
                 begin = i
-    assert sorted(map(tuple, sessions.read_address_sessions(rocksdb, out).collect())) == sorted(expected)
-
-
-def test_sessions_need_a_store_for_their_state(spark, tmp_path):
-    with pytest.raises(ValueError, match="rocksdb_state"):
-        sessions.start_address_sessions(spark, TopicStream(path=str(tmp_path)), str(tmp_path), StreamSettings(str(tmp_path)))
+    assert sorted(map(tuple, sessions.read_address_sessions(spark, out).collect())) == sorted(expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -12,6 +12,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
+from ledgerflow.plans import refresh
 from ledgerflow.plans.flows import trace_token_flow
 from ledgerflow.plans.refresh import refresh_token_balances, stored_balances
 from ledgerflow.schemas import RAW_SCHEMAS, TOPIC_MESSAGES
@@ -35,7 +36,9 @@ def _transfers(spark, *rows):
     return spark.createDataFrame([tuple(r[c] for c in RAW_SCHEMAS["token_transfers"].names) for r in named], RAW_SCHEMAS["token_transfers"])
 
 
-def test_balances_change_once_per_transfer(spark):
+@pytest.mark.parametrize("snapshot_every", [2, 20])
+def test_balances_change_once_per_transfer(spark, monkeypatch, snapshot_every):
+    monkeypatch.setattr(refresh, "SNAPSHOT_EVERY", snapshot_every)
     contracts = spark.createDataFrame([("0xt", "0x60")], "address string, bytecode string")
     path = f"{work_dir(spark, 'refresh-test')}/balances"
     load = lambda *rows: {tuple(r)[1:] for r in refresh_token_balances(spark, path, _transfers(spark, *rows), contracts).collect()}
