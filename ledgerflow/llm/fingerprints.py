@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +30,11 @@ BLOCK, WIDTHS = 8, [9, 18, 36, 72, 144, 288]
 #: Times that single digests are looked for in a table; long chains of them are rare.
 PEELS = 10
 
-#: Documents that are put in order together.
-ORDERED = 1024
+#: A digest that two versions don't share, and which of them has it: 1 the first, -1 the second.
+DIFFERENCE = "array<struct<n:int,d:bigint>>"
+
+#: Documents that are put in order together, and the most such ranges; beyond that they grow.
+ORDERED, RANGES = 1024, 5000
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -76,19 +80,22 @@ def sketch(digests: Column, width: Column) -> Column:
 
 
 def differing(one: Column, other: Column, width: Column) -> Column:
-    """How many digests only the one or only the other table has; NULL if they can't be recovered."""
+    """The digests ``d`` that only the one (``n`` = 1) or only the other table has (-1).
+
+    NULL if they can't be recovered from tables of this size.
+    """
     difference = F.zip_with(
         one, other,
         lambda a, b: F.struct((a["n"] - b["n"]).alias("n"), a["d"].bitwiseXOR(b["d"]).alias("d"), a["c"].bitwiseXOR(b["c"]).alias("c")),
     )
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(difference.alias("cells"), F.array().cast(DIFFERENCE).alias("found"))
 
     def take_out(state: Column, single: Column) -> Column:
         return _with(
             F.array_distinct(F.transform(single, lambda x: _item(x["n"], x["d"], width))),
             lambda items: F.struct(
                 F.transform(state["cells"], lambda cell, at: _combine(cell, items, at, -1)).alias("cells"),
-                (state["found"] + F.size(items)).alias("found"),
+                F.concat(state["found"], F.transform(items, lambda x: F.struct(x["n"].alias("n"), x["d"].alias("d")))).alias("found"),
             ),
         )
 
@@ -103,32 +110,40 @@ def differing(one: Column, other: Column, width: Column) -> Column:
 
 
 def differing_in_blocks(one: Column, other: Column) -> Column:
-    """The same for whole sets of digests, by tables that grow for the blocks that need it."""
-    blocks = F.ceil(F.greatest(F.size(one), F.size(other), F.lit(1)) / BLOCK).cast("int")
+    """The same for whole sets of digests, by tables that grow for the blocks that need it.
 
-    def block(number: Column) -> Column:
-        part = lambda digests: F.filter(digests, lambda d: F.pmod(d, blocks) == number)
-        attempt = lambda mine, others, width: differing(sketch(mine, width), sketch(others, width), width)
-        return _with(
-            F.struct(part(one).alias("a"), part(other).alias("b")),
-            lambda x: F.aggregate(
-                F.array(*map(F.lit, WIDTHS)), F.lit(None).cast("int"), lambda found, width: F.coalesce(found, attempt(x["a"], x["b"], width))
-            ),
-        )
+    Digests are dealt to groups first and then to the blocks of their group, so each is
+    looked at a few times only, even in a very long text.
+    """
+    # As many groups as a group has blocks.
+    side = F.ceil(F.sqrt(F.greatest(F.size(one), F.size(other), F.lit(1)) / BLOCK)).cast("int")
+    numbers = F.sequence(F.lit(0), side - 1)
+
+    def split(pair: Column, place: Callable[[Column], Column]) -> Column:
+        """The pair of sets in parts that have one place each."""
+        part = lambda digests, number: F.filter(digests, lambda d: F.pmod(place(d), side) == number)
+        return F.transform(numbers, lambda i: F.struct(part(pair["a"], i).alias("a"), part(pair["b"], i).alias("b")))
+
+    def recover(pair: Column) -> Column:
+        attempt = lambda width: differing(sketch(pair["a"], width), sketch(pair["b"], width), width)
+        found = F.aggregate(F.array(*map(F.lit, WIDTHS)), F.lit(None).cast(DIFFERENCE), lambda found, width: F.coalesce(found, attempt(width)))
+        only = lambda left, right, n: F.transform(F.array_except(left, right), lambda d: F.struct(F.lit(n).alias("n"), d.alias("d")))
+        return F.coalesce(found, F.concat(only(pair["a"], pair["b"], 1), only(pair["b"], pair["a"], -1)))
 
-    counts = F.transform(F.sequence(F.lit(0), blocks - 1), block)
-    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+    groups = split(F.struct(one.alias("a"), other.alias("b")), lambda d: d)
+    in_group = lambda group: F.flatten(F.transform(split(group, lambda d: F.shiftrightunsigned(d, 32)), recover))
+    return F.flatten(F.transform(groups, in_group))
 
 
 def likeness(one: Column, other: Column, one_sketch: Column, other_sketch: Column) -> Column:
     """Twice the shared paragraphs over all paragraphs, from 0 to 1; two empty texts are alike.
 
     The fingerprints themselves are compared first; they suffice for versions that differ
-    little. The chance that no larger table suffices is under 1e-15, and gives NULL.
+    little.
     """
     total = F.size(one) + F.size(other)
     apart = F.coalesce(differing(one_sketch, other_sketch, F.lit(WIDTH)), differing_in_blocks(one, other))
-    return F.when(total == 0, 1.0).otherwise(1 - apart / total)
+    return F.when(total == 0, 1.0).otherwise(1 - F.size(apart) / total)
 
 
 def fingerprint_text(cells: Column) -> Column:
@@ -139,16 +154,20 @@ def following_texts(docs: DataFrame, measures: Callable[[Column, Column, Column,
     """``doc_id`` and the measures of each text, its digests, and those of the next document.
 
     ``docs`` has ``doc_id`` and ``text``; the next document is the one with the next smaller
-    id, and the largest follows the smallest. Ranges of ids are sorted each for itself, and
-    the last document of a range then meets the first of the next one. Equal ids are in the
-    order of their texts, and NULL ids come last.
+    id, and the largest follows the smallest. Ranges of ids that hold about equally many
+    documents are sorted each for itself, and the last document of a range then meets the
+    first of the next one. Equal ids are in the order of their texts, and NULL ids come last.
     """
-    count, low, high = docs.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
-    low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * ORDERED // max(1, count))
-    from_top = F.lit(high) - F.coalesce("doc_id", F.lit(low))
+    count = docs.count()
+    ranges = min(RANGES, count // ORDERED + 1)
+    cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 20 * RANGES)).first()[0] or [0]
+    # Minus the id, since the largest comes first; NULL ids join the last range.
+    place = Bucketizer(splits=[float("-inf"), *sorted({-float(cut) for cut in cuts}), float("inf")], inputCol="from_top", outputCol="range")
     order = Window.partitionBy("range").orderBy(F.col("doc_id").desc_nulls_last(), "text")
-    ranged = docs.select("doc_id", "text", paragraph_digests(F.col("text")).alias("digests"), F.floor(from_top / width).alias("range"))
+    from_top = F.coalesce(-F.col("doc_id").cast("double"), F.lit(float("inf")))
+    ranged = place.transform(
+        docs.select("doc_id", "text", paragraph_digests(F.col("text")).alias("digests"), from_top.alias("from_top"))
+    ).drop("from_top")
     paired = ranged.select(
         "*", F.lead("text").over(order).alias("next_text"), F.lead("digests").over(order).alias("next_digests"),
         (F.row_number().over(order) == 1).alias("first"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -236,17 +237,36 @@ def test_fingerprints_recover_what_two_versions_share(docs, rows, none):
         half = len(text) // 2
         expected[i, len(text), _sha(text[: len(text) - half] + following[:half])] += 1
     assert Counter((r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in result) == expected
-    assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in result)
+    paragraphs = lambda text: set(re.findall(fingerprints.PARAGRAPH, text))
+    alike = lambda a, b: 1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1
+    near = Counter()
+    for at, (i, text) in enumerate(order):
+        text, following = text or "", order[(at + 1) % len(order)][1] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        near[i, *(round(alike(paragraphs(text), paragraphs(x)), 9) for x in (edited, following))] += 1
+    assert Counter((r["doc_id"], round(r["near_edited"], 9), round(r["near_next"], 9)) for r in result) == near
     assert len({r["fingerprint"] for r in result if r["doc_id"] == 3}) == 1
     assert fingerprints.version_report(none).count() == 0
 
 
-def test_differing_digests_are_counted_exactly(spark):
-    for shared, one, other in [(0, 0, 0), (5, 0, 0), (300, 1, 2), (50, 40, 70), (0, 200, 1)]:
+def test_differing_digests_are_recovered_with_their_side(spark):
+    for shared, one, other in [(0, 0, 0), (5, 0, 0), (300, 1, 2), (50, 40, 70), (0, 200, 1), (3000, 9, 0)]:
         sides = [[*range(shared), *range(10**6 * k, 10**6 * k + n)] for k, n in ((1, one), (2, other))]
         row = spark.createDataFrame([sides], "a array<long>, b array<long>")
         hashed = row.select(*(F.transform(c, lambda x: F.xxhash64(x)).alias(c) for c in "ab"))
-        assert hashed.select(fingerprints.differing_in_blocks(F.col("a"), F.col("b"))).first()[0] == one + other
+        a, b, found = hashed.select("a", "b", fingerprints.differing_in_blocks(F.col("a"), F.col("b"))).first()
+        assert {(x["n"], x["d"]) for x in found} == {(1, d) for d in set(a) - set(b)} | {(-1, d) for d in set(b) - set(a)}
+        assert len(found) == one + other
+
+
+def test_one_far_off_id_does_not_gather_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "ORDERED", 10)
+    rows = [(i, f"text {i}") for i in range(200)] + [(10**15, "far"), (None, "none"), (7, "again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    paired = fingerprints.following_texts(docs, lambda own, _, following, __: [own.alias("own"), following.alias("following")]).collect()
+    order = [text for _, text in sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))]
+    assert {row["own"]: row["following"] for row in paired} == dict(zip(order, order[1:] + order[:1]))
 
 
 def test_classifiers_on_held_out_documents(spark):
