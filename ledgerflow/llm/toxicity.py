@@ -26,9 +26,12 @@ from ledgerflow.llm.shared import slices, stored
 TOKEN = re.compile(r"\w+|[\"“”„«»]")
 QUOTES = frozenset("\"“”„«»")
 
-#: Lengths of the word beginnings that the lexicon may hold.
+#: Lengths of the word beginnings that the lexicon may hold. Shorter words are entries as a whole.
 STEMS = range(4, 8)
 
+#: Stands after a word, and after an entry that must be a whole word.
+END = " "
+
 #: Words to each side of a match that are its context.
 WINDOW = 8
 
@@ -108,7 +111,7 @@ class Matcher(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         state, exact, misspelled = 0, 0.0, 0.0
-        for letter in word:
+        for letter in word + END:
             known = self.moves[state].get(letter)
             state = self.move(state, letter) if known is None else known
             if not self.sets[state]:
@@ -152,7 +155,9 @@ def learn_lexicon(sample: DataFrame, evidence: float = 25.0, lift: float = 5.0,
         for batch in slices(batches):
             words, holders = (Counter(), Counter()), Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                stems = [word[:n] for word in set(TOKEN.findall(text.lower())) for n in STEMS if len(word) >= n]
+                found = set(TOKEN.findall(text.lower()))
+                stems = [word[:n] for word in found for n in STEMS if len(word) >= n]
+                stems += [word + END for word in found if len(word) < STEMS[0] and word not in QUOTES]
                 words[label > 0].update(stems)
                 if label > 0:
                     holders.update(set(stems))

@@ -290,3 +290,12 @@ def test_classifiers_on_held_out_documents(spark):
 def test_misspelled_words_match_within_one_letter():
     matcher = toxicity.Matcher({"idiot": 2.0, "scum": 1.0})
     assert [matcher[w] for w in ("idiot", "idiots", "idi0t", "idot", "iidiot", "idxxt", "scum", "scam", "")] == [2, 2, -2, -2, -2, 0, 1, 0, 0]
+
+
+def test_short_insults_are_learned_as_whole_words(spark):
+    draw = random.Random(4)
+    rows = [(f"{_words(i, 30)}{' you zug' * (i % 3 == 0)} {draw.choice(['zugal', 'azug', 'zu'])} {_words(i + 900, 20)}", int(i % 3 == 0)) for i in range(150)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label long"))
+    assert "zug " in model.lexicon
+    matcher = toxicity.Matcher(model.lexicon)
+    assert matcher["zug"] > 0 and not matcher["zugal"] and not matcher["azug"] and not matcher["zu"]
