@@ -51,7 +51,7 @@ def next_number(df: DataFrame, number: str, bucket_size: int = DEFAULT_BUCKET) -
     # One row per non-empty bucket: small even for long chains.
     following = Window.orderBy("_bucket").rowsBetween(1, 1)
     firsts = firsts.select("_bucket", F.first("_first").over(following).alias("_next_first"))
-    return data.join(F.broadcast(firsts), "_bucket").select(
+    return data.join(firsts, "_bucket").select(
         *df.columns, F.coalesce(F.col("_lead"), F.col("_next_first")).alias(f"next_{number}")
     )
 
