@@ -6,6 +6,7 @@ in addresses that go along with blocked pages are mined from the pages those rul
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,10 +20,6 @@ from ledgerflow.llm.shared import stored, unused
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Words of an address that mining looks at. An address has at most 2**10 combinations of them,
-#: so no more than 2**10 / ``min_support`` combinations can be frequent.
-MINED_WORDS = 10
-
 #: Stands for a blocked page among the words; no address has a word with a space.
 BLOCKED = "is blocked"
 
@@ -60,20 +57,35 @@ def mine_blocked_words(pages: DataFrame, min_support: float, min_confidence: flo
     ``pages`` has ``words`` and ``blocked`` (NULL where no rule decided, which speaks against a
     combination as an allowed page does). Only smallest combinations are returned: one that
     holds another of them adds nothing.
+
+    All words of an address count. The number of combinations doubles with each word, so words
+    that can't matter in one are left out before: those with too few blocked pages, those that
+    suffice alone, and all but one of those that are on exactly the same pages.
     """
-    baskets = stored(
-        pages.select(F.slice("words", 1, MINED_WORDS).alias("words"), F.coalesce("blocked", F.lit(False)).alias("blocked"))
-        .select(F.when(F.col("blocked"), F.array_append("words", BLOCKED)).otherwise(F.col("words")).alias("items")),
-        "address-words",
+    marked = stored(pages.select("words", F.coalesce("blocked", F.lit(False)).alias("blocked")), "address-words")
+    least = max(1, math.ceil(min_support * marked.count()))
+    # Pages with equal words have the same hash, so equal sums mean the same pages.
+    each = marked.select(F.explode("words").alias("word"), "blocked", F.xxhash64("words").cast("decimal(20,0)").alias("page"))
+    counts = each.groupBy("word").agg(
+        F.count(F.lit(1)).alias("found"), F.count_if("blocked").alias("found_blocked"), F.sum("page").alias("where_found")
     )
-    if baskets.isEmpty():
-        return []
+    smallest: list[tuple[list[str], float]] = []
+    combined: dict[tuple, str] = {}
+    for row in sorted(counts.where(F.col("found_blocked") >= least).collect(), key=lambda row: row["word"]):
+        confidence = row["found_blocked"] / row["found"]
+        if confidence >= min_confidence:
+            smallest.append(([row["word"]], confidence))
+        else:
+            combined.setdefault((row["found"], row["where_found"]), row["word"])
+    if len(combined) < 2:
+        return smallest
+    words = F.filter("words", lambda word: word.isin(list(combined.values())))
+    baskets = marked.select(F.when(F.col("blocked"), F.array_append(words, BLOCKED)).otherwise(words).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select("antecedent", "confidence")
-    smallest: list[tuple[list[str], float]] = []
-    for words, confidence in sorted(rules.collect(), key=lambda rule: (len(rule[0]), sorted(rule[0]))):
-        if not any(set(known) <= set(words) for known, _ in smallest):
-            smallest.append((sorted(words), confidence))
+    for found, confidence in sorted(rules.collect(), key=lambda rule: (len(rule[0]), sorted(rule[0]))):
+        if not any(set(known) <= set(found) for known, _ in smallest):
+            smallest.append((sorted(found), confidence))
     return smallest
 
 
