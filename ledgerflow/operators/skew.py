@@ -1,4 +1,4 @@
-"""Joins that stay spread out when one key holds a large share of the rows."""
+"""Joins that stay spread out when one key holds a large share of the rows, or leave rows in place."""
 
 from __future__ import annotations
 
@@ -19,3 +19,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int, size:
     hot = F.broadcast(groups.where(F.col(size) * HOT_SHARE > total))
     rest = groups.where(F.col(size) * HOT_SHARE <= total)
     return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(rest, key))
+
+
+def placed_by(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, checkpointed and distributed by ``key``: joins by it shuffle the other side only.
+
+    Adaptive execution would forget how they are distributed, so it is off while they are written.
+    """
+    spark, name = rows.sparkSession, "spark.sql.adaptive.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key).checkpoint()
+    finally:
+        spark.conf.set(name, before)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.normalize import canonical_transfers
-from ledgerflow.operators.skew import join_groups
+from ledgerflow.operators.skew import HOT_SHARE, join_groups, placed_by
 from ledgerflow.plans.tokens import ZERO_ADDRESS
 from ledgerflow.session import checkpoint_root
 
@@ -25,21 +25,31 @@ def trace_token_flow(transfers: DataFrame, source: str | None = None) -> DataFra
     in the same token by an earlier transfer. The zero address passes nothing on. By default
     the source is the busiest sender.
 
-    Each round follows only the addresses that the round before reached, or reached earlier
-    than known, so a transfer is looked at again only if its sender's time has moved. The
-    transfers of a busy sender are joined where they are. Rounds end when nothing changes;
-    each is checkpointed, so a lost executor costs one round.
+    Only transfers that can matter take part: those of tokens that the source sent, from its
+    first transfer of them on. They are distributed by sender once, and stay there: a round
+    moves only the addresses that the round before reached, or reached earlier than known.
+    The transfers of a busy sender stay spread out. Rounds end when nothing changes; each is
+    checkpointed, so a lost executor costs one round.
     """
     checkpoint_root(transfers.sparkSession)
     columns = ["token_address", "from_address", "to_address", "block_number"]
     every = canonical_transfers(transfers, columns).checkpoint()
     source = source.lower() if source else busiest_sender(every)
     moves = every.where(~F.col("to_address").isin(source or "", ZERO_ADDRESS)).select(
-        F.concat("token_address", "from_address").alias("sender"), "token_address", "from_address",
-        F.col("to_address").alias("address"), F.struct("block_number", "log_index").alias("at"),
+        "token_address", "from_address", F.col("to_address").alias("address"), F.struct("block_number", "log_index").alias("at")
     )
-    sizes = moves.groupBy("sender").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
-    total = sizes.agg(F.sum("group_size")).first()[0] or 0
+    sent = F.col("from_address") == source
+    tokens = moves.groupBy("token_address").agg(F.count(F.lit(1)).alias("group_size"), F.min(F.when(sent, F.col("at"))).alias("began"))
+    tokens = tokens.checkpoint()
+    total = tokens.agg(F.sum("group_size")).first()[0] or 0
+    later = join_groups(moves.where(~sent & (F.col("from_address") != ZERO_ADDRESS)), tokens.where("began IS NOT NULL"), "token_address", total)
+    later = later.where(F.col("at") > F.col("began")).select(
+        F.concat("token_address", "from_address").alias("sender"), "token_address", "address", "at"
+    ).checkpoint()
+    sizes = later.groupBy("sender").agg(F.count(F.lit(1)).alias("group_size"))
+    busy = F.broadcast(sizes.where(F.col("group_size") * HOT_SHARE > later.count()).select("sender").checkpoint())
+    of_busy = later.join(busy, "sender", "left_semi").checkpoint()
+    of_others = placed_by(later.join(busy, "sender", "left_anti"), "sender")
 
     def earliest(arrivals: DataFrame) -> DataFrame:
         # Of equal times the known one, which is not new, is the smaller.
@@ -47,13 +57,13 @@ def trace_token_flow(transfers: DataFrame, source: str | None = None) -> DataFra
         return first.select("token_address", "address", "first.at", "first.new").checkpoint()
 
     new, known = F.lit(True).alias("new"), F.lit(False).alias("new")
-    reached = earliest(moves.where(F.col("from_address") == source).select("token_address", "address", "at", new))
+    reached = earliest(moves.where(sent).select("token_address", "address", "at", new))
     while not reached.where("new").isEmpty():
         senders = reached.where("new").select(F.concat("token_address", "address").alias("sender"), F.col("at").alias("since"))
-        onward = join_groups(moves, senders.join(sizes, "sender"), "sender", total).where(F.col("at") > F.col("since"))
+        onward = of_busy.join(F.broadcast(senders.join(busy, "sender", "left_semi")), "sender").unionByName(of_others.join(senders, "sender"))
         reached = earliest(
             reached.select("token_address", "address", "at", known)
-            .unionByName(onward.select("token_address", "address", "at", new))
+            .unionByName(onward.where(F.col("at") > F.col("since")).select("token_address", "address", "at", new))
         )
     return reached.select(
         "token_address", "address", F.col("at.block_number").alias("first_block"), F.col("at.log_index").alias("first_log_index")

@@ -123,3 +123,13 @@ def test_a_busy_address_sends_one_row_per_time_and_task():
     rows = [r for b in combine_touches(iter([batch(150_000), batch(150_000), batch(9)])) for r in b.to_pylist()]
     assert sorted(tuple(r.values()) for r in rows) == [("busy", t, 100_003, 0, 100_003) for t in range(3)]
     assert list(combine_touches(iter([]))) == []
+
+
+def test_placed_rows_stay_where_they_are_in_joins(spark):
+    from ledgerflow.operators.skew import placed_by
+
+    rows = placed_by(spark.range(100).selectExpr("cast(id AS string) AS k", "id"), "k")
+    joined = rows.join(spark.range(50).selectExpr("cast(id AS string) AS k").hint("merge"), "k")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 50
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
