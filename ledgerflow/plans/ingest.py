@@ -111,7 +111,8 @@ def ingest_table(
     rejects_path = f"{out_dir.rstrip('/')}/rejects/{table}"
     counted = Observation()
     write_parquet(rejected_rows(raw.observe(counted, F.count(F.lit(1)).alias("rows")), table), rejects_path)
-    write_parquet(stored_rows(raw, table), stored_path)
+    # One row per key already spreads these rows evenly; balancing them again would move them twice.
+    stored_rows(raw, table).write.mode("overwrite").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     if topics is not None:
         messages = encode_messages(stored, list(KEYS[table]), AMOUNT_COLUMNS.get(table, ()))

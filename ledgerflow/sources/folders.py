@@ -32,7 +32,7 @@ def write_whole(df: DataFrame, folder: str, name: str) -> bool:
     if files.exists(target):
         return False
     aside = f"{folder}/_unfinished/{uuid.uuid4().hex}"
-    df.write.parquet(aside)
+    df.write.option("compression", "zstd").parquet(aside)
     if not files.rename(_path(spark, aside)[0], target):
         raise OSError(f"{aside} could not be moved to {target}")
     return True

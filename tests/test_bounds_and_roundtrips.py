@@ -236,3 +236,13 @@ def test_gas_price_quantiles_within_rank_bound(spark, dataset):
             for q, est in ((0.5, p50), (0.9, p90)):
                 ranks = [i + 1 for i, v in enumerate(observed) if v == est]
                 assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_published_messages_are_stored_compactly(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from ledgerflow.sources.messages import Topics
+
+    Topics(folder=str(tmp_path)).publish(spark.createDataFrame([("k", "{}")], "key string, value string"), "t")
+    found = [pq.ParquetFile(f).metadata for f in tmp_path.rglob("*.parquet") if f.is_file()]
+    assert {data.row_group(i).column(4).compression for data in found for i in range(data.num_row_groups)} == {"ZSTD"}
