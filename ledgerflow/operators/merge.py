@@ -60,25 +60,44 @@ def _in_partitions(values: set[int | None]) -> Column:
     return known | F.col(PARTITION_COLUMN).isNull() if None in values else known
 
 
+def changed_rows(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """One batch row per key, without those that the stored table already holds as they are.
+
+    Rows are compared by hashes, so of the stored table only keys and hashes are shuffled. A
+    key that is stored more than once counts as changed.
+    """
+    columns = [c for c in stored.columns if c != PARTITION_COLUMN]
+    # Hashes skip NULLs, so where they are is hashed too.
+    empty = [F.col(c).isNull() for c in columns]
+    row = F.struct(F.xxhash64(*columns, *empty), F.xxhash64(*empty, *reversed(columns)))
+    held = stored.select(*keys, row.alias("_held")).groupBy(*keys).agg(F.min("_held").alias("_held"), F.count(F.lit(1)).alias("_copies"))
+    same = F.coalesce((F.col("_held") == row) & (F.col("_copies") == 1), F.lit(False))
+    return batch.dropDuplicates(keys).join(held, keys, "left").where(~same).select(*batch.columns)
+
+
 def upsert_table(
     spark: SparkSession, path: str, batch: DataFrame, keys: list[str], partition: Column | None = None
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path`` and return the stored rows.
 
     For a table made by :func:`create_table` with a partition, ``partition`` must be the same
-    expression; only touched partitions are rewritten (dynamic partition overwrite). A
+    expression; only partitions that the batch changes are rewritten (dynamic partition overwrite). A
     partition whose keys all moved elsewhere is overwritten without rows. Spark cannot overwrite data it is reading,
     so merged rows go through a staging folder in the session's checkpoint root. Merging the
     same batch twice changes nothing.
     """
     stored = spark.read.parquet(path)
-    staging = f"{work_dir(spark, 'upsert-staging')}/rows"
+    work = work_dir(spark, "upsert-staging")
+    staging = f"{work}/rows"
     if PARTITION_COLUMN not in stored.columns or partition is None:
         merge_by_key(stored, batch, keys).write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).write.mode("overwrite").parquet(path)
         return read_stored(spark, path)
 
-    incoming = batch.dropDuplicates(keys).withColumn(PARTITION_COLUMN, partition)
+    changed_rows(stored, batch, keys).withColumn(PARTITION_COLUMN, partition).write.parquet(f"{work}/changes")
+    incoming = spark.read.parquet(f"{work}/changes")
+    if incoming.isEmpty():
+        return read_stored(spark, path)
     holding = stored.select(*keys, PARTITION_COLUMN).join(incoming.select(*keys), keys, "left_semi")
     parts = incoming.select(PARTITION_COLUMN).unionByName(holding.select(PARTITION_COLUMN)).distinct()
     # One value per touched partition, as literals, so that the scan below lists only those.

@@ -243,3 +243,19 @@ def test_expand_counts_in_chunks(spark):
     df = spark.createDataFrame([("a", 1), ("b", 10), ("c", 3)], "k string, n long")
     got = sorted(r.k for r in expand_counts(df, "n", chunk=4).collect())
     assert got == ["a"] + ["b"] * 10 + ["c"] * 3
+
+
+def test_a_repeated_merge_leaves_the_stored_files_alone(spark, tmp_path):
+    from ledgerflow.operators.merge import block_range, create_table, upsert_table
+
+    path, part = str(tmp_path / "t"), block_range(F.col("n"), 10)
+    create_table(spark.createDataFrame([("a", 1, None), ("b", 11, "x"), ("c", 21, "y")], "k string, n long, v string"), path, ["k"], part)
+    files = lambda: {(str(f), f.stat().st_mtime_ns) for f in tmp_path.rglob("*.parquet") if f.is_file()}
+    batch = spark.createDataFrame([("a", 1, "new"), ("b", 11, "x"), ("d", 1, None)], "k string, n long, v string")
+    untouched = {f for f in files() if "_part=0" not in f[0]}
+    wanted = [("a", 1, "new"), ("b", 11, "x"), ("c", 21, "y"), ("d", 1, None)]
+    assert sorted(map(tuple, upsert_table(spark, path, batch, ["k"], part).collect())) == wanted
+    after = files()
+    assert untouched <= after
+    assert sorted(map(tuple, upsert_table(spark, path, batch, ["k"], part).collect())) == wanted
+    assert files() == after
