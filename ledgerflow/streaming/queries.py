@@ -36,6 +36,8 @@ MOVING_AVERAGE_PRECEDING = 5
 NO_TIME_US = -(1 << 62)
 MOVING_AVERAGE_BUCKET = 4096
 MOVING_AVERAGE_IDLE_US = 24 * 3600 * 1_000_000
+# Python is called once per bucket, not per address. A checkpoint holds for one number of buckets.
+ADDRESS_BUCKETS = 4096
 
 RESULT_TOPICS = {
     "moving_average": "rta_moving_average",
@@ -89,15 +91,15 @@ def distinct_addresses_stream(txs: DataFrame) -> DataFrame:
 
 
 def running_counts_stream(txs: DataFrame) -> DataFrame:
-    """Upserts of (address, time) running counts; see :class:`RunningCounts`."""
+    """Upserts of (address, time) running counts, state kept per bucket of addresses; see :class:`RunningCounts`."""
     touches = address_touches(txs, keep=["block_timestamp"]).select(
-        "address", _time_us("block_timestamp"), "block_timestamp",
+        F.pmod(F.xxhash64("address"), F.lit(ADDRESS_BUCKETS)).alias("bucket"), "address", _time_us("block_timestamp"), "block_timestamp",
         F.col("is_sender").cast("long").alias("sent"), F.col("is_recipient").cast("long").alias("received"),
         F.lit(1).cast("long").alias("touches"),
     )
     # The schema of the touches also carries the watermark of their time.
     combined = touches.mapInArrow(combine_touches, touches.schema)
-    counted = combined.groupBy("address").transformWithStateInPandas(RunningCounts(), RUNNING_OUTPUT, "Update", "EventTime")
+    counted = combined.groupBy("bucket").transformWithStateInPandas(RunningCounts(), RUNNING_OUTPUT, "Update", "EventTime")
     return counted.select(
         "address", _time_from_us().alias("block_timestamp"), "sent_count", "received_count", "touches", "final"
     )

@@ -2,13 +2,15 @@
 
 Both processors keep only what future rows can still change: rows newer than the watermark
 stay pending and are emitted again (as upserts) when something arrives before them; rows at
-or behind it are folded or marked final. State is a map with an entry for each time or
-block, so a micro-batch writes the entries it touches, however many a key has.
+or behind it are folded or marked final. State is cut into small entries, so a micro-batch
+writes those it touches, however many a key has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from operator import add
 
 import pandas as pd
 import pyarrow as pa
@@ -30,6 +32,9 @@ COMBINED_ROWS = 200_000
 
 _COUNTS = ["sent", "received", "touches"]
 
+#: Parts that hold the folded counts of a bucket of addresses.
+FOLDED_PARTS = 16
+
 
 def combine_touches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of rows that agree in all other columns, within one task.
@@ -61,61 +66,86 @@ def _next_timer(wanted_us: int, watermark_us: int) -> int:
 
 
 class RunningCounts(StatefulProcessor):
-    """Running sent and received counts of one address.
+    """Running sent and received counts of the addresses of one bucket.
 
-    Input rows: ``sent``, ``received`` and ``touches`` at ``time_us`` (event time in epoch
-    microseconds), as :func:`combine_touches` counts them. Output rows: one per changed
-    (address, time) with the counts up to and including that time and ``touches``, the
+    Input rows: ``sent``, ``received`` and ``touches`` of an ``address`` at ``time_us`` (event
+    time in epoch microseconds), as :func:`combine_touches` counts them. Output rows: one per
+    changed (address, time) with the counts up to and including that time and ``touches``, the
     number of touches at that time. A row is ``final`` once the watermark has passed its
     time (no touch at or before it can still arrive); each (address, time) is emitted final
     exactly once, after any provisional versions.
+
+    A call to the state costs far more than the rows it carries, so the addresses of a bucket
+    share entries: their pending rows are one value, and their folded counts lie in
+    ``FOLDED_PARTS`` parts, of which only those with a folded row are written.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.folded = handle.getValueState("folded", "sent long, received long")
-        self.pending = handle.getMapState("pending", "time_us long", "sent long, received long, touches long")
+        longs = ", ".join(f"{name} array<long>" for name in ("time_us", *_COUNTS))
+        self.pending = handle.getValueState("pending", f"address array<string>, {longs}")
+        self.folded = handle.getMapState("folded", "part int", "address array<string>, sent array<long>, received array<long>")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new: dict[int, tuple[int, int, int]] = {}
+        new: dict[str, dict[int, tuple[int, ...]]] = {}
         for frame in rows:
-            for t, *counts in frame[["time_us", *_COUNTS]].astype("int64").itertuples(index=False):
-                new[t] = tuple(a + b for a, b in zip(new.get(t, (0, 0, 0)), counts))
-        yield self._emit(key[0], new, timerValues.getCurrentWatermarkInMs() * 1000)
+            _add_counts(new, zip(frame["address"], *(frame[c].astype("int64").tolist() for c in ("time_us", *_COUNTS))))
+        yield self._emit(new, timerValues.getCurrentWatermarkInMs() * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield self._emit(key[0], {}, timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def _emit(self, address: str, new: dict[int, tuple[int, int, int]], watermark_us: int) -> pd.DataFrame:
-        pending = {int(t[0]): tuple(map(int, counts)) for t, counts in self.pending.iterator()}
-        stored = set(pending)
-        for t, counts in new.items():
-            pending[t] = tuple(a + b for a, b in zip(pending.get(t, (0, 0, 0)), counts))
-        folded = self.folded.get() if self.folded.exists() else (0, 0)
-        sent, received = map(int, folded)
-        out, passed = [], False
-        for t in sorted(pending):
-            s, r, n = pending[t]
-            sent, received = sent + s, received + r
-            if t <= watermark_us:
-                out.append((address, t, sent, received, n, True))
-                self.folded.update((sent, received))
-                if t in stored:
-                    self.pending.removeKey((t,))
+        yield self._emit({}, timerValues.getCurrentWatermarkInMs() * 1000)
+
+    def _emit(self, new: dict[str, dict[int, tuple[int, ...]]], watermark_us: int) -> pd.DataFrame:
+        pending: dict[str, dict[int, tuple[int, ...]]] = {}
+        if self.pending.exists():
+            _add_counts(pending, zip(*self.pending.get()))
+        _add_counts(pending, ((address, t, *counts) for address, times in new.items() for t, counts in times.items()))
+        parts: dict[int, dict[str, tuple[int, int]]] = {}
+        out, written = [], set()
+        for address, times in pending.items():
+            changed = min(new[address]) if address in new else None
+            if changed is None and min(times) > watermark_us:
                 continue
-            passed = passed or t in new
-            if passed:
-                out.append((address, t, sent, received, n, False))
-            if t in new:
-                self.pending.updateValue((t,), (s, r, n))
-        if new and max(pending) > watermark_us:
-            self.handle.registerTimer(_next_timer(max(pending), watermark_us))
+            part = zlib.crc32(address.encode()) % FOLDED_PARTS
+            if part not in parts:
+                held = self.folded.getValue((part,))
+                parts[part] = {a: (s, r) for a, s, r in zip(*held)} if held else {}
+            sent, received = parts[part].get(address, (0, 0))
+            for t in sorted(times):
+                s, r, n = times[t]
+                sent, received = sent + s, received + r
+                final = t <= watermark_us
+                if final:
+                    parts[part][address] = (sent, received)
+                    written.add(part)
+                    del times[t]
+                if final or (changed is not None and t >= changed):
+                    out.append((address, t, sent, received, n, final))
+        for part in written:
+            self.folded.updateValue((part,), _columns((a, *counts) for a, counts in parts[part].items()))
+        waiting = [(address, t, *counts) for address, times in pending.items() for t, counts in times.items()]
+        if waiting:
+            self.pending.update(_columns(waiting))
+            self.handle.registerTimer(_next_timer(min(row[1] for row in waiting), watermark_us))
+        else:
+            self.pending.clear()
         return pd.DataFrame(out, columns=RUNNING_OUTPUT.names)
 
     def close(self) -> None:
         pass
 
 
+def _add_counts(counts: dict[str, dict[int, tuple[int, ...]]], rows: Iterable[tuple]) -> None:
+    """Add rows of an address, a time and counts to those held by address and time."""
+    for address, t, *more in rows:
+        times = counts.setdefault(address, {})
+        times[t] = tuple(map(add, times[t], more)) if t in times else tuple(more)
+
+
+def _columns(rows: Iterable[tuple]) -> tuple[list, ...]:
+    return tuple(map(list, zip(*rows)))
+
+
 MOVING_OUTPUT = T.StructType([
     T.StructField("block_number", T.LongType()),
     T.StructField("time_us", T.LongType()),
