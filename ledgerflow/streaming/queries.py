@@ -18,7 +18,7 @@ from ledgerflow.functions.timefmt import hour_label_from_start
 from ledgerflow.operators.endpoints import address_touches
 from ledgerflow.operators.running import expand_counts
 from ledgerflow.schemas import stored_schema
-from ledgerflow.session import map_state
+from ledgerflow.session import map_state, state_partitions
 from ledgerflow.sources.messages import Topics, TopicStream, encode_messages
 from ledgerflow.streaming.decode import ALLOWED_LATENESS, ledger_stream, malformed_messages
 from ledgerflow.streaming.sinks import Changelog, batch_name, latest_rows
@@ -64,6 +64,8 @@ class StreamSettings:
     trigger: dict = field(default_factory=lambda: {"processingTime": "10 seconds"})
     # Event-time lateness the streams accept; older rows are dropped.
     lateness: str = ALLOWED_LATENESS
+    # Partitions of each state, by default about one per core; a checkpoint keeps the number it began with.
+    state_partitions: int | None = None
 
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root.rstrip('/')}/{name}"
@@ -146,7 +148,8 @@ def start_sink(df: DataFrame, name: str, settings: StreamSettings, mode: str, si
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", settings.checkpoint(name))
     writer = writer.trigger(**settings.trigger)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
-    return writer.start()
+    with state_partitions(df.sparkSession, settings.state_partitions):
+        return writer.start()
 
 
 def start_publish(df: DataFrame, name: str, keys: list[str], topic: str, topics: Topics,
@@ -168,7 +171,8 @@ def start_publish(df: DataFrame, name: str, keys: list[str], topic: str, topics:
             .options(**topics.options)
             .option("topic", topic)
         )
-        return writer.start()
+        with state_partitions(df.sparkSession, settings.state_partitions):
+            return writer.start()
     place = settings.checkpoint(name)
     return start_sink(messages, name, settings, mode, lambda batch, i: topics.publish(batch, topic, once=batch_name(place, i)))
 

@@ -17,9 +17,10 @@ from ledgerflow.plans.flows import trace_token_flow
 from ledgerflow.plans.refresh import refresh_token_balances, stored_balances
 from ledgerflow.schemas import RAW_SCHEMAS, TOPIC_MESSAGES
 from ledgerflow.session import work_dir
+from ledgerflow.sources.folders import folder_names
 from ledgerflow.sources.messages import TopicStream
 from ledgerflow.streaming.completeness import read_block_completeness, start_block_completeness
-from ledgerflow.streaming.queries import StreamSettings
+from ledgerflow.streaming.queries import StreamSettings, read_gas_per_hour, start_gas_per_hour
 from ledgerflow.streaming.state import combine_touches
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -115,6 +116,24 @@ def test_a_position_counts_only_for_a_fresh_start(spark, position, expected):
     assert sorted(r["offset"] for r in read.collect()) == expected
 
 
+@pytest.mark.parametrize("wanted, expected", [(None, 12), (3, 3)])
+def test_state_is_not_cut_by_the_width_of_batch_shuffles(spark, wanted, expected):
+    root = work_dir(spark, "state-test")
+    settings = StreamSettings(f"{root}/checkpoints", {"availableNow": True}, state_partitions=wanted)
+    row = lambda n: {"hash": _hash(n), "gas": n, "block_timestamp": START.isoformat()}
+    _land(spark, f"{root}/in", *(("ledger.txs", n, 0, row(n)) for n in (1, 2, 3)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start_gas_per_hour(spark, TopicStream(path=f"{root}/in"), f"{root}/out", settings).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = settings.checkpoint("gas_per_hour") + "/state/0"
+    assert sum(name.isdigit() for name in folder_names(spark, states)) == expected
+    assert [r["total_gas_used"] for r in read_gas_per_hour(spark, f"{root}/out").collect()] == [6]
+
+
 def test_a_busy_address_sends_one_row_per_time_and_task():
     names = ["address", "time_us", "sent", "received", "touches"]
     batch = lambda n: pa.RecordBatch.from_arrays(
