@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -148,16 +148,33 @@ def learn_lexicon(sample: DataFrame, evidence: float = 25.0, lift: float = 5.0,
 
     An entry needs ``evidence`` (a log-likelihood ratio against chance), ``lift`` times the
     clean documents' rate, and ``documents`` toxic documents. A longer beginning is an entry
-    of its own only if it tells clearly more than the shorter one.
+    of its own only if it tells clearly more than the shorter one. Short words are learned from
+    the documents without such a beginning: elsewhere "you" and "are" would be entries too,
+    since they go with insults.
     """
+    stems = lambda words: [word[:n] for word in words for n in STEMS if len(word) >= n]
+    whole = lambda words: [word + END for word in words if len(word) < STEMS[0] and word not in QUOTES]
+    entries: dict[str, float] = {}
+    for stem, found in _marks(sample, stems, {}, evidence, lift, documents):
+        if found > 0.7 + max((entries.get(stem[:n], -1.0) for n in STEMS if n < len(stem)), default=-1.0):
+            entries[stem] = found
+    return entries | dict(_marks(sample, whole, entries, evidence, lift, documents))
+
+
+def _marks(
+    sample: DataFrame, parts: Callable[[set[str]], list[str]], known: dict[str, float],
+    evidence: float, lift: float, documents: int,
+) -> list[tuple[str, float]]:
+    """The ``parts`` of words that mark toxic documents, in order, from documents without a ``known`` entry."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words, holders = (Counter(), Counter()), Counter()
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = set(TOKEN.findall(text.lower()))
-                stems = [word[:n] for word in found for n in STEMS if len(word) >= n]
-                stems += [word + END for word in found if len(word) < STEMS[0] and word not in QUOTES]
+                if known and any(word[:n] in known for word in found for n in STEMS):
+                    continue
+                stems = parts(found)
                 words[label > 0].update(stems)
                 if label > 0:
                     holders.update(set(stems))
@@ -173,17 +190,13 @@ def learn_lexicon(sample: DataFrame, evidence: float = 25.0, lift: float = 5.0,
     )
     clean, toxic = stems.agg(F.sum("clean"), F.sum("toxic")).first()
     if not clean or not toxic:
-        return {}
+        return []
     both, chance = F.col("clean") + F.col("toxic"), toxic / (clean + toxic)
     part = lambda count, share: F.when(count > 0, count * F.log(count / (both * F.lit(share)))).otherwise(0.0)
     ratio = 2 * (part(F.col("clean"), 1 - chance) + part(F.col("toxic"), chance))
     weight = F.log(((F.col("toxic") + 0.5) / toxic) / ((F.col("clean") + 0.5) / clean))
     strong = stems.where((weight >= float(np.log(lift))) & (ratio >= evidence) & (F.col("holders") >= documents))
-    entries: dict[str, float] = {}
-    for stem, found in sorted(map(tuple, strong.select("stem", weight).collect())):
-        if found > 0.7 + max((entries.get(stem[:n], -1.0) for n in STEMS if n < len(stem)), default=-1.0):
-            entries[stem] = found
-    return entries
+    return sorted(map(tuple, strong.select("stem", weight).collect()))
 
 
 def fit_toxicity(sample: DataFrame, ridge: float = 1e-4) -> ToxicityModel:
