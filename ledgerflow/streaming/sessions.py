stream_address_sessions: keep sessions in buckets of addresses

Symptom: stream_address_sessions spent nearly all its time in Python, in calls to the streaming state, not on the transactions themselves.
Evidence: For 64 thousand messages, 42 thousand addresses each had their own group, state entries and timer; the two stages that serve them took 53 and 69 task seconds, the second one without any input rows.
Fix: Addresses share 4096 buckets with one list of open sessions each, read and written once per micro-batch and cleared of passed sessions on the way, so timers are gone; rows reach Python without a pandas frame per group. Streams with a checkpoint of the old layout must start afresh.
Effect: at 1 GB of input CPU 1324 -> 388 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 55 -> 15 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8986 -> 828 s, shuffle 0.95 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.72 GB, longest task 447 -> 40 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 1950 -> 321 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 89 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,16 +1,16 @@
 """Groups each address's live transactions into bursts of activity.
 
-The state of an address maps the start of each open session to its end and number of
-transactions. A micro-batch reads and writes only the addresses it touches, and of those only
-the sessions that change. A timer drops sessions that no late transaction can still join.
+A call to the state costs far more than the rows it carries, so addresses are dealt into
+buckets, and the open sessions of a bucket are one list. A micro-batch reads and writes the lists
+of the buckets it touches, without the sessions that no late transaction can still join.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +21,7 @@ from ledgerflow.plans.sqltext import plain_utc
 from ledgerflow.session import map_state
 from ledgerflow.sources.messages import TopicStream
 from ledgerflow.streaming.decode import ledger_stream
-from ledgerflow.streaming.queries import StreamSettings, decoded_sql, start_sink
+from ledgerflow.streaming.queries import ADDRESS_BUCKETS, StreamSettings, decoded_sql, start_sink
 from ledgerflow.streaming.sinks import Changelog, latest_rows
 from ledgerflow.streaming.state import combine_touches
 
@@ -48,35 +48,37 @@ def merged_sessions(sessions: list[tuple[int, int, int]], gap_us: int) -> list[t
 
 
 class Sessions(StatefulProcessor):
-    """Emits each new or changed session; one that was joined to an earlier one gets a count of 0."""
+    """The sessions of the addresses of one bucket.
+
+    Emits each new or changed session; one that was joined to an earlier one gets a count of 0.
+    A list is cleared of passed sessions when its bucket gets rows, so it needs no timers.
+    """
 
     def __init__(self, gap_us: int = GAP_US):
         self.gap_us = gap_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.open = handle.getMapState("sessions", "start_us long", "end_us long, tx_count long")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = {start[0]: tuple(value) for start, value in self.open.iterator()}
-        new = [(int(t), int(t), int(n)) for frame in rows for t, n in zip(frame["time_us"], frame["touches"])]
-        after = {start: (end, n) for start, end, n in merged_sessions([(s, *v) for s, v in before.items()] + new, self.gap_us)}
-        changed = [(start, *value) for start, value in after.items() if before.get(start) != value]
-        for start, end, count in changed:
-            self.open.updateValue((start,), (end, count))
-            self.handle.registerTimer((end + self.gap_us) // 1000 + 1)
-        joined = [start for start in before if start not in after]
-        for start in joined:
-            self.open.removeKey((start,))
-        out = [(key[0], *row) for row in changed] + [(key[0], start, start, 0) for start in joined]
-        yield pd.DataFrame(out, columns=OUTPUT.names)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.open = handle.getListState("sessions", "address string, start_us long, end_us long, tx_count long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        held, new = defaultdict(list), defaultdict(list)
+        for address, *session in self.open.get():
+            held[address].append(tuple(session))
+        for row in rows:
+            new[row["address"]].append((row["time_us"], row["time_us"], row["touches"]))
+        for address, times in new.items():
+            before, after = set(held[address]), merged_sessions(held[address] + times, self.gap_us)
+            joined = {start for start, _, _ in before} - {start for start, _, _ in after}
+            changed = [session for session in after if session not in before] + [(start, start, 0) for start in joined]
+            yield from (Row(**dict(zip(OUTPUT.names, (address, *session)))) for session in changed)
+            held[address] = after
         # Transactions behind the watermark no longer arrive.
         passed = timerValues.getCurrentWatermarkInMs() * 1000 - self.gap_us
-        for start in [start for start, value in self.open.iterator() if value[0] < passed]:
-            self.open.removeKey(start)
-        yield pd.DataFrame([], columns=OUTPUT.names)
+        still_open = [(address, *session) for address, sessions in held.items() for session in sessions if session[1] >= passed]
+        if still_open:
+            self.open.put(still_open)
+        else:
+            self.open.clear()
 
     def close(self) -> None:
         pass
@@ -87,12 +89,13 @@ def start_address_sessions(spark: SparkSession, source: TopicStream, path: str,
     txs = ledger_stream(source.read(spark), "txs", lateness=settings.lateness).where("block_timestamp is not null")
     zero = F.lit(0).cast("long")
     touches = address_touches(txs, keep=["block_timestamp"]).select(
+        F.pmod(F.xxhash64("address"), F.lit(ADDRESS_BUCKETS)).alias("bucket"),
         "address", F.unix_micros("block_timestamp").alias("time_us"), "block_timestamp",
         zero.alias("sent"), zero.alias("received"), F.lit(1).cast("long").alias("touches"),
     )
     # A busy address sends its group one row for each time and task.
-    combined = touches.mapInArrow(combine_touches, touches.schema)
-    sessions = combined.groupBy("address").transformWithStateInPandas(Sessions(), OUTPUT, "Update", "EventTime")
+    combined = touches.mapInArrow(combine_touches, touches.schema).drop("sent", "received")
+    sessions = combined.groupBy("bucket").transformWithState(Sessions(), OUTPUT, "Update", "EventTime")
     with map_state(spark):
         return start_sink(sessions, "address_sessions", settings, "update", Changelog(path, ("address", "start_us")))
 

@@ -10,10 +10,12 @@ import json
 import os
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 
 from ledgerflow.sources.messages import Topics, TopicStream
 from ledgerflow.streaming import alerts, sessions
@@ -115,6 +117,45 @@ def test_sessions_equal_those_of_all_transactions_in_order(spark, tmp_path):
     assert sorted(map(tuple, sessions.read_address_sessions(spark, out).collect())) == sorted(expected)
 
 
+class _ListState:
+    def __init__(self):
+        self.rows, self.calls = [], []
+
+    def get(self):
+        self.calls.append("get")
+        return iter(self.rows)
+
+    def put(self, rows):
+        self.calls.append("put")
+        self.rows = rows
+
+    def clear(self):
+        self.calls.append("clear")
+        self.rows = []
+
+
+def test_addresses_of_a_bucket_share_one_read_and_one_write_of_state():
+    minute, state, processor = 60_000_000, _ListState(), sessions.Sessions()
+    processor.init(SimpleNamespace(getListState=lambda name, schema: state))
+
+    def changes(watermark: int, *touches: tuple[str, int]) -> list[tuple]:
+        state.calls.clear()
+        rows = (Row(address=address, time_us=at * minute, touches=1) for address, at in touches)
+        timers = SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark * 60_000)
+        return sorted((r.address, r.start_us // minute, r.end_us // minute, r.tx_count) for r in processor.handleInputRows((1,), rows, timers))
+
+    assert changes(0, ("a", 10), ("b", 10), ("a", 18), ("c", 90)) == [("a", 10, 10, 1), ("a", 18, 18, 1), ("b", 10, 10, 1), ("c", 90, 90, 1)]
+    assert state.calls == ["get", "put"]
+    # A late transaction joins two sessions of one address; those of others stay as they are.
+    assert changes(9, ("a", 14)) == [("a", 10, 18, 3), ("a", 18, 18, 0)]
+    assert state.calls == ["get", "put"]
+    # What the watermark has passed by five minutes leaves the state, whichever address gets rows.
+    assert changes(60, ("c", 91)) == [("c", 90, 91, 2)]
+    assert state.rows == [("c", 90 * minute, 91 * minute, 2)]
+    assert changes(120, ("c", 100)) == [("c", 100, 100, 1)]
+    assert state.calls == ["get", "clear"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_retained_messages_give_the_rows_of_the_statements(spark, folder):
     from ledgerflow import catalog
