@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import fits_decimal38
 from ledgerflow.functions.hexwords import is_address, is_hash
 from ledgerflow.schemas import AMOUNT_COLUMNS, DECIMAL38, HEX_COLUMNS, KEYS, RAW_SCHEMAS
-from ledgerflow.sources.csv import GIVEN, UNREADABLE, read_csv_lines
+from ledgerflow.sources.csv import GIVEN, UNREADABLE, read_csv_lines, reasons
 from ledgerflow.sources.messages import Topics, encode_messages
-from ledgerflow.sources.tables import write_parquet
+from ledgerflow.sources.tables import counted_rows, write_parquet
 
 LEDGER_TABLES = ("blocks", "txs", "logs", "token_transfers")
 TOPIC_PREFIX = "ledger."
@@ -62,15 +62,20 @@ def with_reject_reason(raw: DataFrame, table: str) -> DataFrame:
 
     Fields of a text export that could not be read come first.
     """
-    failures = [F.col(UNREADABLE)] if UNREADABLE in raw.columns else []
-    failures += [F.when(~F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in _validity_rules(table)]
-    reason = F.concat_ws("; ", *failures)
-    return raw.withColumn("reason", F.when(reason != "", reason))
+    failures = [(F.col(UNREADABLE).isNotNull(), F.col(UNREADABLE))] if UNREADABLE in raw.columns else []
+    failures += [(~F.coalesce(cond, F.lit(False)), F.lit(msg)) for cond, msg in _validity_rules(table)]
+    return raw.withColumn("reason", reasons(failures))
 
 
-def stored_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Valid rows, typed and lower-cased, one per key, in export column order."""
-    valid = with_reject_reason(raw, table).where(F.col("reason").isNull())
+def stored_rows(raw: DataFrame, table: str, seen: Observation | None = None) -> DataFrame:
+    """Valid rows, typed and lower-cased, one per key, in export column order.
+
+    ``seen`` counts all ``rows`` of the input and those ``rejected``.
+    """
+    checked = with_reject_reason(raw, table)
+    if seen is not None:
+        checked = checked.observe(seen, F.count(F.lit(1)).alias("rows"), F.count("reason").alias("rejected"))
+    valid = checked.where(F.col("reason").isNull())
     hex_cols, amounts = HEX_COLUMNS[table], AMOUNT_COLUMNS.get(table, ())
     columns = []
     for f in RAW_SCHEMAS[table].fields:
@@ -104,24 +109,26 @@ def ingest_table(
 ) -> IngestResult:
     """Validate, store and publish one export.
 
-    The raw input is scanned twice (rejects, then stored rows) and counted on the way;
-    publishing and the other counts read the written tables.
+    The raw input is scanned once, and again only if it has rows to reject. All rows are
+    counted on their way; only publishing reads a written table.
     """
     stored_path = f"{out_dir.rstrip('/')}/{table}"
     rejects_path = f"{out_dir.rstrip('/')}/rejects/{table}"
-    counted = Observation()
-    write_parquet(rejected_rows(raw.observe(counted, F.count(F.lit(1)).alias("rows")), table), rejects_path)
+    seen, kept, rejected = Observation(), Observation(), Observation()
     # One row per key already spreads these rows evenly; balancing them again would move them twice.
-    stored_rows(raw, table).write.mode("overwrite").parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
+    rows = stored_rows(raw, table, seen)
+    counted_rows(rows, kept).write.mode("overwrite").parquet(stored_path)
+    rejects = rejected_rows(raw, table)
+    write_parquet(rejects if seen.get["rejected"] else rejects.limit(0), rejects_path, counted=rejected)
     if topics is not None:
+        stored = spark.read.schema(rows.schema).parquet(stored_path)
         messages = encode_messages(stored, list(KEYS[table]), AMOUNT_COLUMNS.get(table, ()))
         topics.publish(messages, TOPIC_PREFIX + table)
     return IngestResult(
         table=table,
-        rows_read=counted.get["rows"],
-        rows_stored=stored.count(),
-        rows_rejected=spark.read.parquet(rejects_path).count(),
+        rows_read=seen.get["rows"],
+        rows_stored=kept.get["rows"],
+        rows_rejected=rejected.get["rows"],
         stored_path=stored_path,
         rejects_path=rejects_path,
     )

@@ -8,6 +8,9 @@ into NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,15 @@ def _reason(field: T.StructField, raw: Column) -> Column:
     return F.concat(F.lit(f"column {field.name}: cannot parse '"), raw, F.lit(f"' as {field.dataType.simpleString()}"))
 
 
+def reasons(failures: list[tuple[Column, Column]]) -> Column:
+    """The reasons of all failures that are true, joined by '; '; NULL if there are none.
+
+    Each failure is tested once, and texts are put together only where there is one: filters
+    on the result are evaluated for every row, below the columns that they are made from.
+    """
+    return F.when(reduce(or_, (failed for failed, _ in failures)), F.concat_ws("; ", *(F.when(*failure) for failure in failures)))
+
+
 def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
@@ -96,13 +108,12 @@ def read_csv_lines(
         .schema(_text_schema(schema).add(whole, T.StringType()))
         .csv(path)
     )
-    values, reasons = [], [F.when(F.col(whole).isNotNull(), F.lit("wrong number of fields"))]
+    values, damages = [], [(F.col(whole).isNotNull(), F.lit("wrong number of fields"))]
     for f in schema.fields:
         text = F.col(f.name)
         value = _convert(f.dataType, text, timestamp_format, time_zone)
         values.append(value.alias(f.name))
         if not isinstance(f.dataType, T.StringType):
-            reasons.append(F.when(text.isNotNull() & value.isNull(), _reason(f, text)))
-    damage = F.concat_ws("; ", *reasons)
+            damages.append((text.isNotNull() & value.isNull(), _reason(f, text)))
     given = F.struct(*schema.names, F.col(whole).alias("line"))
-    return raw.select(*values, given.alias(GIVEN), F.when(damage != "", damage).alias(UNREADABLE))
+    return raw.select(*values, given.alias(GIVEN), reasons(damages).alias(UNREADABLE))

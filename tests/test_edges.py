@@ -213,6 +213,33 @@ def test_csv_load_sets_damaged_lines_aside(spark):
     assert [r.key for r in topics.read(spark, ["ledger.token_transfers"]).collect()] == [f"{h}:1"]
 
 
+def test_ingest_reads_clean_input_once_and_counts_without_reading_tables(spark, tmp_path):
+    from ledgerflow.plans.ingest import ingest_table
+    from ledgerflow.schemas import RAW_SCHEMAS
+
+    h, seen = "0x" + "ab" * 32, spark.sparkContext.accumulator(0)
+
+    def passes(rows):
+        for row in rows:
+            seen.add(1)
+            yield row
+
+    def load(values: list[str | None], name: str) -> tuple[int, int, int, int]:
+        # Made-up transfers; the last one comes twice, the first has no block number.
+        rows = [("0xT", None, "0xb", v, h, i, i or None) for i, v in enumerate(values)]
+        lines = spark.sparkContext.parallelize(rows + rows[-1:], 2).mapPartitions(passes)
+        before = seen.value
+        r = ingest_table(spark, spark.createDataFrame(lines, RAW_SCHEMAS["token_transfers"]), "token_transfers", str(tmp_path / name))
+        scans = (seen.value - before) // (len(rows) + 1)
+        assert spark.read.parquet(r.stored_path).count() == r.rows_stored
+        rejects = spark.read.parquet(r.rejects_path)
+        assert rejects.count() == r.rows_rejected and "reason" in rejects.columns
+        return r.rows_read, r.rows_stored, r.rows_rejected, scans
+
+    assert load(["1", "2", "3"], "clean") == (4, 3, 0, 1)
+    assert load(["1", None, "x"], "damaged") == (4, 1, 3, 2)
+
+
 def test_sized_conf_scales_with_input():
     from ledgerflow.session import sized_conf
 
