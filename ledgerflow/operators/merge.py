@@ -63,16 +63,30 @@ def _in_partitions(values: set[int | None]) -> Column:
 def changed_rows(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """One batch row per key, without those that the stored table already holds as they are.
 
-    Rows are compared by hashes, so of the stored table only keys and hashes are shuffled. A
-    key that is stored more than once counts as changed.
+    Rows are compared by hashes, so of the stored table only keys, hashes and partitions are
+    shuffled. A key that is stored more than once counts as changed. ``_copies`` is the number
+    of stored rows with the key, ``_held_in`` a partition that has one.
     """
     columns = [c for c in stored.columns if c != PARTITION_COLUMN]
     # Hashes skip NULLs, so where they are is hashed too.
     empty = [F.col(c).isNull() for c in columns]
     row = F.struct(F.xxhash64(*columns, *empty), F.xxhash64(*empty, *reversed(columns)))
-    held = stored.select(*keys, row.alias("_held")).groupBy(*keys).agg(F.min("_held").alias("_held"), F.count(F.lit(1)).alias("_copies"))
+    held = stored.select(*keys, PARTITION_COLUMN, row.alias("_held")).groupBy(*keys).agg(
+        F.min("_held").alias("_held"), F.min(PARTITION_COLUMN).alias("_held_in"), F.count(F.lit(1)).alias("_copies")
+    )
     same = F.coalesce((F.col("_held") == row) & (F.col("_copies") == 1), F.lit(False))
-    return batch.dropDuplicates(keys).join(held, keys, "left").where(~same).select(*batch.columns)
+    return batch.dropDuplicates(keys).join(held, keys, "left").where(~same).select(*batch.columns, "_held_in", "_copies")
+
+
+def _touched(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> tuple[set[int | None], set[int | None]]:
+    """Partitions that get rows of ``incoming``, and those that hold stored rows with its keys."""
+    moves = incoming.select(PARTITION_COLUMN, "_held_in", F.col("_copies") > 1).distinct().collect()
+    holding = {held_in for _, held_in, repeated in moves if repeated is not None}
+    if any(repeated for _, _, repeated in moves):
+        # Copies of a key may lie in several partitions, of which only one is known.
+        found = stored.join(incoming.where("_copies > 1").select(*keys), keys, "left_semi")
+        holding |= {row[0] for row in found.select(PARTITION_COLUMN).distinct().collect()}
+    return {part for part, _, _ in moves}, holding
 
 
 def upsert_table(
@@ -82,37 +96,40 @@ def upsert_table(
 
     For a table made by :func:`create_table` with a partition, ``partition`` must be the same
     expression; only partitions that the batch changes are rewritten (dynamic partition overwrite). A
-    partition whose keys all moved elsewhere is overwritten without rows. Spark cannot overwrite data it is reading,
-    so merged rows go through a staging folder in the session's checkpoint root. Merging the
-    same batch twice changes nothing.
+    partition whose keys all moved elsewhere is overwritten without rows. Spark moves the new files of such
+    partitions into place once all are written, so the merge can read the table that it writes to. A table without
+    partitions goes through a staging folder in the session's checkpoint root. Merging the same batch twice changes
+    nothing.
     """
     stored = spark.read.parquet(path)
     work = work_dir(spark, "upsert-staging")
-    staging = f"{work}/rows"
     if PARTITION_COLUMN not in stored.columns or partition is None:
+        staging = f"{work}/rows"
         merge_by_key(stored, batch, keys).write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).write.mode("overwrite").parquet(path)
         return read_stored(spark, path)
 
-    changed_rows(stored, batch, keys).withColumn(PARTITION_COLUMN, partition).write.parquet(f"{work}/changes")
-    incoming = spark.read.parquet(f"{work}/changes")
-    if incoming.isEmpty():
+    changes = changed_rows(stored, batch, keys).withColumn(PARTITION_COLUMN, partition)
+    changes.write.parquet(f"{work}/changes")
+    incoming = spark.read.schema(changes.schema).parquet(f"{work}/changes")
+    receiving, holding = _touched(stored, incoming, keys)
+    if not receiving:
         return read_stored(spark, path)
-    holding = stored.select(*keys, PARTITION_COLUMN).join(incoming.select(*keys), keys, "left_semi")
-    parts = incoming.select(PARTITION_COLUMN).unionByName(holding.select(PARTITION_COLUMN)).distinct()
-    # One value per touched partition, as literals, so that the scan below lists only those.
-    touched = {row[0] for row in parts.collect()}
-    old = stored.where(_in_partitions(touched))
-    merged = merge_by_key(old, incoming.select(*stored.columns), keys)
-    _by_partition(merged).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging)
-    written = spark.read.schema(stored.schema).parquet(staging)
+    emptied = holding - receiving
+    if emptied:
+        left = stored.where(_in_partitions(emptied)).join(incoming.select(*keys), keys, "left_anti")
+        emptied -= {row[0] for row in left.select(PARTITION_COLUMN).distinct().collect()}
+    # Partitions are given as literals, so that the scan lists only those.
+    old = stored.where(_in_partitions(receiving | holding))
+    incoming = incoming.select(*stored.columns)
     (
-        written.write.mode("overwrite")
+        _by_partition(merge_by_key(old, incoming, keys))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
-    for emptied in touched - {row[0] for row in written.select(PARTITION_COLUMN).distinct().collect()}:
-        folder = f"{PARTITION_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if emptied is None else emptied}"
-        written.drop(PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    for part in emptied:
+        folder = f"{PARTITION_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if part is None else part}"
+        incoming.drop(PARTITION_COLUMN).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     return read_stored(spark, path)

@@ -286,3 +286,17 @@ def test_a_repeated_merge_leaves_the_stored_files_alone(spark, tmp_path):
     assert untouched <= after
     assert sorted(map(tuple, upsert_table(spark, path, batch, ["k"], part).collect())) == wanted
     assert files() == after
+
+
+def test_a_merge_writes_its_rows_once_and_finds_all_copies_of_a_key(spark, tmp_path, monkeypatch):
+    from ledgerflow.operators import merge
+
+    path, part, schema = str(tmp_path / "t"), merge.block_range(F.col("n"), 10), "k string, n long, v string"
+    rows = [("a", 1, "old"), ("a", 11, "old"), ("a", 21, "old"), ("b", 21, "x"), ("c", None, "x"), ("d", None, "x"), (None, 31, "x")]
+    # A table that something else wrote, with copies of a key in three partitions.
+    spark.createDataFrame(rows, schema).withColumn(merge.PARTITION_COLUMN, part).write.partitionBy(merge.PARTITION_COLUMN).parquet(path)
+    monkeypatch.setattr(merge, "work_dir", lambda spark, name: str(tmp_path / "work"))
+    batch = spark.createDataFrame([("a", 41, "new"), ("c", 1, "new")], schema)
+    got = {tuple(r) for r in merge.upsert_table(spark, path, batch, ["k"], part).collect()}
+    assert got == {("a", 41, "new"), ("b", 21, "x"), ("c", 1, "new"), ("d", None, "x"), (None, 31, "x")}
+    assert [f.name for f in (tmp_path / "work").iterdir()] == ["changes"]
